@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casequeue import schemas
 from casequeue.config import DEFAULT_PARAMS, ReviewParams
 from casequeue.operators import analytics, investigate, quality, queueing, reports, rules
+from casequeue.plans import jobs
 from casequeue.sources import feed
+from casequeue.sources import tables as store
+from casequeue.session import new_work_dir
 from casequeue.sources.payments import read_payment_feed, read_payments, read_review_requests
 
 
@@ -308,3 +312,76 @@ def feed_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_quarantine(read_payment_feed(spark, root))
+
+
+# Jobs that store tables.  Each run writes under a new folder inside the
+# session's shared checkpoint folder and returns its main stored table.
+
+
+def _work(spark: SparkSession, purpose: str) -> str:
+    return new_work_dir(spark, purpose)
+
+
+def _loaded(spark: SparkSession, root: str, purpose: str) -> str:
+    work = _work(spark, purpose)
+    payments = read_payments(spark, root)
+    jobs.store_transactions(payments, work, source="|".join(sorted(payments.inputFiles())))
+    return work
+
+
+def velocity_rule_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.velocity_rule_job(spark, _loaded(spark, root, "velocity_rule_job")).table
+
+
+def balance_anomaly_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.balance_anomaly_job(spark, _loaded(spark, root, "balance_anomaly_job")).table
+
+
+def daily_queue_job(spark: SparkSession, root: str) -> DataFrame:
+    work = _loaded(spark, root, "daily_queue_job")
+    jobs.balance_anomaly_job(spark, work)
+    return jobs.daily_queue_job(spark, work).table
+
+
+def enrich_queue_job(spark: SparkSession, root: str) -> DataFrame:
+    work = _loaded(spark, root, "enrich_queue_job")
+    jobs.balance_anomaly_job(spark, work)
+    jobs.daily_queue_job(spark, work)
+    return jobs.enrich_queue_job(spark, work).table
+
+
+def review_full_run(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.review_full_run(spark, read_payments(spark, root), _work(spark, "review_full_run"))
+
+
+def review_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """A full run stopped after the cases are stored, then started again on the same folder."""
+    work = _work(spark, "review_restart_after_stop")
+    payments = read_payments(spark, root)
+    try:
+        jobs.review_full_run(spark, payments, work, stop_after=jobs.CASES)
+    except jobs.RunStopped:
+        pass
+    return jobs.review_full_run(spark, payments, work)
+
+
+def investigate_case_job(spark: SparkSession, root: str) -> DataFrame:
+    work = _work(spark, "investigate_case_job")
+    jobs.review_full_run(spark, read_payments(spark, root), work)
+    queue = store.read_table(spark, work, jobs.QUEUE, schemas.QUEUE)
+    keys = queue.where((F.col("day_start_step") == 24) & (F.col("day_rank") == 1)).select(*investigate.KEYS)
+    return jobs.investigate_case_job(spark, work, keys).table
+
+
+def investigate_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    work = _work(spark, "investigate_requests_job")
+    jobs.review_full_run(spark, read_payments(spark, root), work)
+    return jobs.investigate_requests_job(spark, work, read_review_requests(spark, root)).table
+
+
+def replace_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.replace_table_roundtrip(_Review(spark, root).signals, _work(spark, "replace_table_roundtrip"))
+
+
+def day_partitioned_layout(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.day_partitioned_layout(read_payments(spark, root), _work(spark, "day_partitioned_layout"))

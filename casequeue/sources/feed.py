@@ -85,7 +85,7 @@ def _split_fields(line: Column) -> Column:
 def _field(name: str) -> Column:
     """The raw text of column ``name`` on a line, NULL if its file has no such column or the value is missing."""
     pos = F.array_position("_names", F.lit(name)).cast("int")
-    raw = F.when(pos > 0, F.element_at("_fields", pos))
+    raw = F.when(pos > 0, F.try_element_at("_fields", pos))
     return F.when(~raw.isin(*MISSING_TOKENS), raw)
 
 
