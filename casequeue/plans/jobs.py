@@ -280,3 +280,7 @@ def day_partitioned_layout(payments: DataFrame, root: str, day_start: int = 24,
     """Store payments laid out by day, then read back one day's rows from that day's folder only."""
     store_transactions(payments, root, params, _source_fingerprint(payments))
     return read_transactions_day(payments.sparkSession, root, day_start)
+
+
+# DuckDB statement over ``payments``: the rows a read of day 24 of the laid-out table returns.
+DAY_24_TRANSACTIONS_SQL = "SELECT * FROM payments WHERE step BETWEEN 24 AND 47"

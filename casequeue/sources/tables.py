@@ -17,7 +17,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -30,6 +30,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("inputs", T.MapType(T.StringType(), T.StringType())),
         T.StructField("params", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("segment_keys", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -41,6 +42,7 @@ class Commit:
     partition_by: tuple[str, ...]
     inputs: dict
     params: str
+    segment_keys: tuple[str, ...] = ()
 
 
 def _new_version() -> str:
@@ -69,12 +71,13 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
     if not rows:
         return None
     r = rows[0]
-    return Commit(r.version, tuple(r.segments or ()), tuple(r.partition_by or ()), dict(r.inputs or {}), r.params or "")
+    return Commit(r.version, tuple(r.segments or ()), tuple(r.partition_by or ()), dict(r.inputs or {}), r.params or "",
+                  tuple(r.segment_keys or ()))
 
 
 def _write_commit(spark: SparkSession, root: str, name: str, commit: Commit) -> None:
     row = (commit.version, list(commit.segments), list(commit.partition_by), dict(commit.inputs), commit.params,
-           None)
+           None, list(commit.segment_keys))
     (
         spark.createDataFrame([row], COMMIT_SCHEMA)
         .withColumn("committed_at", F.current_timestamp())
@@ -158,3 +161,77 @@ def read_table(
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return latest_commit(spark, root, name) is not None
+
+
+def key_filter(column: str, keys) -> Column:
+    """Rows whose ``column`` is one of ``keys``; a None key selects the NULL rows."""
+    values = [k for k in keys if k is not None]
+    cond = F.col(column).isin(values) if values else F.lit(False)
+    if any(k is None for k in keys):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+_PART = "_segment"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def replace_partitions(
+    df: DataFrame,
+    root: str,
+    name: str,
+    key: str,
+    keys,
+    *,
+    inputs: dict | None = None,
+    params: str = "",
+) -> Commit:
+    """Replace the rows of table ``name`` whose ``key`` is one of ``keys`` with the rows of ``df``.
+
+    The table is kept as one data folder per key value; a call writes new
+    folders only for the given keys and commits a segment list that swaps
+    them in, so its cost follows the rows replaced, not the table.  ``df``
+    must hold the complete new content of those keys; a key without rows in
+    ``df`` leaves the table.
+    """
+    spark = df.sparkSession
+    version = _new_version()
+    data_path = f"{table_path(root, name)}/data/{version}"
+    df.withColumn(_PART, F.col(key)).write.mode("errorifexists").partitionBy(_PART).parquet(data_path)
+    previous = latest_commit(spark, root, name)
+    kept = dict(zip(previous.segment_keys, previous.segments)) if previous is not None else {}
+    for k in keys:
+        kept.pop(_key_text(k), None)
+    try:
+        files = spark.read.parquet(data_path).inputFiles()
+    except AnalysisException:
+        files = []
+    for f in files:
+        folder = f.rsplit("/", 1)[0]
+        value = folder.rsplit(f"/{_PART}=", 1)[1]
+        kept[_NULL_KEY if value == _NULL_PART else value] = folder
+    seg_keys = tuple(sorted(kept))
+    commit = Commit(version, tuple(kept[k] for k in seg_keys), (), dict(inputs or {}), params, seg_keys)
+    _write_commit(spark, root, name, commit)
+    return commit
+
+
+_NULL_KEY = "\\N"
+
+
+def _key_text(k) -> str:
+    return _NULL_KEY if k is None else str(k)
+
+
+def read_segments(spark: SparkSession, root: str, name: str, schema: T.StructType, keys=None) -> DataFrame:
+    """Read a table kept by :func:`replace_partitions`, optionally only the segments of ``keys``."""
+    commit = latest_commit(spark, root, name)
+    if commit is None:
+        return spark.createDataFrame([], schema)
+    paths = list(commit.segments)
+    if keys is not None:
+        wanted = {_key_text(k) for k in keys}
+        paths = [p for k, p in zip(commit.segment_keys, commit.segments) if k in wanted]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
