@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casequeue import schemas
 from casequeue.config import DEFAULT_PARAMS, ReviewParams
 from casequeue.operators import analytics, investigate, quality, queueing, reports, rules
-from casequeue.plans import jobs
+from casequeue.plans import incremental, jobs
 from casequeue.sources import feed
 from casequeue.sources import tables as store
 from casequeue.session import new_work_dir
@@ -385,3 +385,8 @@ def replace_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def day_partitioned_layout(spark: SparkSession, root: str) -> DataFrame:
     return jobs.day_partitioned_layout(read_payments(spark, root), _work(spark, "day_partitioned_layout"))
+
+
+def incremental_queue_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the payments day by day of landing through the incremental refresh; the final stored queue."""
+    return incremental.refresh_by_landing_date(spark, read_payments(spark, root), _work(spark, "incremental_queue_upsert"))

@@ -59,16 +59,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
-def feed_row_ids(lines: DataFrame) -> DataFrame:
-    """Row id of every data line: its 1-based position in the delivery, by file name then line number.
+def feed_row_ids(lines: DataFrame, first_id: int = 1) -> DataFrame:
+    """Row id of every data line: its position in the delivery, by file name then line number.
 
-    Computed by :func:`positions`, so the numbering is spread over many tasks
-    and does not depend on how the files were split for reading.
+    Ids start at ``first_id``, so a delivery that continues an earlier one
+    carries on its numbering.  Computed by :func:`positions`, so the
+    numbering is spread over many tasks and does not depend on how the files
+    were split for reading.
     """
     d = data_lines(lines).select("file_name", "line_no")
-    return positions(d, [F.col("file_name").asc(), F.col("line_no").asc()], name="tx_rowid").select(
-        "file_name", "line_no", "tx_rowid"
-    )
+    ranked = positions(d, [F.col("file_name").asc(), F.col("line_no").asc()], name="_pos")
+    return ranked.select("file_name", "line_no", (F.col("_pos") + (first_id - 1)).cast("long").alias("tx_rowid"))
 
 
 def _split_fields(line: Column) -> Column:
@@ -89,7 +90,7 @@ def _field(name: str) -> Column:
     return F.when(~raw.isin(*MISSING_TOKENS), raw)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     """Every data line with its row id, its fields by column name, and the first failed check (or NULL).
 
     Output columns: ``file_name``, ``line_no``, ``line``, ``tx_rowid``,
@@ -99,7 +100,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("file_name").alias("_hfile"),
         F.transform(F.split("line", ",", -1), normalize_name).alias("_names"),
     )
-    ids = feed_row_ids(lines)
+    ids = feed_row_ids(lines, first_id)
     body = data_lines(lines).join(ids, ["file_name", "line_no"], "inner")
     parsed = body.join(headers, F.col("file_name") == F.col("_hfile"), "inner").withColumn(
         "_fields", _split_fields(F.col("line"))
@@ -142,23 +143,32 @@ def load_lines(lines: DataFrame) -> DataFrame:
     return typed_rows(parse_lines(lines))
 
 
-def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of the CSV files under ``folder`` as ``(file_name, line_no, line)`` rows.
-
-    Raises if the folder does not exist.  The line number is the line's
-    position within its file: the scan numbers the lines of each file split
-    in read order, and :func:`positions` orders splits by their start offset.
-    """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
+def landing_text(spark: SparkSession, folder: str, stream: bool = False, files_per_batch: int = 1) -> DataFrame:
+    """The raw lines of the CSV files under ``folder``, with each line's file and split start."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if stream else spark.read
+    return (
+        reader.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .text(folder)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
         )
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` rows from raw landing lines of a batch scan.
+
+    The scan numbers the lines of each file split in read order, and
+    :func:`positions` orders the splits of a file by their start offset.
+    """
+    raw = raw.withColumn("_seq", F.monotonically_increasing_id())
     numbered = positions(raw, [F.col("_block").asc(), F.col("_seq").asc()], group_by=["file_name"], name="line_no")
     return numbered.select("file_name", "line_no", "line")
+
+
+def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the CSV files under ``folder`` as ``(file_name, line_no, line)`` rows; raises if it is missing."""
+    return number_lines(landing_text(spark, folder))

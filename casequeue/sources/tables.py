@@ -2,8 +2,10 @@
 
 A table lives under ``<root>/<name>``.  Every write puts its Parquet files in
 a new folder ``data/<version>`` and only then adds a commit marker
-``_commits/<version>``, a one-row JSON file that lists the data folders making
-up the table and the versions of the tables it was built from.  Readers take
+``_commits/<version>.json``, a small JSON file that lists the data folders
+making up the table and the versions of the tables it was built from.  The
+marker is written under a hidden name and moved into place, so it appears
+whole or not at all.  Readers take
 the newest commit, so they see either the old table or the new one, never a
 half-written one, and a job can read a table while it writes its
 replacement.  Nothing is ever deleted: a rerun replaces a table by committing
@@ -13,27 +15,18 @@ uncommitted folder that no reader looks at.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("segments", T.ArrayType(T.StringType())),
-        T.StructField("partition_by", T.ArrayType(T.StringType())),
-        T.StructField("inputs", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("params", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("segment_keys", T.ArrayType(T.StringType())),
-    ]
-)
-
+from pyarrow import fs as pafs
 
 @dataclass(frozen=True)
 class Commit:
@@ -53,38 +46,51 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system holding ``path`` and the path within it; local, HDFS and object stores alike."""
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return pafs.LocalFileSystem(), local
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(path)
+
+
 def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
-    """The newest committed version of a table, or None if it was never committed."""
-    try:
-        rows = (
-            spark.read.schema(COMMIT_SCHEMA)
-            .json(f"{table_path(root, name)}/_commits/*")
-            .where(F.col("version").isNotNull())
-            .orderBy(F.col("version").desc())
-            .limit(1)
-            .collect()
-        )
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    if not rows:
+    """The newest committed version of a table, or None if it was never committed.
+
+    Commit markers are small JSON files named by version, so the newest is
+    the largest name in the folder; reading it is a listing and one small
+    read, no Spark job.
+    """
+    fs, folder = _filesystem(f"{table_path(root, name)}/_commits")
+    infos = fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+    names = sorted(i.base_name for i in infos
+                   if i.type == pafs.FileType.File and i.base_name.endswith(".json")
+                   and not i.base_name.startswith((".", "_")))
+    if not names:
         return None
-    r = rows[0]
-    return Commit(r.version, tuple(r.segments or ()), tuple(r.partition_by or ()), dict(r.inputs or {}), r.params or "",
-                  tuple(r.segment_keys or ()))
+    with fs.open_input_stream(f"{folder}/{names[-1]}") as fh:
+        r = json.loads(fh.read().decode("utf-8"))
+    return Commit(r["version"], tuple(r["segments"]), tuple(r["partition_by"]), dict(r["inputs"]), r["params"],
+                  tuple(r.get("segment_keys", ())))
 
 
 def _write_commit(spark: SparkSession, root: str, name: str, commit: Commit) -> None:
-    row = (commit.version, list(commit.segments), list(commit.partition_by), dict(commit.inputs), commit.params,
-           None, list(commit.segment_keys))
-    (
-        spark.createDataFrame([row], COMMIT_SCHEMA)
-        .withColumn("committed_at", F.current_timestamp())
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .json(f"{table_path(root, name)}/_commits/{commit.version}")
-    )
+    """Publish a commit marker: written under a hidden name, then moved into place in one step."""
+    fs, folder = _filesystem(f"{table_path(root, name)}/_commits")
+    fs.create_dir(folder, recursive=True)
+    body = json.dumps({
+        "version": commit.version, "segments": list(commit.segments), "partition_by": list(commit.partition_by),
+        "inputs": dict(commit.inputs), "params": commit.params, "segment_keys": list(commit.segment_keys),
+        "committed_at": time.time(),
+    }).encode("utf-8")
+    hidden = f"{folder}/.{commit.version}.json.tmp"
+    with fs.open_output_stream(hidden) as fh:
+        fh.write(body)
+    fs.move(hidden, f"{folder}/{commit.version}.json")
 
 
 def write_table(
@@ -153,7 +159,12 @@ def read_table(
         list(schema.fields) + [T.StructField(p, T.LongType(), True) for p in commit.partition_by
                                if p not in schema.fieldNames()]
     )
-    df = spark.read.schema(read_schema).parquet(*commit.segments)
+    if commit.partition_by and len(commit.segments) > 1:
+        # Each appended segment is its own partitioned folder tree; read them apart and union.
+        parts = [spark.read.schema(read_schema).parquet(seg) for seg in commit.segments]
+        df = reduce(DataFrame.unionByName, parts)
+    else:
+        df = spark.read.schema(read_schema).parquet(*commit.segments)
     if commit.partition_by and not keep_partition_columns:
         df = df.select(*schema.fieldNames())
     return df
@@ -202,14 +213,11 @@ def replace_partitions(
     kept = dict(zip(previous.segment_keys, previous.segments)) if previous is not None else {}
     for k in keys:
         kept.pop(_key_text(k), None)
-    try:
-        files = spark.read.parquet(data_path).inputFiles()
-    except AnalysisException:
-        files = []
-    for f in files:
-        folder = f.rsplit("/", 1)[0]
-        value = folder.rsplit(f"/{_PART}=", 1)[1]
-        kept[_NULL_KEY if value == _NULL_PART else value] = folder
+    fs, local = _filesystem(data_path)
+    for info in fs.get_file_info(pafs.FileSelector(local, allow_not_found=True)):
+        if info.type == pafs.FileType.Directory and info.base_name.startswith(f"{_PART}="):
+            value = info.base_name[len(_PART) + 1:]
+            kept[_NULL_KEY if value == _NULL_PART else unquote(value)] = f"{data_path}/{info.base_name}"
     seg_keys = tuple(sorted(kept))
     commit = Commit(version, tuple(kept[k] for k in seg_keys), (), dict(inputs or {}), params, seg_keys)
     _write_commit(spark, root, name, commit)
