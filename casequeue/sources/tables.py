@@ -165,9 +165,8 @@ def read_table(
         df = reduce(DataFrame.unionByName, parts)
     else:
         df = spark.read.schema(read_schema).parquet(*commit.segments)
-    if commit.partition_by and not keep_partition_columns:
-        df = df.select(*schema.fieldNames())
-    return df
+    extra = [p for p in commit.partition_by if p not in schema.fieldNames()] if keep_partition_columns else []
+    return df.select(*schema.fieldNames(), *extra)
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
