@@ -25,8 +25,9 @@ from casequeue.operators.positions import positions
 MISSING_TOKENS = ("", "NaN", "NA", "null")
 
 # A comma that is followed by an even number of double quotes up to the end of
-# the line lies outside any quoted field.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# the line lies outside any quoted field.  Possessive quantifiers keep the
+# look-ahead linear on long lines and on lines with an odd number of quotes.
+FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 STEP_PATTERN = r"^[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -90,21 +91,25 @@ def _field(name: str) -> Column:
     return F.when(~raw.isin(*MISSING_TOKENS), raw)
 
 
-def parse_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
+def parse_lines(lines: DataFrame, first_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Every data line with its row id, its fields by column name, and the first failed check (or NULL).
 
-    Output columns: ``file_name``, ``line_no``, ``line``, ``tx_rowid``,
-    ``reason`` and one raw text column per known payment column.
+    Output columns: ``file_name``, ``line_no``, ``line``, ``tx_rowid``
+    (NULL unless ``with_ids``), ``reason`` and one raw text column per known
+    payment column.
     """
     headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hfile"),
         F.transform(F.split("line", ",", -1), normalize_name).alias("_names"),
     )
-    ids = feed_row_ids(lines, first_id)
-    body = data_lines(lines).join(ids, ["file_name", "line_no"], "inner")
-    parsed = body.join(headers, F.col("file_name") == F.col("_hfile"), "inner").withColumn(
-        "_fields", _split_fields(F.col("line"))
-    )
+    if with_ids:
+        body = data_lines(lines).join(feed_row_ids(lines, first_id), ["file_name", "line_no"], "inner")
+    else:
+        body = data_lines(lines).withColumn("tx_rowid", F.lit(None).cast("long"))
+    # Split before the header join, so that checks pushed into the join read
+    # the split fields instead of splitting the line again.
+    body = body.withColumn("_fields", _split_fields(F.col("line")))
+    parsed = body.join(headers, F.col("file_name") == F.col("_hfile"), "inner")
     raw = {c: _field(c) for c in ("step",) + NUMBER_COLUMNS + FLAG_COLUMNS + TEXT_COLUMNS}
     bad_number = F.lit(False)
     for c in NUMBER_COLUMNS + FLAG_COLUMNS:
@@ -135,7 +140,9 @@ def typed_rows(parsed: DataFrame) -> DataFrame:
 
 def feed_quarantine(lines: DataFrame) -> DataFrame:
     """Data lines the load rejects, with the first failed check."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return parse_lines(lines, with_ids=False).where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", "reason"
+    )
 
 
 def load_lines(lines: DataFrame) -> DataFrame:
