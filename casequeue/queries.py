@@ -9,6 +9,8 @@ store tables are in :mod:`casequeue.plans`.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +25,38 @@ from casequeue.sources.payments import read_payment_feed, read_payments, read_re
 
 
 class _Review:
-    """The lazily built review chain over one folder, shared by the queries below."""
+    """The review chain over one folder, shared by the queries below.
+
+    Each stage is built on first use only: building a DataFrame runs Spark's
+    analysis, so a query pays only for the stages it reads.
+    """
 
     def __init__(self, spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS):
         self.spark, self.root, self.params = spark, root, params
-        self.payments = read_payments(spark, root)
-        self.signals = rules.balance_signals(self.payments, params)
-        self.rollup_exact = rules.signal_rollup_exact(self.signals, params)
-        self.cases = rules.balance_cases(self.signals, params)
-        self.queue = queueing.daily_queue(self.cases, params)
-        self.alerts = rules.velocity_alerts(self.payments, params)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return read_payments(self.spark, self.root)
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        return rules.balance_signals(self.payments, self.params)
+
+    @cached_property
+    def rollup_exact(self) -> DataFrame:
+        return rules.signal_rollup_exact(self.signals, self.params)
+
+    @cached_property
+    def cases(self) -> DataFrame:
+        return rules.balance_cases(self.signals, self.params)
+
+    @cached_property
+    def queue(self) -> DataFrame:
+        return queueing.daily_queue(self.cases, self.params)
+
+    @cached_property
+    def alerts(self) -> DataFrame:
+        return rules.velocity_alerts(self.payments, self.params)
 
     def enriched(self) -> DataFrame:
         return queueing.enriched_queue(self.queue, self.signals, self.params)

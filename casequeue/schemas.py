@@ -81,7 +81,15 @@ REVIEW_TABLES = {
 
 
 def conform(df, schema: T.StructType):
-    """Select and cast ``df`` to exactly the columns and types of ``schema``."""
-    from pyspark.sql import functions as F
-
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select and cast ``df`` to exactly the columns and types of ``schema``.
+
+    Columns that already have their declared type are selected by name, so
+    the common case adds no casts to the plan.
+    """
+    have = {f.name: f.dataType for f in df.schema.fields}
+    if all(have.get(f.name) == f.dataType for f in schema.fields):
+        return df.select(*schema.fieldNames())
+    return df.selectExpr(*[
+        f"`{f.name}`" if have.get(f.name) == f.dataType else f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in schema.fields
+    ])
