@@ -179,17 +179,17 @@ def enriched_queue(queue: DataFrame, signals: DataFrame, params: ReviewParams =
 def queued_cases_without_signals(
     queue: DataFrame, signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Queued cases that no signal can be traced to; with consistent input only NULL-key cases."""
-    q = queue.alias("q")
-    s = signals.select("subject_entity_id", "step").withColumn(
-        "_day", bucket_start("step", params.day_hours)
-    ).alias("s")
-    cond = (
-        (F.col("s.subject_entity_id") == F.col("q.subject_entity_id"))
-        & (F.col("s._day") == F.col("q.day_start_step"))
-        & F.col("s.step").between(F.col("q.day_start_step"), F.col("q.day_end_step"))
+    """Queued cases that no signal can be traced to; with consistent input only NULL-key cases.
+
+    The cases that do have signals come from the same queue-to-signal join
+    as the evidence, where the bounded queue is the side AQE can broadcast;
+    the anti-join then runs between two queue-sized tables instead of
+    shuffling every signal.
+    """
+    traced = case_signals(queue, signals, params).select("subject_entity_id", "day_start_step").distinct()
+    return queue.join(traced, ["subject_entity_id", "day_start_step"], "left_anti").select(
+        "subject_entity_id", "day_start_step", "day_rank"
     )
-    return q.join(s, cond, "left_anti").select("subject_entity_id", "day_start_step", "day_rank")
 
 
 def evidence_reason_disagreement(enriched: DataFrame) -> DataFrame:
