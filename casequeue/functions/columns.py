@@ -2,6 +2,10 @@
 
 Every function returns a built-in Spark ``Column``, so the expressions stay
 inside whole-stage code generation; no row ever visits a Python worker.
+Given column names, a helper writes its expression as one SQL expression,
+which Spark parses in a single call; building the same tree from ``Column``
+objects costs one round trip to the JVM per node.  ``Column`` arguments are
+accepted too and build the tree the long way.
 """
 
 from __future__ import annotations
@@ -29,14 +33,36 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _names(*cs) -> bool:
+    return all(isinstance(c, str) for c in cs)
+
+
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ref(name: str) -> str:
+    """A column reference in SQL text; ``a.b`` names field ``b`` of struct ``a``."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def _clean(name: str) -> str:
+    r = _ref(name)
+    return f"(CASE WHEN isnan({r}) THEN NULL ELSE {r} END)"
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """NaN becomes NULL; Spark would otherwise treat ``NaN > 0`` as true."""
-    c = _col(c)
+    if _names(c):
+        return F.expr(_clean(c))
     return F.when(~F.isnan(c), c)
 
 
 def is_outgoing(type_col: ColumnOrName = "type", types: Sequence[str] = OUTGOING_TYPES) -> Column:
     """Exact, case-sensitive match of the stored type against the outgoing codes."""
+    if _names(type_col):
+        return F.expr(f"{_ref(type_col)} IN ({', '.join(_lit(t) for t in types)})")
     return _col(type_col).isin(*types)
 
 
@@ -48,13 +74,21 @@ def bucket_start(step: ColumnOrName, hours: int) -> Column:
     ``step - step % hours``, which is the same value because ``%`` keeps the
     sign of the dividend.
     """
+    h = int(hours)
+    if _names(step):
+        r = _ref(step)
+        return F.expr(f"(CAST({r} AS BIGINT) - CAST({r} AS BIGINT) % {h})")
     s = _col(step).cast("long")
-    return s - s % F.lit(int(hours))
+    return s - s % F.lit(h)
 
 
 def bucket_end(step: ColumnOrName, hours: int) -> Column:
     """Last step, inclusive, of the fixed bucket holding ``step``."""
-    return bucket_start(step, hours) + F.lit(int(hours) - 1)
+    h = int(hours)
+    if _names(step):
+        r = _ref(step)
+        return F.expr(f"(CAST({r} AS BIGINT) - CAST({r} AS BIGINT) % {h} + {h - 1})")
+    return bucket_start(step, hours) + F.lit(h - 1)
 
 
 def drain_ratio(amount: ColumnOrName = "amount", balance: ColumnOrName = "oldbalanceorg") -> Column:
@@ -63,6 +97,9 @@ def drain_ratio(amount: ColumnOrName = "amount", balance: ColumnOrName = "oldbal
     A double division, guarded so that a zero balance never divides.  NaN
     inputs count as NULL.
     """
+    if _names(amount, balance):
+        a, b = _clean(amount), _clean(balance)
+        return F.expr(f"CASE WHEN {b} > 0 AND {a} IS NOT NULL THEN {a} / {b} END")
     a, b = nan_to_null(amount), nan_to_null(balance)
     return F.when((b > 0) & a.isNotNull(), a / b)
 
@@ -73,21 +110,34 @@ def reason_code(
     min_drain_ratio: float = 0.9,
 ) -> Column:
     """Balance-anomaly reason of one payment, first match wins."""
+    ratio = float(min_drain_ratio)
+    if _names(amount, balance):
+        a, b = _clean(amount), _clean(balance)
+        return F.expr(
+            f"CASE WHEN {b} = 0 AND {a} > 0 THEN {_lit(IMPOSSIBLE_OLD_BALANCE)} "
+            f"WHEN {b} > 0 AND (CASE WHEN {b} > 0 THEN {a} / {b} END) >= CAST({ratio!r} AS DOUBLE) "
+            f"THEN {_lit(DRAINS_BALANCE)} "
+            f"ELSE {_lit(OTHER)} END"
+        )
     a, b = nan_to_null(amount), nan_to_null(balance)
     return (
         F.when((b == 0) & (a > 0), F.lit(IMPOSSIBLE_OLD_BALANCE))
-        .when((b > 0) & (drain_ratio(amount, balance) >= F.lit(float(min_drain_ratio))), F.lit(DRAINS_BALANCE))
+        .when((b > 0) & (drain_ratio(amount, balance) >= F.lit(ratio)), F.lit(DRAINS_BALANCE))
         .otherwise(F.lit(OTHER))
     )
 
 
 def exact_money(amount: ColumnOrName, scale: int = 2) -> Column:
     """An amount as a decimal of ``scale`` fraction digits, so sums do not depend on row order."""
+    if _names(amount):
+        return F.expr(f"CAST({_clean(amount)} AS DECIMAL(18, {int(scale)}))")
     return nan_to_null(amount).cast(DecimalType(18, int(scale)))
 
 
 def money_sum(amount: ColumnOrName, scale: int = 2) -> Column:
     """Exact decimal sum of amounts (NaN and NULL skipped); convert to double when reported."""
+    if _names(amount):
+        return F.expr(f"sum(CAST({_clean(amount)} AS DECIMAL(18, {int(scale)})))")
     return F.sum(exact_money(amount, scale))
 
 
@@ -103,8 +153,15 @@ def priority_score(
     Added left to right in double arithmetic.  It is only displayed; the daily
     rank follows a different order.
     """
-    bonus = F.when(_col(impossible_count) >= 1, F.lit(float(impossible_bonus))).otherwise(F.lit(0.0))
-    return (bonus + _col(total_amount).cast("double")) + F.lit(float(signal_weight)) * _col(signal_count).cast("double")
+    bonus_v, weight_v = float(impossible_bonus), float(signal_weight)
+    if _names(impossible_count, total_amount, signal_count):
+        i, t, n = _ref(impossible_count), _ref(total_amount), _ref(signal_count)
+        return F.expr(
+            f"((CASE WHEN {i} >= 1 THEN CAST({bonus_v!r} AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) "
+            f"+ CAST({t} AS DOUBLE)) + CAST({weight_v!r} AS DOUBLE) * CAST({n} AS DOUBLE)"
+        )
+    bonus = F.when(_col(impossible_count) >= 1, F.lit(bonus_v)).otherwise(F.lit(0.0))
+    return (bonus + _col(total_amount).cast("double")) + F.lit(weight_v) * _col(signal_count).cast("double")
 
 
 def primary_reason_text(
@@ -113,6 +170,12 @@ def primary_reason_text(
     min_drains: int = 2,
 ) -> Column:
     """Plain-language reason of a case, chosen from its counts."""
+    if _names(impossible_count, drain_count):
+        return F.expr(
+            f"CASE WHEN {_ref(impossible_count)} >= 1 THEN {_lit(REASON_TEXT_IMPOSSIBLE)} "
+            f"WHEN {_ref(drain_count)} >= {int(min_drains)} THEN {_lit(REASON_TEXT_DRAINS)} "
+            f"ELSE {_lit(REASON_TEXT_FALLBACK)} END"
+        )
     return (
         F.when(_col(impossible_count) >= 1, F.lit(REASON_TEXT_IMPOSSIBLE))
         .when(_col(drain_count) >= int(min_drains), F.lit(REASON_TEXT_DRAINS))
@@ -128,7 +191,7 @@ def strip_blanks(c: ColumnOrName) -> Column:
 def day_rank_order(prefix_impossible: str = "impossible_count") -> list[Column]:
     """Review order within a day: impossible cases first, then total, then count, then account."""
     return [
-        (F.col(prefix_impossible) >= 1).desc(),
+        F.expr(f"{_ref(prefix_impossible)} >= 1").desc(),
         F.col("total_amount").desc(),
         F.col("signal_count").desc(),
         F.col("subject_entity_id").asc_nulls_first(),
