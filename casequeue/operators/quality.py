@@ -21,26 +21,26 @@ STEP_ORIGIN = datetime.datetime(2026, 5, 1, tzinfo=datetime.timezone.utc)
 
 
 def payment_quality_report(payments: DataFrame) -> DataFrame:
-    """Per column: NULLs, NaNs, negative values and blank-padded strings, with the table's row count."""
-    stats = []
+    """Per column: NULLs, NaNs, negative values and blank-padded strings, with the table's row count.
+
+    One aggregate over the table computes every count; the per-column rows
+    are unpacked from it afterwards.
+    """
+    structs = []
     for f in payments.schema.fields:
-        c = F.col(f.name)
+        c = f"`{f.name}`"
         numeric = isinstance(f.dataType, (T.LongType, T.IntegerType, T.DoubleType, T.FloatType))
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        zero = F.lit(0).cast("long")
-        stats.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_if(c.isNull()).alias("null_count"),
-                (F.count_if(F.isnan(c)) if is_double else zero).alias("nan_count"),
-                (F.count_if((c < 0) & ~F.isnan(c)) if is_double else F.count_if(c < 0) if numeric else zero
-                 ).alias("negative_count"),
-                (F.count_if(c != strip_blanks(c)) if isinstance(f.dataType, T.StringType) else zero
-                 ).alias("padded_count"),
-            )
+        nan = f"count_if(isnan({c}))" if is_double else "CAST(0 AS BIGINT)"
+        negative = (f"count_if({c} < 0 AND NOT isnan({c}))" if is_double
+                    else f"count_if({c} < 0)" if numeric else "CAST(0 AS BIGINT)")
+        padded = (f"count_if({c} <> regexp_replace({c}, '^\\\\s+|\\\\s+$', ''))"
+                  if isinstance(f.dataType, T.StringType) else "CAST(0 AS BIGINT)")
+        structs.append(
+            f"named_struct('column_name', '{f.name}', 'row_count', count(1), 'null_count', count_if({c} IS NULL), "
+            f"'nan_count', {nan}, 'negative_count', {negative}, 'padded_count', {padded})"
         )
-    return payments.agg(F.array(*stats).alias("_cols")).select(F.inline("_cols"))
+    return payments.agg(F.expr(f"array({', '.join(structs)})").alias("_cols")).select(F.inline("_cols"))
 
 
 def nonstandard_types(payments: DataFrame) -> DataFrame:
