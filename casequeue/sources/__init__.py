@@ -1,0 +1 @@
+"""Readers of the landed tables, the landing-CSV parser and the stored-table format."""

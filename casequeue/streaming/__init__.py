@@ -1,0 +1 @@
+"""Structured Streaming versions of the rules, the queue and the CSV ingest."""
