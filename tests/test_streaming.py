@@ -20,8 +20,8 @@ from fixture_rows import EDGE_CSV, edge_payments
 
 def _land(df, folder, name, stamp):
     """Write one landing file and give it a modification time, so the stream reads files in order."""
-    tmp = tempfile.mkdtemp(prefix="casequeue-part-")
-    df.coalesce(1).write.mode("overwrite").parquet(tmp)
+    tmp = f"{tempfile.mkdtemp(prefix='casequeue-part-')}/batch"
+    df.coalesce(1).write.parquet(tmp)
     part = next(f for f in os.listdir(tmp) if f.endswith(".parquet"))
     os.makedirs(folder, exist_ok=True)
     target = os.path.join(folder, name)
