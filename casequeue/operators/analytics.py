@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casequeue.config import DEFAULT_PARAMS, STANDARD_TYPES, ReviewParams
 from casequeue.functions import bucket_end, bucket_start, day_rank_order, is_outgoing, money_sum, nan_to_null, priority_score
 from casequeue.operators import queueing, rules
+from casequeue.operators.quality import STEP_ORIGIN
 
 AMOUNT_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 DRAIN_RATIO_QUANTILES = (0.5, 0.75, 0.9, 0.95, 0.99)
@@ -442,3 +443,74 @@ WITH c AS ({rules.BALANCE_CASES_SQL}), a AS ({rules.VELOCITY_ALERTS_SQL}), q AS
 SELECT o.*, q.day_rank IS NOT NULL AS queued
 FROM o LEFT JOIN q ON q.subject_entity_id = o.subject_entity_id AND q.day_start_step = o.day_start_step
 """
+
+
+def on_time_payments(payments: DataFrame, grace_hours: int = 24) -> DataFrame:
+    """Payments that landed within ``grace_hours`` after the end of their hour.
+
+    Step ``s`` ends ``s`` hours after the step origin; rows without a step
+    have no lag and count as not on time.
+    """
+    origin_us = int(STEP_ORIGIN.timestamp()) * 1_000_000
+    lag_us = F.expr(f"unix_micros(loaded_at) - ({origin_us} + step * 3600000000)")
+    return payments.where(lag_us <= F.lit(int(grace_hours) * 3_600_000_000))
+
+
+def late_arrival_queue_impact(payments: DataFrame, params: ReviewParams = DEFAULT_PARAMS,
+                              grace_hours: int = 24) -> DataFrame:
+    """Per day, how the queue built from all payments differs from one built without late payments.
+
+    A queue built once each hour's payments are ``grace_hours`` old sees only
+    the on-time rows; payments landing later can push cases into or out of
+    a day's top ``k`` or move their rank.  ``late_entered``: queued with all
+    payments but not without the late ones; ``late_dropped``: the reverse;
+    ``rank_changed``: queued both ways at different ranks.
+    """
+    full = queueing.daily_queue(rules.balance_cases(rules.balance_signals(payments, params), params), params)
+    timely = queueing.daily_queue(
+        rules.balance_cases(rules.balance_signals(on_time_payments(payments, grace_hours), params), params), params
+    )
+    f = full.select("subject_entity_id", "day_start_step", F.col("day_rank").alias("_full_rank")).alias("f")
+    t = timely.select("subject_entity_id", "day_start_step", F.col("day_rank").alias("_timely_rank")).alias("t")
+    joined = f.join(
+        t,
+        F.col("f.subject_entity_id").eqNullSafe(F.col("t.subject_entity_id"))
+        & F.col("f.day_start_step").eqNullSafe(F.col("t.day_start_step")),
+        "full_outer",
+    ).select(
+        F.coalesce(F.col("f.day_start_step"), F.col("t.day_start_step")).alias("day_start_step"),
+        F.col("f._full_rank").isNotNull().alias("_in_full"),
+        F.col("t._timely_rank").isNotNull().alias("_in_timely"),
+        (F.col("f._full_rank") != F.col("t._timely_rank")).alias("_moved"),
+    )
+    return joined.groupBy("day_start_step").agg(
+        F.count_if("_in_full").alias("full_queued"),
+        F.count_if("_in_timely").alias("on_time_queued"),
+        F.count_if(F.col("_in_full") & ~F.col("_in_timely")).alias("late_entered"),
+        F.count_if(~F.col("_in_full") & F.col("_in_timely")).alias("late_dropped"),
+        F.count_if(F.coalesce("_moved", F.lit(False))).alias("rank_changed"),
+    )
+
+
+# Payments landing at most 24 hours after the end of their hour, as a DuckDB statement.
+ON_TIME_PAYMENTS_SQL = """
+SELECT * FROM payments
+WHERE epoch_us(loaded_at) - (epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00') + step * 3600000000) <= 86400000000
+"""
+
+# The daily queue statement over the on-time payments instead of all payments.
+_ON_TIME_QUEUE_SQL = queueing.DAILY_QUEUE_SQL.replace("FROM payments", "FROM on_time_payments")
+
+LATE_ARRIVAL_QUEUE_IMPACT_SQL = f"""
+WITH on_time_payments AS ({ON_TIME_PAYMENTS_SQL}),
+     f AS ({queueing.DAILY_QUEUE_SQL}),
+     t AS ({_ON_TIME_QUEUE_SQL}),
+     j AS (SELECT coalesce(f.day_start_step, t.day_start_step) AS day_start_step, f.day_rank AS fr, t.day_rank AS tr
+           FROM f FULL OUTER JOIN t ON f.subject_entity_id IS NOT DISTINCT FROM t.subject_entity_id
+                                   AND f.day_start_step IS NOT DISTINCT FROM t.day_start_step)
+SELECT day_start_step, count(fr) AS full_queued, count(tr) AS on_time_queued,
+       count(*) FILTER (WHERE fr IS NOT NULL AND tr IS NULL) AS late_entered,
+       count(*) FILTER (WHERE fr IS NULL AND tr IS NOT NULL) AS late_dropped,
+       count(*) FILTER (WHERE fr <> tr) AS rank_changed
+FROM j GROUP BY 1
+"""

@@ -192,6 +192,29 @@ def request_drilldown_counts(resolution: DataFrame, evidence: DataFrame, context
     )
 
 
+def analyst_request_summary(requests: DataFrame, queue: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per analyst: how many requests they made, for how many distinct cases, and how the requests resolved.
+
+    Statuses are those of :func:`review_request_resolution`; ``distinct_cases``
+    counts distinct (stripped account, day) keys among requests with both.
+    """
+    resolved = review_request_resolution(requests, queue, params).alias("s")
+    r = requests.select("request_id", "analyst", "requested_at").alias("r")
+    joined = r.join(resolved, F.col("r.request_id") == F.col("s.request_id"), "inner")
+    keyed = F.when(F.col("s.status") != "MISSING_KEY", F.concat_ws("\x1f", F.col("s.subject_key"),
+                                                                      F.col("s.day_start_step").cast("string")))
+    return joined.groupBy(F.col("r.analyst").alias("analyst")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct(keyed).alias("distinct_cases"),
+        F.count_if(F.col("s.status") == "QUEUED").alias("queued"),
+        F.count_if(F.col("s.status") == "NOT_QUEUED").alias("not_queued"),
+        F.count_if(F.col("s.status") == "NOT_DAY_START").alias("not_day_start"),
+        F.count_if(F.col("s.status") == "MISSING_KEY").alias("missing_key"),
+        F.min("r.requested_at").alias("first_request_at"),
+        F.max("r.requested_at").alias("last_request_at"),
+    )
+
+
 # DuckDB statements stating the same results over ``payments`` and ``review_requests``.
 # The single-case statements use the rank-1 case of day 24 as the investigator's choice.
 
@@ -292,3 +315,17 @@ FROM res
 LEFT JOIN ev ON ev.subject_entity_id = res.subject_key AND ev.day_start_step = res.day_start_step
 LEFT JOIN cx ON cx.subject_entity_id = res.subject_key AND cx.day_start_step = res.day_start_step
 """
+
+ANALYST_REQUEST_SUMMARY_SQL = f"""
+WITH res AS ({REVIEW_REQUEST_RESOLUTION_SQL})
+SELECT r.analyst, count(*) AS requests,
+       count(DISTINCT CASE WHEN res.status <> 'MISSING_KEY' THEN (res.subject_key, res.day_start_step) END)
+         AS distinct_cases,
+       count(*) FILTER (WHERE res.status = 'QUEUED') AS queued,
+       count(*) FILTER (WHERE res.status = 'NOT_QUEUED') AS not_queued,
+       count(*) FILTER (WHERE res.status = 'NOT_DAY_START') AS not_day_start,
+       count(*) FILTER (WHERE res.status = 'MISSING_KEY') AS missing_key,
+       min(r.requested_at) AS first_request_at, max(r.requested_at) AS last_request_at
+FROM review_requests r JOIN res ON res.request_id = r.request_id
+GROUP BY r.analyst
+"""

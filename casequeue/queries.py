@@ -318,6 +318,15 @@ def rule_overlap_accounts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rule_overlap_accounts(r.cases, r.alerts, r.queue)
 
 
+def late_arrival_queue_impact(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_arrival_queue_impact(read_payments(spark, root))
+
+
+def analyst_request_summary(spark: SparkSession, root: str) -> DataFrame:
+    r = _Review(spark, root)
+    return investigate.analyst_request_summary(r.requests(), r.queue)
+
+
 def master_queue(spark: SparkSession, root: str) -> DataFrame:
     r = _Review(spark, root)
     return analytics.master_queue(r.cases, r.alerts)
