@@ -164,7 +164,11 @@ def _enriched_from(queue: DataFrame, cases: DataFrame, params: ReviewParams) ->
     )
 
 
-def _case_batch_handler(folders: StreamFolders, params: ReviewParams):
+class BatchStopped(RuntimeError):
+    """Raised inside a micro-batch told to stop part-way, to rehearse recovery."""
+
+
+def _case_batch_handler(folders: StreamFolders, params: ReviewParams, stop_inside_batch: int | None = None):
     root = folders.tables
 
     def handle(updates: DataFrame, batch_id: int) -> None:
@@ -179,6 +183,8 @@ def _case_batch_handler(folders: StreamFolders, params: ReviewParams):
                 old = store.read_segments(spark, root, CASES, STREAM_CASES, days)
                 merged = _null_safe_keys(old, changed, ["subject_entity_id", "start_step"]).unionByName(changed)
                 store.replace_partitions(merged, root, CASES, "start_step", days, inputs=meta)
+                if stop_inside_batch == batch_id:
+                    raise BatchStopped(f"stopped inside batch {batch_id}, after storing its cases")
                 day_cases = store.read_segments(spark, root, CASES, STREAM_CASES, days)
                 queue = queueing.daily_queue(day_cases, params)
                 store.replace_partitions(queue, root, QUEUE, "day_start_step", days, inputs=meta)
@@ -192,13 +198,19 @@ def _case_batch_handler(folders: StreamFolders, params: ReviewParams):
 
 
 def start_case_stream(spark: SparkSession, folders: StreamFolders, params: ReviewParams = DEFAULT_PARAMS,
-                      available_now: bool = True, files_per_batch: int = 10) -> StreamingQuery:
-    """Maintain the stored cases, queue and enriched queue as payments arrive."""
+                      available_now: bool = True, files_per_batch: int = 10,
+                      stop_inside_batch: int | None = None) -> StreamingQuery:
+    """Maintain the stored cases, queue and enriched queue as payments arrive.
+
+    ``stop_inside_batch`` stops the stream in the middle of that micro-batch,
+    after its cases are stored and before its queue is, to rehearse
+    recovery: a restart replays the batch and reaches the same tables.
+    """
     signals = rules.balance_signals(payment_stream(spark, folders.source, files_per_batch), params)
     writer = (
         case_state(signals, params).writeStream.outputMode("update")
         .option("checkpointLocation", f"{folders.checkpoints}/{CASES}")
-        .foreachBatch(_case_batch_handler(folders, params))
+        .foreachBatch(_case_batch_handler(folders, params, stop_inside_batch))
     )
     return _run(writer, available_now)
 

@@ -47,6 +47,13 @@ def streamed(spark, sf001):
         for i, d in enumerate(chunk):
             batch = payments.where(F.col("_d") == F.lit(d)).drop("_d").orderBy("loaded_at", "tx_rowid")
             _land(batch, folders.source, f"p-{phase}-{i:03d}.parquet", now + 10 * (phase * 1000 + i))
+        if phase == 1:
+            # Stop the case stream inside its next batch, after it stored that batch's cases.
+            commits = os.path.join(folders.checkpoints, rs.CASES, "commits")
+            next_batch = max(int(n) for n in os.listdir(commits) if n.isdigit()) + 1
+            stopped = rs.start_case_stream(spark, folders, files_per_batch=7, stop_inside_batch=next_batch)
+            with pytest.raises(Exception):
+                stopped.awaitTermination()
         _wait(rs.start_signal_stream(spark, folders, files_per_batch=7),
               rs.start_case_stream(spark, folders, files_per_batch=7),
               rs.start_velocity_stream(spark, folders, files_per_batch=7))
