@@ -388,13 +388,15 @@ def review_full_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """A full run stopped after the cases are stored, then started again on the same folder."""
+    """A full run stopped after the cases are stored and inside the queue's write, then started again."""
     work = _work(spark, "review_restart_after_stop")
     payments = read_payments(spark, root)
     try:
         jobs.review_full_run(spark, payments, work, stop_after=jobs.CASES)
     except jobs.RunStopped:
         pass
+    stopped_queue = queueing.daily_queue(store.read_table(spark, work, jobs.CASES, schemas.CASES))
+    store.write_uncommitted(stopped_queue, work, jobs.QUEUE)
     return jobs.review_full_run(spark, payments, work)
 
 

@@ -138,6 +138,16 @@ def write_table(
     return commit
 
 
+def write_uncommitted(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df``'s files for table ``name`` without committing them, as a writer stopped mid-way leaves them.
+
+    Used to rehearse recovery: readers and reruns must ignore the folder.
+    """
+    data_path = f"{table_path(root, name)}/data/{_new_version()}"
+    df.write.mode("errorifexists").parquet(data_path)
+    return data_path
+
+
 def read_table(
     spark: SparkSession,
     root: str,

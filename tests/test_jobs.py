@@ -52,9 +52,12 @@ def test_resume_after_stop_rebuilds_only_what_is_stale(spark):
         jobs.review_full_run(spark, payments, root, stop_after=jobs.SIGNALS)
     signals_version = store.latest_commit(spark, root, jobs.SIGNALS).version
     assert store.latest_commit(spark, root, jobs.QUEUE) is None
+    # A queue write stopped before its commit leaves files that no reader may see.
+    store.write_uncommitted(payments.limit(3), root, jobs.QUEUE)
     counts = jobs.review_full_run(spark, payments, root)
     assert store.latest_commit(spark, root, jobs.SIGNALS).version == signals_version
     assert _counts(counts)["queue_balance_anomaly_enriched"] == 7
+    assert _counts(counts)["queue_balance_anomaly"] == 8
 
 
 def test_investigate_gate_gives_three_empty_results(spark, edge_run):
