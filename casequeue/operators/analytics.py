@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casequeue.config import DEFAULT_PARAMS, STANDARD_TYPES, ReviewParams
-from casequeue.functions import bucket_end, bucket_start, day_rank_order, is_outgoing, money_sum, nan_to_null, priority_score
+from casequeue.functions import bucket_end, bucket_start, day_rank_order, money_sum, nan_to_null, priority_score
 from casequeue.operators import queueing, rules
 from casequeue.operators.quality import STEP_ORIGIN
 
