@@ -84,11 +84,23 @@ def _split_fields(line: Column) -> Column:
     )
 
 
-def _field(name: str) -> Column:
-    """The raw text of column ``name`` on a line, NULL if its file has no such column or the value is missing."""
-    pos = F.array_position("_names", F.lit(name)).cast("int")
-    raw = F.when(pos > 0, F.try_element_at("_fields", pos))
-    return F.when(~raw.isin(*MISSING_TOKENS), raw)
+def _sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_MISSING_SQL = ", ".join(_sql_str(t) for t in MISSING_TOKENS)
+
+
+def _field_sql(name: str) -> str:
+    """SQL for the raw text of column ``name`` on a line: NULL if its file lacks the column or the value is missing."""
+    pos = f"CAST(array_position(_names, {_sql_str(name)}) AS INT)"
+    raw = f"(CASE WHEN {pos} > 0 THEN try_element_at(_fields, {pos}) END)"
+    return f"(CASE WHEN {raw} NOT IN ({_MISSING_SQL}) THEN {raw} END)"
+
+
+def _fails(field_sql: str, pattern: str) -> str:
+    return f"coalesce(NOT ({field_sql} RLIKE {_sql_str(pattern)}), false)"
 
 
 def parse_lines(lines: DataFrame, first_id: int = 1, with_ids: bool = True) -> DataFrame:
@@ -96,7 +108,7 @@ def parse_lines(lines: DataFrame, first_id: int = 1, with_ids: bool = True) -> D
 
     Output columns: ``file_name``, ``line_no``, ``line``, ``tx_rowid``
     (NULL unless ``with_ids``), ``reason`` and one raw text column per known
-    payment column.
+    payment column.  The field lookups and checks are SQL expressions.
     """
     headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hfile"),
@@ -110,18 +122,16 @@ def parse_lines(lines: DataFrame, first_id: int = 1, with_ids: bool = True) -> D
     # the split fields instead of splitting the line again.
     body = body.withColumn("_fields", _split_fields(F.col("line")))
     parsed = body.join(headers, F.col("file_name") == F.col("_hfile"), "inner")
-    raw = {c: _field(c) for c in ("step",) + NUMBER_COLUMNS + FLAG_COLUMNS + TEXT_COLUMNS}
-    bad_number = F.lit(False)
-    for c in NUMBER_COLUMNS + FLAG_COLUMNS:
-        bad_number = bad_number | F.coalesce(~raw[c].rlike(NUMBER_PATTERN), F.lit(False))
+    raw = {c: _field_sql(c) for c in ("step",) + NUMBER_COLUMNS + FLAG_COLUMNS + TEXT_COLUMNS}
+    bad_number = " OR ".join(_fails(raw[c], NUMBER_PATTERN) for c in NUMBER_COLUMNS + FLAG_COLUMNS)
     reason = (
-        F.when(F.size("_fields") != F.size("_names"), F.lit(FIELD_COUNT))
-        .when(F.coalesce(~raw["step"].rlike(STEP_PATTERN), F.lit(False)), F.lit(BAD_STEP))
-        .when(bad_number, F.lit(BAD_NUMBER))
+        f"CASE WHEN size(_fields) <> size(_names) THEN {_sql_str(FIELD_COUNT)} "
+        f"WHEN {_fails(raw['step'], STEP_PATTERN)} THEN {_sql_str(BAD_STEP)} "
+        f"WHEN {bad_number} THEN {_sql_str(BAD_NUMBER)} END"
     )
-    return parsed.select(
-        "file_name", "line_no", "line", "tx_rowid", reason.alias("reason"),
-        *[v.alias(f"_raw_{k}") for k, v in raw.items()],
+    return parsed.selectExpr(
+        "file_name", "line_no", "line", "tx_rowid", f"{reason} AS reason",
+        *[f"{v} AS _raw_{k}" for k, v in raw.items()],
     )
 
 
