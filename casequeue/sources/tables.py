@@ -251,3 +251,17 @@ def read_segments(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(spark: SparkSession, root: str, name: str, schema: T.StructType) -> Commit:
+    """Rewrite a table's current rows as one new version, so reads no longer union many appended segments.
+
+    The layout (partition columns) is kept; earlier versions stay on disk
+    untouched, and readers switch to the compacted version at its commit.
+    """
+    commit = latest_commit(spark, root, name)
+    if commit is None:
+        raise FileNotFoundError(f"table {name} has no committed version under {root}")
+    current = read_table(spark, root, name, schema, commit=commit, keep_partition_columns=True)
+    return write_table(current, root, name, partition_by=commit.partition_by,
+                       inputs={**commit.inputs, "compacted_from": commit.version}, params=commit.params)

@@ -76,3 +76,13 @@ def test_nothing_is_deleted(spark, root):
     first = store.latest_commit(spark, root, "t").segments[0]
     store.write_table(spark.createDataFrame([(2, "b")], SCHEMA), root, "t")
     assert os.path.isdir(first)
+
+
+def test_compact_keeps_rows_and_layout(spark, root):
+    for i in range(4):
+        store.write_table(spark.createDataFrame([(i, str(i))], SCHEMA), root, "t", mode="append", partition_by=("k",))
+    assert len(store.latest_commit(spark, root, "t").segments) == 4
+    store.compact(spark, root, "t", SCHEMA)
+    after = store.latest_commit(spark, root, "t")
+    assert len(after.segments) == 1 and after.partition_by == ("k",)
+    assert _rows(store.read_table(spark, root, "t", SCHEMA)) == [(0, "0"), (1, "1"), (2, "2"), (3, "3")]
