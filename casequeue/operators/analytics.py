@@ -133,6 +133,23 @@ def novel_counterparty_days(payments: DataFrame, params: ReviewParams = DEFAULT_
     )
 
 
+def novelty_cases(payments: DataFrame, params: ReviewParams = DEFAULT_PARAMS, min_novel: int = 3,
+                  min_novel_amount: float = 200000.0) -> DataFrame:
+    """Account-days that pay several never-paid counterparties a large amount: a counterparty-novelty rule.
+
+    From :func:`novel_counterparty_days`, the account-days with at least
+    ``min_novel`` payments to new counterparties whose exact total reaches
+    ``min_novel_amount``; ``novel_share`` is the share of that day's
+    outgoing payments that went to new counterparties.
+    """
+    days = novel_counterparty_days(payments, params)
+    return days.where(
+        (F.col("novel_count") >= int(min_novel)) & (F.col("novel_amount") >= F.lit(float(min_novel_amount)))
+    ).select(
+        F.col("nameorig").alias("subject_entity_id"), "day_start_step", "novel_count", "novel_amount", "out_count",
+        (F.col("novel_count").cast("double") / F.col("out_count").cast("double")).alias("novel_share"),
+    )
+
 def queue_hits(queue: DataFrame, signals: DataFrame, payments: DataFrame,
                params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """The queue with ``hit``: whether one of the case's signals is a payment labelled as fraud.
@@ -514,3 +531,10 @@ SELECT day_start_step, count(fr) AS full_queued, count(tr) AS on_time_queued,
        count(*) FILTER (WHERE fr <> tr) AS rank_changed
 FROM j GROUP BY 1
 """
+
+NOVELTY_CASES_SQL = f"""
+SELECT nameorig AS subject_entity_id, day_start_step, novel_count, novel_amount, out_count,
+       CAST(novel_count AS DOUBLE) / CAST(out_count AS DOUBLE) AS novel_share
+FROM ({NOVEL_COUNTERPARTY_DAYS_SQL}) d
+WHERE novel_count >= 3 AND novel_amount >= 200000
+"""

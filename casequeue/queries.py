@@ -318,6 +318,10 @@ def rule_overlap_accounts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rule_overlap_accounts(r.cases, r.alerts, r.queue)
 
 
+def novelty_cases(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.novelty_cases(read_payments(spark, root))
+
+
 def late_arrival_queue_impact(spark: SparkSession, root: str) -> DataFrame:
     return analytics.late_arrival_queue_impact(read_payments(spark, root))
 

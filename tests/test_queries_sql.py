@@ -65,6 +65,7 @@ STATEMENTS = {
     "account_case_history": analytics.ACCOUNT_CASE_HISTORY_SQL,
     "rule_overlap_accounts": analytics.RULE_OVERLAP_ACCOUNTS_SQL,
     "late_arrival_queue_impact": analytics.LATE_ARRIVAL_QUEUE_IMPACT_SQL,
+    "novelty_cases": analytics.NOVELTY_CASES_SQL,
     "analyst_request_summary": investigate.ANALYST_REQUEST_SUMMARY_SQL,
     "header_normalization": feed_sql.HEADER_NORMALIZATION_SQL,
     "feed_row_ids": feed_sql.FEED_ROW_IDS_SQL,
