@@ -67,10 +67,9 @@ def batch_evidence(
 ) -> DataFrame:
     """Each case's signals in its day window, impossible ones first, then by amount, first ``limit`` rows."""
     limit = params.evidence_limit if limit is None else limit
-    joined = _window_join(cases, signals, "subject_entity_id", params).select(
-        F.col("c.subject_entity_id").alias("subject_entity_id"),
-        F.col("c.day_start_step").alias("day_start_step"),
-        *[F.col(f"r.{c}").alias(c) for c in EVIDENCE_COLUMNS],
+    joined = _window_join(cases, signals, "subject_entity_id", params).selectExpr(
+        "c.subject_entity_id AS subject_entity_id", "c.day_start_step AS day_start_step",
+        *[f"r.{c} AS {c}" for c in EVIDENCE_COLUMNS],
     )
     w = Window.partitionBy(*KEYS).orderBy(
         F.when(F.col("reason_code") == IMPOSSIBLE_OLD_BALANCE, 0).otherwise(1),
@@ -96,10 +95,9 @@ def batch_context(
         "tx_rowid", "step", "type", nan_to_null("amount").alias("amount"), "nameorig", "namedest",
         "oldbalanceorg", "newbalanceorig",
     )
-    joined = _window_join(cases, out, "nameorig", params).select(
-        F.col("c.subject_entity_id").alias("subject_entity_id"),
-        F.col("c.day_start_step").alias("day_start_step"),
-        *[F.col(f"r.{c}").alias(c) for c in CONTEXT_COLUMNS],
+    joined = _window_join(cases, out, "nameorig", params).selectExpr(
+        "c.subject_entity_id AS subject_entity_id", "c.day_start_step AS day_start_step",
+        *[f"r.{c} AS {c}" for c in CONTEXT_COLUMNS],
     )
     w = Window.partitionBy(*KEYS).orderBy(F.col("amount").desc_nulls_last(), F.col("tx_rowid").asc())
     return (
@@ -138,7 +136,7 @@ def account_window(payments: DataFrame, keys: DataFrame, params: ReviewParams =
         F.col("c.day_start_step"), F.col("c.day_start_step") + (params.day_hours - 1)
     )
     joined = k.join(r, cond, "inner")
-    return joined.select(*[F.col(f"r.{c}").alias(c) for c in [
+    return joined.selectExpr(*[f"r.{c} AS {c}" for c in [
         "tx_rowid", "step", "type", "amount", "nameorig", "namedest", "oldbalanceorg", "newbalanceorig"]])
 
 

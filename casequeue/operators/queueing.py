@@ -107,13 +107,9 @@ def _queue_signal_join(queue: DataFrame, signals: DataFrame, params: ReviewParam
 
 def case_signals(queue: DataFrame, signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """One row per (queued case, signal inside its day window)."""
-    return _queue_signal_join(queue, signals, params).select(
-        F.col("q.subject_entity_id").alias("subject_entity_id"),
-        F.col("q.day_start_step").alias("day_start_step"),
-        F.col("s.tx_rowid").alias("tx_rowid"),
-        F.col("s.step").alias("step"),
-        F.col("s.amount").alias("amount"),
-        F.col("s.reason_code").alias("reason_code"),
+    return _queue_signal_join(queue, signals, params).selectExpr(
+        "q.subject_entity_id AS subject_entity_id", "q.day_start_step AS day_start_step", "s.tx_rowid AS tx_rowid",
+        "s.step AS step", "s.amount AS amount", "s.reason_code AS reason_code",
     )
 
 
@@ -156,15 +152,11 @@ def enriched_queue(queue: DataFrame, signals: DataFrame, params: ReviewParams =
     the chosen signal is the case's first row by amount descending, then row
     id ascending.  Cases without a signal (NULL account or day) drop out.
     """
-    joined = _queue_signal_join(queue, signals, params).select(
-        *[F.col(f"q.{c}").alias(c) for c in schemas.QUEUE.fieldNames()],
-        F.col("s.amount").alias("_ev_amount"),
-        F.col("s.tx_rowid").alias("_ev_tx_rowid"),
-        F.col("s.step").alias("evidence_step"),
-        F.col("s.type").alias("evidence_type"),
-        F.col("s.namedest").alias("evidence_namedest"),
-        F.col("s.reason_code").alias("evidence_reason_code"),
-        F.col("s.drain_ratio").alias("evidence_drain_ratio"),
+    joined = _queue_signal_join(queue, signals, params).selectExpr(
+        *[f"q.{c} AS {c}" for c in schemas.QUEUE.fieldNames()],
+        "s.amount AS _ev_amount", "s.tx_rowid AS _ev_tx_rowid", "s.step AS evidence_step",
+        "s.type AS evidence_type", "s.namedest AS evidence_namedest", "s.reason_code AS evidence_reason_code",
+        "s.drain_ratio AS evidence_drain_ratio",
     )
     chosen = joined.withColumn("_rn", F.row_number().over(_evidence_rank())).where(F.col("_rn") == 1)
     return chosen.select(
