@@ -22,13 +22,12 @@ import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casequeue.llm.arrow_text import slices
-from casequeue.llm.encoding import stretches
+from casequeue.llm.encoding import TextEncoder
 
 # Contractions, letters, digits and other characters with one space before them, and white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -122,27 +121,17 @@ class BytePairs:
 
 
 class Encoder(BytePairs):
-    """Encodes whole texts, remembering the ids of stretches between white space."""
+    """Encodes whole texts, splitting them by the vocabulary's pattern."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, limit: int = LIMIT):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         import regex
 
         super().__init__(ranks)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
-        self.limit = limit
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        parts = [stretches(t) for t in texts]
-        used = set().union(*parts)
-        for part in used - self.known.keys():
-            ids = [self.ranks[t] for match in self.split(part) for t in self.reduce(match.encode())]
-            self.known[part] = np.array(ids, "<u4").tobytes()
-        out = [b"".join(map(self.known.__getitem__, p)) for p in parts]
-        if len(self.known) > self.limit:
-            self.known = {p: self.known[p] for p in used}
-        return out
+        self.encode = TextEncoder(lambda parts: [self.ids(p) for p in parts]).encode
+
+    def ids(self, text: str) -> list[int]:
+        return [self.ranks[t] for match in self.split(text) for t in self.reduce(match.encode())]
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -156,23 +145,15 @@ def _encoder(path: str) -> Encoder:
         return Encoder(read_ranks(file.read()))
 
 
-def _encode(path: str):
+def _run(path: str, back: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(path)
         for batch in slices(batches):
-            ids = _encoder(path).encode([t or "" for t in batch["text"].to_pylist()])
-            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "input_ids"])
-
-    return run
-
-
-def _decode(path: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            expand = _encoder(path).expand
-            content = pa.array([expand(ids or []) for ids in batch["input_ids"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, content], [*batch.schema.names, "content"])
+            ids, offsets = encoder.encode(batch["text"])
+            columns = [batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))]
+            if back:
+                columns.append(pa.array([encoder.expand(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "input_ids", "content"][: len(columns)])
 
     return run
 
@@ -180,10 +161,21 @@ def _decode(path: str):
 def encode(documents: DataFrame, ranks: str) -> DataFrame:
     """``input_ids`` of every document's text by the rank file ``ranks``."""
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(_encode(ranks), "doc_id long, input_ids array<int>")
+    return rows.mapInArrow(_run(ranks, back=False), "doc_id long, input_ids array<int>")
+
+
+def encode_and_decode(documents: DataFrame, ranks: str) -> DataFrame:
+    """``input_ids`` of every text, and as ``content`` the bytes that these ids stand for."""
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(_run(ranks, back=True), "doc_id long, input_ids array<int>, content binary")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
-    """Add the bytes, as ``content``, that ``input_ids`` stand for."""
-    rows = encoded.select("doc_id", "input_ids")
-    return rows.mapInArrow(_decode(ranks), "doc_id long, input_ids array<int>, content binary")
+    """The bytes, as ``content``, that ``input_ids`` stand for; null ids stand for none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = pa.array([_encoder(ranks).expand(ids or []) for ids in batch["input_ids"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], content], ["doc_id", "content"])
+
+    return encoded.select("doc_id", "input_ids").mapInArrow(run, "doc_id long, content binary")

@@ -1,58 +1,132 @@
-"""Token ids of whole texts by a tokenizer of the ``tokenizers`` library.
+"""Token ids of whole texts, encoding each distinct stretch of text once.
 
-A corpus repeats its words, so each distinct stretch of text is encoded once
-and its ids are kept.  Texts are cut only where white space follows other
-characters; no token of the supported tokenizers reaches over such a place,
-so the ids are those of the whole text.
+A corpus repeats its words, so a worker keeps the ids of the stretches it has
+seen, by hash, in sorted arrays.  Texts are cut only where white space follows
+another character; no token of the supported tokenizers reaches over such a
+place, so the ids are those of the whole text.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-# The characters with Unicode's White_Space property.
-_WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Cut a text into words with the white space before them.
-stretches = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
-#: Cut a text into words alone.
-_words = re.compile(f"[^{_WHITE}]+").findall
+from casequeue.llm.arrow_text import BLANK, flat, span_hashes
+
+
+def _white_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each position is white space outside ASCII."""
+    a, b, c = (data[np.maximum(at - k, 0)] for k in (3, 2, 1))
+    general = (a == 0xE2) & (b == 0x80) & ((c <= 0x8A) | (c == 0xA8) | (c == 0xA9) | (c == 0xAF))
+    two = (b == 0xC2) & ((c == 0x85) | (c == 0xA0))
+    others = ((a == 0xE1) & (b == 0x9A) | (a == 0xE3) & (b == 0x80)) & (c == 0x80) | (a == 0xE2) & (b == 0x81) & (c == 0x9F)
+    return general & (c >= 0x80) | two | others
+
+
+def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the stretches of all texts start: words with the white space before them."""
+    if not len(data):
+        return np.zeros(0, np.int64)
+    blank = BLANK[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = blank[1:] & ~blank[:-1]
+    at = np.flatnonzero(cut)
+    high = at[data[at - 1] >= 0x80]
+    cut[high[_white_before(data, high)]] = False
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class TextEncoder:
-    """Encodes texts to little-endian 32-bit ids.
+    """Encodes texts by ``encode_new``, which gives the ids of a list of distinct stretches.
 
-    ``spaces`` says whether the tokenizer gives white space ids of its own.
-    ``limit`` bounds how many stretches of text are remembered.
+    ``limit`` bounds how many stretches are remembered; the least recently
+    needed are forgotten first.
     """
 
-    def __init__(self, path: str, spaces: bool = True, limit: int = 400_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.cut = stretches if spaces else _words
-        self.known: dict[str, bytes] = {}
-        self.limit = limit
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [self.cut(t) for t in texts]
-        used = set().union(*parts)
-        new = list(used - self.known.keys())
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
-        get = self.known.__getitem__
-        out = [b"".join(map(get, p)) for p in parts]
-        if len(self.known) > self.limit:
-            self.known = {p: self.known[p] for p in used}
-        return out
+    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], spaces: bool = True, limit: int = 1_200_000):
+        self.encode_new, self.spaces, self.limit = encode_new, spaces, limit
+        self.hashes = np.zeros(0, np.uint64)
+        self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.used = np.zeros(0, bool)
+        self.ids = np.zeros(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        found = []
+        for at in range(0, len(parts), 10_000):
+            found += self.encode_new(parts[at : at + 10_000])
+        count = np.array([len(x) for x in found], np.int32)
+        start = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
+        self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in (sum(found[i : i + 50], []) for i in range(0, len(found), 50)))])
+        to = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, to, hashes)
+        self.start, self.count = np.insert(self.start, to, start), np.insert(self.count, to, count)
+        self.used = np.insert(self.used, to, True)
+
+    def _forget(self) -> None:
+        keep = np.flatnonzero(self.used)
+        count = self.count[keep]
+        self.ids = self.ids[_ranges(self.start[keep], count)]
+        self.hashes, self.count = self.hashes[keep], count
+        self.start = np.cumsum(count, dtype=np.int64) - count
+        self.used = np.zeros(len(keep), bool)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offset at which each text's ids start, with the end last."""
+        data, offsets = flat(texts)
+        starts = stretches(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        if not self.spaces:
+            # White space has no ids: leave out what precedes each word.
+            while len(lead := np.flatnonzero((starts < ends) & BLANK[data[np.minimum(starts, len(data) - 1)]])):
+                starts[lead] += 1
+        hashes = span_hashes(data, starts, ends)
+        distinct, first = np.unique(hashes), None
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != distinct[inside]
+        which = np.searchsorted(distinct, hashes)
+        if new.any():
+            first = np.zeros(len(distinct), np.int64)
+            first[which[::-1]] = np.arange(len(hashes) - 1, -1, -1)
+            at = first[new]
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            place = np.searchsorted(self.hashes, distinct)
+        self.used[place] = True
+        row = place[which]
+        count = self.count[row]
+        ids = self.ids[_ranges(self.start[row], count)]
+        total = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
+        if len(self.hashes) > self.limit:
+            self._forget()
+        # A stretch starts at each text that is not empty.
+        return ids, total[np.searchsorted(starts if self.spaces else ends - 1, offsets)]
+
+
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, in a row."""
+    before = np.cumsum(count, dtype=np.int64) - count
+    return np.repeat(start - before, count) + np.arange(int(count.sum()))
+
+
+def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add ``end_id`` after each text's ids."""
+    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 @lru_cache(2)
 def encoder(path: str, spaces: bool = True) -> TextEncoder:
-    """The worker's encoder for a tokenizer file, kept between tasks."""
-    return TextEncoder(path, spaces)
+    """The worker's encoder for a file of the ``tokenizers`` library, kept between tasks.
+
+    ``spaces`` says whether the tokenizer gives white space ids of its own.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return TextEncoder(lambda parts: [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], spaces)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casequeue.llm.arrow_text import slices
-from casequeue.llm.encoding import encoder
+from casequeue.llm.encoding import encoder, with_end
 from casequeue.session import shared_dir
 
 BLOCK = 50_000
@@ -32,20 +32,19 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def _cut(path: str, end_id: int, capacity: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = encoder(path, spaces=False)
         for batch in slices(batches):
-            rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), texts.encode([t or "" for t in batch["text"].to_pylist()])):
-                ids += end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc, k, at // 4, len(part) // 4, part))
-            doc, piece, start, length, parts = zip(*rows)
+            ids, offsets = with_end(*encoder(path, spaces=False).encode(batch["text"]), end_id)
+            size = np.diff(offsets)
+            count = -(-size // capacity)
+            row = np.repeat(np.arange(len(size)), count)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            start = piece * capacity
+            length = np.minimum(size[row] - start, capacity)
+            raw, at = ids.astype("<i4", copy=False).tobytes(), 4 * (offsets[row] + start)
+            parts = [raw[a:b] for a, b in zip(at.tolist(), (at + 4 * length).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(parts, pa.binary())],
+                [batch["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(parts, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
 
     return run

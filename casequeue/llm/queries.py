@@ -41,8 +41,7 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode(_table(spark, root, "documents"), ranks)
-    decoded = byte_pairs.decode(encoded, ranks)
+    decoded = byte_pairs.encode_and_decode(_table(spark, root, "documents"), ranks)
     ids = F.array_join(F.col("input_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("input_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))

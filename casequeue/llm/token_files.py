@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casequeue.llm.arrow_text import slices
-from casequeue.llm.encoding import encoder
+from casequeue.llm.encoding import encoder, with_end
 
 # Sizes of a row group and of a page in bytes, and the encodings by column.
 FILE_FORMAT = {
@@ -36,17 +36,11 @@ FILE_FORMAT = {
 
 
 def _encode(path: str, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = encoder(path)
         for batch in slices(batches):
-            ids = [x + end for x in texts.encode([t or "" for t in batch["text"].to_pylist()])]
-            counts = np.array([len(x) // 4 for x in ids], np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-            lists = pa.ListArray.from_arrays(offsets, values)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), lists], ["doc_id", "n_tokens", "input_ids"])
+            ids, offsets = with_end(*encoder(path).encode(batch["text"]), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(offsets), pa.int32()), lists], ["doc_id", "n_tokens", "input_ids"])
 
     return run
 
