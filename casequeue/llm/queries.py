@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casequeue.llm import byte_pairs, packing, token_files
+from casequeue.llm import byte_pairs, embedding_duplicates, neighbours, packing, token_files
 from casequeue.session import new_work_dir
 
 
@@ -45,3 +45,14 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     ids = F.array_join(F.col("input_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("input_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth one."""
+    rows = _table(spark, root, "embeddings")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % 20 == 0))
+
+
+def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate links and groups among all vectors of a label."""
+    return embedding_duplicates.near_duplicates(_table(spark, root, "embeddings"))
