@@ -56,11 +56,11 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; a word never crosses from one text into the next."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes not in the table ``between``; none crosses from one text into the next."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    blank = BLANK[data]
+    blank = between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts, ends = ~blank, ~blank
@@ -96,12 +96,22 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """The distinct hashes of ``size`` consecutive words, sorted; fewer words make one shingle of all."""
-    if not len(words):
-        return words
-    size = min(size, len(words))
-    h = np.full(len(words) - size + 1, size, np.uint64)
+def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """Per text the sorted distinct hashes of ``size`` consecutive words; fewer words make one shingle of all."""
+    words, at = hashed_words(texts)
+    h = np.full(max(0, len(words) - size + 1), size, np.uint64)
     for k in range(size):
-        h = mix(h ^ words[k : len(words) - size + 1 + k])
-    return np.unique(h)
+        h = mix(h ^ words[k : len(h) + k])
+    out = []
+    for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
+        if b - a >= size:
+            found = np.sort(h[a : b - size + 1])
+            out.append(found[np.append(True, found[1:] != found[:-1])])
+        elif b > a:
+            whole = np.full(1, b - a, np.uint64)
+            for k in range(a, b):
+                whole = mix(whole ^ words[k])
+            out.append(whole)
+        else:
+            out.append(words[:0])
+    return out

@@ -69,7 +69,7 @@ class TextEncoder:
     def _forget(self) -> None:
         keep = np.flatnonzero(self.used)
         count = self.count[keep]
-        self.ids = self.ids[_ranges(self.start[keep], count)]
+        self.ids = self.ids[ranges(self.start[keep], count)]
         self.hashes, self.count = self.hashes[keep], count
         self.start = np.cumsum(count, dtype=np.int64) - count
         self.used = np.zeros(len(keep), bool)
@@ -100,7 +100,7 @@ class TextEncoder:
         self.used[place] = True
         row = place[which]
         count = self.count[row]
-        ids = self.ids[_ranges(self.start[row], count)]
+        ids = self.ids[ranges(self.start[row], count)]
         total = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
         if len(self.hashes) > self.limit:
             self._forget()
@@ -108,7 +108,7 @@ class TextEncoder:
         return ids, total[np.searchsorted(starts if self.spaces else ends - 1, offsets)]
 
 
-def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, in a row."""
     before = np.cumsum(count, dtype=np.int64) - count
     return np.repeat(start - before, count) + np.arange(int(count.sum()))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casequeue.llm import byte_pairs, embedding_duplicates, neighbours, packing, token_files
+from casequeue.llm import byte_pairs, embedding_duplicates, near_duplicates, neighbours, packing, quality, token_files
 from casequeue.session import new_work_dir
 
 
@@ -56,3 +56,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate links and groups among all vectors of a label."""
     return embedding_duplicates.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's grade, and whether it is good enough to train on."""
+    graded = quality.grade(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "labels"))
+    return graded.select("doc_id", "expected_grade", "good_probability", (F.col("good_probability") >= 0.5).alias("kept"))
+
+
+def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), size=3, share=85)
