@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casequeue.llm.arrow_text import slices
+from casequeue.llm.encoding import ranges
+
 SCHEMA = "task long, role int, payload binary"
 _ZSTD = pa.ipc.IpcWriteOptions(compression="zstd")
 
@@ -46,6 +49,29 @@ def document_tasks(ids: np.ndarray, tasks: int) -> np.ndarray:
     return ((spread >> np.uint64(33)) % np.uint64(tasks)).astype(np.int64)
 
 
+def by_document(group: Iterator[pa.RecordBatch], roles: tuple[int, ...]) -> Iterator[tuple[pa.RecordBatch, pa.Table, np.ndarray]]:
+    """For each block of documents its rows of the other roles, and the number of the document that each belongs to."""
+    held, ids = None, []
+    for batch in group:
+        for role, table in unpack(batch):
+            if role in roles:
+                ids.append(table)
+                continue
+            if held is None:
+                held = pa.concat_tables(ids).combine_chunks() if ids else None
+                if held is not None:
+                    held = held.take(pa.array(np.argsort(held["id"].to_numpy(), kind="stable")))
+            for docs in slices(table.to_batches()):
+                own = docs["id"].to_numpy(zero_copy_only=False)
+                if held is None:
+                    yield docs, None, np.zeros(0, np.int64)
+                    continue
+                sought = docs["id"].fill_null(-(1 << 63)).to_numpy()
+                keys = held["id"].to_numpy()
+                a, b = np.searchsorted(keys, sought), np.searchsorted(keys, sought, "right")
+                yield docs, held.take(pa.array(ranges(a, b - a))), np.repeat(np.arange(len(own)), b - a)
+
+
 def packed_documents(documents: DataFrame, tasks: int, role: int) -> DataFrame:
     """``id`` and ``text`` of every document, packed by :func:`document_tasks`; null ids go with id 0."""
 

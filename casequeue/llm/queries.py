@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casequeue.llm import byte_pairs, embedding_duplicates, near_duplicates, neighbours, packing, quality, repeats, token_files
+from casequeue.llm import byte_pairs, embedding_duplicates, lines, near_duplicates, neighbours, packing, quality, repeats, token_files
 from casequeue.session import new_work_dir
 
 
@@ -73,3 +73,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes that occur earlier."""
     found = repeats.remove_repeats(_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return lines.remove_lines(_table(spark, root, "documents"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from casequeue.llm.arrow_text import flat, mix, slices, span_hashes
 from casequeue.llm.encoding import ranges
 from casequeue.llm.groups import gathered, runs
-from casequeue.llm.packed import SCHEMA, document_tasks, pack, packed_documents, text_tasks, unpack
+from casequeue.llm.packed import SCHEMA, by_document, document_tasks, pack, packed_documents, text_tasks, unpack
 from casequeue.llm.suffixes import suffix_order
 from casequeue.session import shared_dir
 
@@ -148,35 +148,12 @@ def _resolve(tasks: int):
     return run
 
 
-def _by_document(group: Iterator[pa.RecordBatch], roles: tuple[int, ...]) -> Iterator[tuple[pa.RecordBatch, pa.Table, np.ndarray]]:
-    """For each block of documents its rows of the other roles, and the number of the document that each belongs to."""
-    held, ids = None, []
-    for batch in group:
-        for role, table in unpack(batch):
-            if role in roles:
-                ids.append(table)
-                continue
-            if held is None:
-                held = pa.concat_tables(ids).combine_chunks() if ids else None
-                if held is not None:
-                    held = held.take(pa.array(np.argsort(held["id"].to_numpy(), kind="stable")))
-            for docs in slices(table.to_batches()):
-                own = docs["id"].to_numpy(zero_copy_only=False)
-                if held is None:
-                    yield docs, None, np.zeros(0, np.int64)
-                    continue
-                sought = docs["id"].fill_null(-(1 << 63)).to_numpy()
-                keys = held["id"].to_numpy()
-                a, b = np.searchsorted(keys, sought), np.searchsorted(keys, sought, "right")
-                yield docs, held.take(pa.array(ranges(a, b - a))), np.repeat(np.arange(len(own)), b - a)
-
-
 def _fetch(tasks: int):
     """The bytes of the stretches that must be compared, by anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in runs(batches):
-            for docs, wanted, text in _by_document(group, (WANTED,)):
+            for docs, wanted, text in by_document(group, (WANTED,)):
                 if not len(text):
                     continue
                 data, offsets = flat(docs["text"])
@@ -251,7 +228,7 @@ def _sort(tasks: int):
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, group in runs(batches):
-        for docs, spans, text in _by_document(group, (SPANS,)):
+        for docs, spans, text in by_document(group, (SPANS,)):
             data, offsets = flat(docs["text"])
             edge = np.zeros(len(data) + 1, np.int64)
             if len(text):
