@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from casequeue.llm.arrow_text import LOWER, flat, mix, slices, span_hashes, word_spans
 from casequeue.llm.encoding import ranges
 from casequeue.llm.groups import gathered, runs
-from casequeue.llm.packed import SCHEMA, by_document, document_tasks, pack, packed_documents, text_tasks, unpack
+from casequeue.llm.packed import SCHEMA, by_document, document_tasks, others, pack, packed_documents, restored, text_tasks, unpack
 from casequeue.session import shared_dir
 
 COUNTERS = 1 << 22
@@ -274,20 +274,24 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.append(0, np.cumsum(keep))[offsets]
             kept = pa.Array.from_buffers(pa.large_string(), len(docs), [None, pa.py_buffer(at.astype(np.int64).tobytes()), pa.py_buffer(data[keep].tobytes())])
             count = lambda some: pa.array(np.bincount(own[some], minlength=len(docs)))
-            yield pa.RecordBatch.from_arrays([docs["id"], kept.cast(pa.string()), count(slice(None)), count(gone)], ["id", "text", "n_lines", "n_removed"])
+            yield pa.RecordBatch.from_arrays([docs["id"], kept.cast(pa.string()), count(slice(None)), count(gone), docs["rest"]], ["id", "text", "n_lines", "n_removed", "rest"])
 
 
 def remove_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document the text without lines that share 80 percent of their words with an earlier line, and both line counts."""
+    """The documents without lines that share 80 percent of their words with an earlier line, and both line counts.
+
+    ``n_lines`` and ``n_removed`` replace columns of these names; other columns stay.
+    """
     spark = documents.sparkSession
     shared_dir(spark)
-    rows = documents.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    rows = documents.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), others(documents, id, text))
     tasks = text_tasks(rows)
-    named, texts = rows.where("id is not null"), packed_documents(rows, tasks, TEXTS)
+    named = rows.where("id is not null").select("id", "text")
     common = spark.sparkContext.broadcast(word_commonness(named))
     found = gathered(named.mapInArrow(_meet(common, tasks), SCHEMA)).mapInArrow(_pair(tasks), SCHEMA).checkpoint()
-    fetched = gathered(found.where(F.col("role") == SIMILAR).union(texts), "role").mapInArrow(_fetch(common, tasks), SCHEMA)
+    fetched = gathered(found.where(F.col("role") == SIMILAR).union(packed_documents(named, tasks, TEXTS)), "role").mapInArrow(_fetch(common, tasks), SCHEMA)
     matched = gathered(fetched).mapInArrow(_verify(tasks), SCHEMA)
     gone = found.where(F.col("role") == SAME).union(matched)
-    out = gathered(gone.union(texts), "role").mapInArrow(_remove, "id long, text string, n_lines long, n_removed long")
-    return out.select(F.col("id").alias(id), F.col("text").alias(text), "n_lines", "n_removed")
+    out = gathered(gone.union(packed_documents(rows, tasks, TEXTS)), "role").mapInArrow(
+        _remove, f"id long, text string, n_lines long, n_removed long, rest {rows.schema['rest'].dataType.simpleString()}")
+    return out.select(F.col("id").alias(id), F.col("text").alias(text), "n_lines", "n_removed", *restored(documents, id, text, "n_lines", "n_removed"))

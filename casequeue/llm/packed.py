@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casequeue.llm.arrow_text import slices
@@ -73,16 +73,26 @@ def by_document(group: Iterator[pa.RecordBatch], roles: tuple[int, ...]) -> Iter
 
 
 def packed_documents(documents: DataFrame, tasks: int, role: int) -> DataFrame:
-    """``id`` and ``text`` of every document, packed by :func:`document_tasks`; null ids go with id 0."""
+    """All columns of the documents, packed by :func:`document_tasks` of their ``id``; null ids go with id 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pack(batch, document_tasks(batch["id"].fill_null(0).to_numpy(), tasks), role)
 
-    return documents.select("id", "text").mapInArrow(run, SCHEMA)
+    return documents.mapInArrow(run, SCHEMA)
 
 
 def text_tasks(documents: DataFrame, size: int = 24 << 20) -> int:
     """How many tasks it takes to give each about ``size`` bytes of text."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return int(max(documents.sparkSession.sparkContext.defaultParallelism, -(-total // size)))
+
+
+def others(documents: DataFrame, *used: str) -> Column:
+    """The columns not named, as one struct ``rest``, so that their names cannot clash with an operator's own."""
+    return F.struct(F.lit(None).cast("string").alias("_"), *(F.col(f"`{c}`") for c in documents.columns if c not in used)).alias("rest")
+
+
+def restored(documents: DataFrame, *used: str) -> list[Column]:
+    """The columns that :func:`others` put away."""
+    return [F.col(f"rest.`{c}`") for c in documents.columns if c not in used]

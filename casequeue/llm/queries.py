@@ -71,10 +71,10 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes that occur earlier."""
-    found = repeats.remove_repeats(_table(spark, root, "documents"))
+    found = repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one."""
-    return lines.remove_lines(_table(spark, root, "documents"))
+    return lines.remove_lines(_table(spark, root, "documents").select("doc_id", "text"))

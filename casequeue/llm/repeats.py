@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from casequeue.llm.arrow_text import flat, mix, slices, span_hashes
 from casequeue.llm.encoding import ranges
 from casequeue.llm.groups import gathered, runs
-from casequeue.llm.packed import SCHEMA, by_document, document_tasks, pack, packed_documents, text_tasks, unpack
+from casequeue.llm.packed import SCHEMA, by_document, document_tasks, others, pack, packed_documents, restored, text_tasks, unpack
 from casequeue.llm.suffixes import suffix_order
 from casequeue.session import shared_dir
 
@@ -242,20 +242,24 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept, at = data[~gone].tobytes(), offsets - total[offsets]
             texts = [kept[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [docs["id"], pa.array(np.diff(offsets)), pa.array(np.diff(total[offsets])), pa.array(np.diff(parts[offsets])), pa.array(texts, pa.binary())],
-                ["id", "n_bytes", "n_removed", "n_spans", "content"])
+                [docs["id"], pa.array(np.diff(offsets)), pa.array(np.diff(total[offsets])), pa.array(np.diff(parts[offsets])), pa.array(texts, pa.binary()), docs["rest"]],
+                ["id", "n_bytes", "n_removed", "n_spans", "content", "rest"])
 
 
 def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document its size, the bytes and spans removed, and the bytes left as ``content``, which may cut a character."""
+    """Per document its size, the bytes and spans removed, and the bytes left as ``content``, which may cut a character.
+
+    These replace columns of the same names; other columns stay.
+    """
     shared_dir(documents.sparkSession)
-    rows = documents.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    rows = documents.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), others(documents, id, text))
     tasks = text_tasks(rows)
-    texts = packed_documents(rows, tasks, TEXTS)
-    named = rows.where("id is not null")
+    named = rows.where("id is not null").select("id", "text")
     found = gathered(named.mapInArrow(_find(tasks), SCHEMA)).mapInArrow(_resolve(tasks), SCHEMA).checkpoint()
-    fetched = gathered(found.where(F.col("role") == WANTED).union(texts), "role").mapInArrow(_fetch(tasks), SCHEMA)
+    fetched = gathered(found.where(F.col("role") == WANTED).union(packed_documents(named, tasks, TEXTS)), "role").mapInArrow(_fetch(tasks), SCHEMA)
     shared = gathered(fetched).mapInArrow(_sort(tasks), SCHEMA)
     spans = found.where(F.col("role") == SPANS).union(shared)
-    out = gathered(spans.union(texts), "role").mapInArrow(_remove, "id long, n_bytes long, n_removed long, n_spans long, content binary")
-    return out.withColumnRenamed("id", id)
+    out = gathered(spans.union(packed_documents(rows, tasks, TEXTS)), "role").mapInArrow(
+        _remove, f"id long, n_bytes long, n_removed long, n_spans long, content binary, rest {rows.schema['rest'].dataType.simpleString()}")
+    own = ("n_bytes", "n_removed", "n_spans", "content")
+    return out.select(F.col("id").alias(id), *own, *restored(documents, id, text, *own))
