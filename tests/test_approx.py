@@ -6,7 +6,7 @@ from casequeue import queries
 from casequeue.operators import rules
 from casequeue.sources.payments import read_payments
 
-from conftest import duck
+from row_checks import duck
 
 
 def test_daily_active_accounts_within_five_percent(spark, sf001):

@@ -10,7 +10,7 @@ import pytest
 from casequeue.sources import feed
 from casequeue.sources.payments import read_payment_feed
 
-from conftest import duck, rows_of
+from row_checks import duck, rows_of
 from fixture_rows import edge_lines
 
 MISSING = {"", "NaN", "NA", "null"}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casequeue.operators import analytics, investigate, queueing, rules
 from casequeue.sources.payments import read_payments
 
-from conftest import rows_of
+from row_checks import rows_of
 
 HOT = "C9999999999"
 

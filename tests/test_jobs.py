@@ -13,7 +13,7 @@ from casequeue.plans import incremental, jobs
 from casequeue.sources import tables as store
 from casequeue.sources.payments import read_payments
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from fixture_rows import edge_payments
 
 

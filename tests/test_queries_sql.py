@@ -12,7 +12,7 @@ from casequeue import queries
 from casequeue.operators import analytics, investigate, quality, queueing, reports, rules
 from casequeue.sources import feed_sql
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 STATEMENTS = {
     "outgoing_payments": rules.OUTGOING_PAYMENTS_SQL,

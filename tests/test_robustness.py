@@ -9,7 +9,7 @@ import pytest
 from casequeue.operators import analytics, investigate, queueing, rules
 from casequeue.sources.payments import read_payments, read_review_requests
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 
 @contextlib.contextmanager

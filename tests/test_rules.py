@@ -7,7 +7,7 @@ import pytest
 from casequeue.operators import queueing, rules
 from casequeue.sources.payments import read_payments
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 CASES = [
     ("outgoing_payments", lambda p: rules.outgoing_payments(p), rules.OUTGOING_PAYMENTS_SQL),

@@ -14,7 +14,7 @@ from casequeue.streaming import feed_stream
 from casequeue.streaming import review_stream as rs
 from casequeue.sources.payments import read_payments
 
-from conftest import rows_of
+from row_checks import rows_of
 from fixture_rows import EDGE_CSV, edge_payments
 
 
