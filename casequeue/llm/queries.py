@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casequeue.llm import byte_pairs, embedding_duplicates, lines, near_duplicates, neighbours, packing, quality, repeats, token_files
+from casequeue.llm import byte_pairs, embedding_duplicates, language_model, lines, near_duplicates, neighbours, packing, quality, repeats, token_files
 from casequeue.session import new_work_dir
 
 
@@ -78,3 +78,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one."""
     return lines.remove_lines(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability by the language model and by word frequencies."""
+    return language_model.score(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
