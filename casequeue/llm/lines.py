@@ -185,7 +185,8 @@ def _pair(tasks: int):
                 alive[hit] = alive[hit + step] = True
                 step += 1
             if alive.any():
-                yield _lines(ids[alive], line[alive], SIMILAR, tasks)
+                rows = pa.table({"id": ids[alive], "line": line[alive], "word": word[alive], "position": position[alive].astype(np.uint32)})
+                yield pack(rows, document_tasks(ids[alive], tasks), SIMILAR)
 
     return run
 
@@ -195,7 +196,7 @@ def _lines(ids: np.ndarray, line: np.ndarray, role: int, tasks: int) -> pa.Recor
 
 
 def _fetch(common, tasks: int):
-    """The word sets of lines with a possible partner, by each word of their prefix."""
+    """The word sets of lines with a possible partner, by each word at which they have one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in runs(batches):
@@ -204,17 +205,19 @@ def _fetch(common, tasks: int):
                     continue
                 data, offsets = flat(docs["text"])
                 lines, _ = split(data, offsets)
-                number = np.unique(np.searchsorted(lines, offsets[text]) + wanted["line"].to_numpy())
-                number = number[number < len(lines) - 1]
-                own = np.searchsorted(offsets, lines[number], "right") - 1
-                start, size = lines[number], lines[number + 1] - lines[number]
+                number = np.searchsorted(lines, offsets[text]) + wanted["line"].to_numpy()
+                distinct = np.unique(number[number < len(lines) - 1])
+                start, size = lines[distinct], lines[distinct + 1] - lines[distinct]
                 sets = LineSets(data[ranges(start, size)], np.append(0, np.cumsum(size)), common.value)
-                line, position, word = sets.prefixes()
+                # The set of each wanted line; rows that repeat an id with another text may have none.
+                place = np.full(len(lines), -1)
+                place[distinct[sets.line]] = np.arange(len(sets.line))
+                row = place[np.minimum(number, len(lines) - 1)]
+                wanted, row = wanted.filter(pa.array(row >= 0)), row[row >= 0]
                 _, digest = sets.digests()
-                ids = docs["id"].fill_null(0).to_numpy()[own[sets.line]]
-                place = number[sets.line] - np.searchsorted(lines, offsets[own[sets.line]])
                 content = pa.LargeListArray.from_arrays(pa.array(np.append(sets.first, len(sets.words))), pa.array(sets.words))
-                table = pa.table({"word": word, "id": ids[line], "line": place[line].astype(np.uint32), "position": position, "digest": digest[line], "set": content.take(pa.array(line))})
+                word = wanted["word"].to_numpy()
+                table = wanted.append_column("digest", pa.array(digest[row])).append_column("set", content.take(pa.array(row)))
                 yield pack(table, (mix(word) % np.uint64(tasks)).astype(np.int64), SIMILAR)
 
     return run
@@ -246,7 +249,7 @@ def _verify(tasks: int):
             word, ids, line = word[order], ids[order], line[order]
             sets = table["set"].combine_chunks().take(pa.array(order))
             size = np.diff(sets.offsets.to_numpy())
-            position, digest = table["position"].to_numpy()[order], table["digest"].to_numpy()[order]
+            position, digest = table["position"].to_numpy()[order].astype(np.int64), table["digest"].to_numpy()[order]
             # Each line against the one before it at its word, then the one before that, until one matches.
             gone, at, step = np.zeros(len(word), bool), np.arange(len(word)), 1
             while len(at := at[at >= step]) and len(at := at[word[at] == word[at - step]]):

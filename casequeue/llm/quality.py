@@ -30,6 +30,8 @@ GRADES = 3
 FEATURES = 1 << 18
 # Labelled documents to learn from, at most.
 SAMPLE = 12_000
+# Standard deviations by which a feature must go with the grade to be used.
+CHANCE = 4.5
 
 _byte = np.arange(256)
 LETTER = (_byte >= 128) | (_byte >= 97) & (_byte <= 122) | (_byte >= 65) & (_byte <= 90)
@@ -66,9 +68,14 @@ class OrdinalModel:
         share = np.cumsum(np.bincount(grades, minlength=GRADES)) + 1.0
         share = share[:-1] / (len(grades) + GRADES)
         self.weights, self.thresholds = np.zeros(FEATURES), np.log(share / (1 - share))
-        # Words in very few documents say little about others.
-        seen = np.bincount(number, minlength=FEATURES)[number] >= 4
-        text, number, value = text[seen], number[seen], value[seen]
+        # Only features that go with one side of a threshold beyond chance say something about other documents.
+        size = np.sqrt(np.bincount(number, np.square(value), minlength=FEATURES))
+        told = np.zeros(FEATURES, bool)
+        for above in (grades > k for k in range(GRADES - 1)):
+            lift = np.bincount(number, value * (above - above.mean())[text], minlength=FEATURES)
+            told |= np.abs(lift) > CHANCE * above.std() * size
+        told = told[number]
+        text, number, value = text[told], number[told], value[told]
         state = [np.zeros(FEATURES), np.zeros(FEATURES), np.zeros(GRADES - 1), np.zeros(GRADES - 1)]
         for step in range(1, rounds + 1):
             score = np.bincount(text, self.weights[number] * value, minlength=len(grades))
