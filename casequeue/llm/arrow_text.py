@@ -45,6 +45,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        # Give freed memory back, since a worker lives through many tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

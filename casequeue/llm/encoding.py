@@ -47,7 +47,7 @@ class TextEncoder:
     needed are forgotten first.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], spaces: bool = True, limit: int = 1_200_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], spaces: bool = True, limit: int = 700_000):
         self.encode_new, self.spaces, self.limit = encode_new, spaces, limit
         self.hashes = np.zeros(0, np.uint64)
         self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)

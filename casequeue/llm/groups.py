@@ -31,6 +31,7 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.R
 
     for task, found in groupby(pieces(), key=lambda x: x[0]):
         yield task, (batch for _, batch in found)
+        pa.default_memory_pool().release_unused()
 
 
 def components(links: DataFrame) -> DataFrame:
