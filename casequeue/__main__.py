@@ -3,12 +3,15 @@
     python -m casequeue full-run --data /landing/review --out /shared/review/2026-05
     python -m casequeue requests --data /landing/review --out /shared/review/2026-05
     python -m casequeue load-csv --landing /landing/csv --out /shared/review/2026-05
+    python -m casequeue review-csv --landing /landing/csv --out /shared/review/2026-05
+    python -m casequeue case --data /landing/review --account C1715283297 --day 264
     python -m casequeue query daily_queue --data /landing/review --show 20
 
 ``full-run`` builds the six review tables under ``--out`` (resuming a run
 that was stopped), ``requests`` answers the open review requests against
 a finished run, ``load-csv`` loads delivery files into the transactions
-table, and ``query`` shows any named query.
+table, ``review-csv`` goes on to build all review tables from them, ``case``
+shows one queued case with its payments, and ``query`` shows any named query.
 """
 
 from __future__ import annotations
@@ -45,6 +48,13 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load-csv", help="load landing CSV files into the transactions table")
     load.add_argument("--landing", required=True)
     load.add_argument("--out", required=True)
+    review = sub.add_parser("review-csv", help="load landing CSV files and build the review tables from them")
+    review.add_argument("--landing", required=True)
+    review.add_argument("--out", required=True)
+    case = sub.add_parser("case", help="show one queued case with its evidence and context")
+    case.add_argument("--data", required=True, help="folder holding payments.parquet")
+    case.add_argument("--account", required=True)
+    case.add_argument("--day", required=True, help="first step of the day")
     one = sub.add_parser("query", help="show a named query")
     one.add_argument("name")
     one.add_argument("--data", required=True)
@@ -61,6 +71,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load-csv":
         result = ingest.load_payments_csv(spark, args.landing, args.out)
         print(f"loaded {result.table.count()} rows, quarantined {result.reports[ingest.QUARANTINE].count()} lines")
+    elif args.command == "review-csv":
+        ingest.feed_to_queue_job(spark, args.landing, args.out)
+        jobs.run_report(spark, args.out).show(100, truncate=False)
+    elif args.command == "case":
+        rows = queries.case_report_job(spark, args.data, args.account, args.day).orderBy("section", "position").collect()
+        if not rows:
+            print(f"no queued case for account {args.account.strip()} on day {args.day.strip()}")
+        for row in rows:
+            print(*row, sep="\t")
     else:
         getattr(queries, args.name)(spark, args.data).show(args.show, truncate=False)
 

@@ -37,6 +37,11 @@ def case_keys(spark: SparkSession, subject: str | None, day_start: int | None) -
     )
 
 
+def typed_case_key(spark: SparkSession, subject: str, day_start: str) -> DataFrame:
+    """The key table of one case typed as text; raises ``ValueError`` if the day is not a whole number."""
+    return case_keys(spark, subject, int(day_start.strip()))
+
+
 def requested_keys(requests: DataFrame) -> DataFrame:
     """Distinct case keys named by review requests; NULL keys are dropped since they match nothing."""
     return (
@@ -124,6 +129,19 @@ def case_context(queue: DataFrame, payments: DataFrame, keys: DataFrame, params:
     return batch_context(batch_cases(queue, keys), payments, params, limit).drop(*KEYS)
 
 
+def case_report(cases: DataFrame, signals: DataFrame, payments: DataFrame,
+                params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
+    """Queued cases with their evidence signals and largest outgoing payments, one row per payment and section.
+
+    A payment can be in both sections; no queued case gives no rows.
+    """
+    evidence = batch_evidence(cases, signals, params).selectExpr("'EVIDENCE' AS section", "*")
+    context = batch_context(cases, payments, params).drop("nameorig").selectExpr(
+        "'CONTEXT' AS section", "*", "CAST(NULL AS STRING) AS reason_code", "CAST(NULL AS DOUBLE) AS drain_ratio")
+    listed = evidence.unionByName(context).join(cases.select(*KEYS, "day_rank", "priority_score"), KEYS)
+    return listed.select("section", "position", *KEYS, "day_rank", "priority_score", *EVIDENCE_COLUMNS)
+
+
 def account_window(payments: DataFrame, keys: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """All payments of an account inside a day window, any type, with no queue gate.
 

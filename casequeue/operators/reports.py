@@ -92,6 +92,49 @@ def latest_enriched(enriched: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+# Where each report of a run keeps its item, account, first step and value; the others have one row or none of these.
+_RUN_REPORTS = {
+    "stage_counts": ("table_name", None, None, "row_count"),
+    "peak_velocity": (None, None, None, "max_out_tx_count"),
+    "top_velocity": (None, "subject_entity_id", "start_step", "out_tx_count"),
+    "signal_breakdown": ("reason_code", None, None, "signal_count"),
+    "top_cases": (None, "subject_entity_id", "start_step", "total_amount"),
+    "queue_summary": (None, None, None, "day_count"),
+    "top_queue": (None, "subject_entity_id", "day_start_step", "priority_score"),
+    "latest_enriched": (None, "subject_entity_id", "day_start_step", "evidence_amount"),
+    "duplicate_cases": (None, None, None, "duplicate_count"),
+}
+
+
+def run_report(tables: Mapping[str, DataFrame], params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
+    """All reports of a review run as rows of one listing: report, position, item, account, first step and value.
+
+    ``tables`` holds the six review tables by name, in build order; that order
+    is the position of their row counts.
+    """
+    payments, alerts, signals, cases, queue, enriched = tables.values()
+    order = F.array_position(F.lit(list(tables)), F.col("table_name")).cast("long")
+    found = {
+        "stage_counts": stage_counts(tables).withColumn("position", order),
+        "peak_velocity": rules.peak_velocity(payments, params),
+        "top_velocity": top_velocity(alerts, params.preview_n),
+        "signal_breakdown": signal_breakdown(signals),
+        "top_cases": top_cases(cases, params.preview_n),
+        "queue_summary": queue_summary(queue),
+        "top_queue": top_queue(queue, params.preview_n),
+        "latest_enriched": latest_enriched(enriched, params.preview_n),
+        "duplicate_cases": duplicate_cases(enriched),
+    }
+    parts = []
+    for name, (item, account, step, value) in _RUN_REPORTS.items():
+        position = "position" if "position" in found[name].columns else "1L"
+        parts.append(found[name].selectExpr(
+            f"'{name}' AS report", f"{position} AS position", f"CAST({item or 'NULL'} AS STRING) AS item",
+            f"CAST({account or 'NULL'} AS STRING) AS subject_entity_id", f"CAST({step or 'NULL'} AS BIGINT) AS start_step",
+            f"CAST({value} AS DOUBLE) AS value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def queue_day_profile(cases: DataFrame, queue: DataFrame) -> DataFrame:
     """Per case day: cases, queued cases, and how many of those are impossible or drain-only."""
     per_day = cases.groupBy(F.col("start_step").alias("day_start_step")).agg(

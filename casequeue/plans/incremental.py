@@ -3,17 +3,20 @@
 Each day's newly landed payments are merged into the stored tables instead
 of rebuilding them:
 
-* new signals are appended, skipping any ``tx_rowid`` already stored, so
-  re-running a batch adds nothing;
-* the cases of the account-days that received signals are recomputed from
-  all their stored signals and replace those account-days' rows;
-* every day that received a signal is re-ranked and its queue rows are
+* new signals are merged into their days, skipping any ``tx_rowid`` already
+  stored, so re-running a batch adds nothing;
+* the cases of every day whose signals changed are recomputed from that
+  day's stored signals;
+* every day whose cases changed is re-ranked and its queue rows are
   replaced, which drops cases pushed past rank ``k``.
 
-Signals are stored laid out by day, so the duplicate check and the
-recomputation read only the days a batch touches; cases and queue are kept
-as one segment per day, so a batch rewrites only its days.  Late payments
-simply touch older days.
+Cases and queue record which stored version of each day they were built
+from.  A refresh rebuilds all days that are behind, not only those its batch
+touched, so a refresh that was stopped between two writes is made up for by
+the next one.
+
+All three tables are kept as one segment per day, so a batch reads and
+rewrites only its days.  Late payments simply touch older days.
 """
 
 from __future__ import annotations
@@ -41,47 +44,55 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, params: Revi
                   label: str = "") -> int:
     """Merge one batch of landed payments into the stored signals, cases and queue.
 
-    Returns the number of account-days whose cases were recomputed (0 when
-    the batch brings no new signal, for example when it is run again).
+    Returns the number of days whose cases or queue were rebuilt (0 when the
+    batch brings no new signal and nothing was left behind by a stopped
+    refresh, for example when it is run again).
     """
+    merge_signals(spark, batch, root, params, label)
+    return catch_up(spark, root, params, label)
+
+
+def merge_signals(spark: SparkSession, batch: DataFrame, root: str, params: ReviewParams = DEFAULT_PARAMS,
+                  label: str = "") -> None:
+    """Add the batch's signals that are not stored yet."""
     signals = rules.balance_signals(batch, params).withColumn(DAY, bucket_start("step", params.day_hours)).persist()
     try:
         days = [r[0] for r in signals.select(DAY).distinct().collect()]
-        if not days:
-            return 0
         existing = _stored_signals(spark, root, days).withColumn(DAY, bucket_start("step", params.day_hours))
         fresh = signals.join(existing.select("tx_rowid"), "tx_rowid", "left_anti").persist()
         touched = [r[0] for r in fresh.select(DAY).distinct().collect()]
-        if not touched:
-            fresh.unpersist()
-            return 0
-        meta = {"batch": label}
-        merged = existing.where(store.key_filter(DAY, touched)).unionByName(fresh)
-        store.replace_partitions(merged, root, SIGNALS, DAY, touched, inputs=meta)
-
-        keys = fresh.select("subject_entity_id", F.col(DAY).alias("start_step")).distinct()
-        k = keys.select(F.col("subject_entity_id").alias("_s"), F.col("start_step").alias("_d"))
-        day_signals = _stored_signals(spark, root, touched).withColumn("_sd", bucket_start("step", params.day_hours))
-        of_keys = day_signals.join(
-            k, day_signals["subject_entity_id"].eqNullSafe(k["_s"]) & day_signals["_sd"].eqNullSafe(k["_d"]), "left_semi"
-        ).drop("_sd")
-        recomputed = rules.balance_cases(of_keys, params)
-        old_cases = store.read_segments(spark, root, CASES, schemas.CASES, touched)
-        kept = old_cases.join(
-            k, old_cases["subject_entity_id"].eqNullSafe(k["_s"]) & old_cases["start_step"].eqNullSafe(k["_d"]),
-            "left_anti",
-        )
-        store.replace_partitions(kept.unionByName(recomputed), root, CASES, "start_step", touched, inputs=meta)
-
-        day_cases = store.read_segments(spark, root, CASES, schemas.CASES, touched)
-        store.replace_partitions(queueing.daily_queue(day_cases, params), root, QUEUE, "day_start_step", touched,
-                                 inputs=meta)
+        if touched:
+            merged = existing.where(store.key_filter(DAY, touched)).unionByName(fresh)
+            store.replace_partitions(merged, root, SIGNALS, DAY, touched, inputs={"batch": label})
         fresh.unpersist()
-        return len(touched)
     finally:
         signals.unpersist()
 
 
+def catch_up(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS, label: str = "") -> int:
+    """Rebuild the cases, then the queue, of every day whose source has changed since; returns how many days."""
+    case_days, built_from = _days_behind(spark, root, SIGNALS, CASES)
+    if case_days:
+        cases = rules.balance_cases(_stored_signals(spark, root, case_days), params)
+        store.replace_partitions(cases, root, CASES, "start_step", case_days,
+                                 inputs={"batch": label, "built_from": built_from})
+    queue_days, built_from = _days_behind(spark, root, CASES, QUEUE)
+    if queue_days:
+        day_cases = store.read_segments(spark, root, CASES, schemas.CASES, queue_days)
+        store.replace_partitions(queueing.daily_queue(day_cases, params), root, QUEUE, "day_start_step", queue_days,
+                                 inputs={"batch": label, "built_from": built_from})
+    return len(set(case_days) | set(queue_days))
+
+
+def _days_behind(spark: SparkSession, root: str, source: str, target: str) -> tuple[list[int | None], dict[str, str]]:
+    """The days of ``target`` not built from the current rows of ``source``, and the current version of each day."""
+    stored, built = store.latest_commit(spark, root, source), store.latest_commit(spark, root, target)
+    current = dict(zip(stored.segment_keys, stored.segments)) if stored else {}
+    used = built.inputs.get("built_from", {}) if built else {}
+    behind = [day for day in sorted({*current, *used}) if current.get(day) != used.get(day)]
+    return [store.key_value(day) for day in behind], current
+
+
 def landing_dates(payments: DataFrame) -> list:
     """The UTC dates of ``loaded_at`` present in ``payments``, oldest first."""
     return [r[0] for r in payments.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
@@ -91,7 +102,8 @@ def refresh_by_landing_date(spark: SparkSession, payments: DataFrame, root: str,
                             params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """Replay ``payments`` as daily batches by landing date, oldest first, and return the stored queue."""
     for d in landing_dates(payments):
-        batch = payments.where(F.to_date("loaded_at") == F.lit(d))
+        # A range of load times, unlike a date computed from them, is checked against the files' statistics.
+        batch = payments.where(f"loaded_at >= TIMESTAMP '{d} 00:00:00' AND loaded_at < TIMESTAMP '{d} 00:00:00' + INTERVAL 1 DAY")
         refresh_batch(spark, batch, root, params, label=str(d))
     return read_queue(spark, root)
 

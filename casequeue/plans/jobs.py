@@ -95,12 +95,17 @@ def read_transactions_day(spark: SparkSession, root: str, day_start: int) -> Dat
     return df.where(F.col(DAY_COLUMN) == int(day_start)).drop(DAY_COLUMN)
 
 
-def velocity_rule_job(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> JobResult:
-    """Rule 1: velocity alerts from the stored transactions, stored and reported."""
+def build_velocity(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> store.Commit:
+    """Store rule 1's velocity alerts from the stored transactions."""
     inputs = _inputs(spark, root, STAGE_INPUTS[VELOCITY])
     alerts = rules.velocity_alerts(_read(spark, root, TRANSACTIONS), params)
-    commit = store.write_table(alerts, root, VELOCITY, sort_by=("subject_entity_id",), inputs=inputs,
-                               params=params.fingerprint())
+    return store.write_table(alerts, root, VELOCITY, sort_by=("subject_entity_id",), inputs=inputs,
+                             params=params.fingerprint())
+
+
+def velocity_rule_job(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> JobResult:
+    """Rule 1: velocity alerts from the stored transactions, stored and reported."""
+    commit = build_velocity(spark, root, params)
     stored = _read(spark, root, VELOCITY)
     return JobResult(
         stored,
@@ -147,12 +152,17 @@ def balance_anomaly_job(spark: SparkSession, root: str, params: ReviewParams = D
     )
 
 
-def daily_queue_job(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> JobResult:
-    """The daily top-``k`` queue from the stored cases, stored, with its summary and top scores."""
+def build_queue(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> store.Commit:
+    """Store the daily top-``k`` queue from the stored cases."""
     inputs = _inputs(spark, root, STAGE_INPUTS[QUEUE])
     queue = queueing.daily_queue(_read(spark, root, CASES), params)
-    commit = store.write_table(queue, root, QUEUE, sort_by=("day_start_step", "day_rank"), inputs=inputs,
-                               params=params.fingerprint())
+    return store.write_table(queue, root, QUEUE, sort_by=("day_start_step", "day_rank"), inputs=inputs,
+                             params=params.fingerprint())
+
+
+def daily_queue_job(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> JobResult:
+    """The daily top-``k`` queue from the stored cases, stored, with its summary and top scores."""
+    commit = build_queue(spark, root, params)
     stored = _read(spark, root, QUEUE)
     return JobResult(
         stored,
@@ -161,12 +171,17 @@ def daily_queue_job(spark: SparkSession, root: str, params: ReviewParams = DEFAU
     )
 
 
-def enrich_queue_job(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> JobResult:
-    """Evidence and reason text for each stored queued case, stored and audited for duplicates."""
+def build_enriched(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> store.Commit:
+    """Store each stored queued case with its evidence payment and reason text."""
     inputs = _inputs(spark, root, STAGE_INPUTS[ENRICHED])
     enriched = queueing.enriched_queue(_read(spark, root, QUEUE), _read(spark, root, SIGNALS), params)
-    commit = store.write_table(enriched, root, ENRICHED, sort_by=("day_start_step", "day_rank"), inputs=inputs,
-                               params=params.fingerprint())
+    return store.write_table(enriched, root, ENRICHED, sort_by=("day_start_step", "day_rank"), inputs=inputs,
+                             params=params.fingerprint())
+
+
+def enrich_queue_job(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> JobResult:
+    """Evidence and reason text for each stored queued case, stored and audited for duplicates."""
+    commit = build_enriched(spark, root, params)
     stored = _read(spark, root, ENRICHED)
     return JobResult(
         stored,
@@ -218,7 +233,7 @@ def investigate_requests_job(spark: SparkSession, root: str, requests: DataFrame
                      {BATCH_EVIDENCE: ev_commit, BATCH_CONTEXT: cx_commit})
 
 
-def _stage_is_current(spark: SparkSession, root: str, name: str, params: ReviewParams, source: str) -> bool:
+def _stage_is_current(spark: SparkSession, root: str, name: str, params: ReviewParams, source: str = "") -> bool:
     commit = store.latest_commit(spark, root, name)
     if commit is None or commit.params != params.fingerprint():
         return False
@@ -233,8 +248,11 @@ def _stage_is_current(spark: SparkSession, root: str, name: str, params: ReviewP
     return commit.inputs == expected
 
 
-def _source_fingerprint(payments: DataFrame) -> str:
-    return "|".join(sorted(payments.inputFiles()))
+def content_fingerprint(payments: DataFrame) -> str:
+    """A short text that changes when any row is added, removed or changed, however the rows are read or ordered."""
+    rows, total = payments.select(F.xxhash64(*payments.columns).cast("decimal(20,0)").alias("_hash")).agg(
+        F.count(F.lit(1)), F.sum("_hash")).first()
+    return f"{','.join(payments.columns)}:{rows}:{total}"
 
 
 def review_full_run(spark: SparkSession, payments: DataFrame, root: str, params: ReviewParams = DEFAULT_PARAMS,
@@ -243,24 +261,36 @@ def review_full_run(spark: SparkSession, payments: DataFrame, root: str, params:
 
     Stages already built from the current inputs with the same parameters
     are skipped, so a run that was stopped resumes where it stopped and a
-    rerun of a finished run rebuilds nothing.  ``stop_after`` stops the run
-    once the named stage is stored, to rehearse recovery.
+    rerun over unchanged payments rebuilds nothing.  Whether the payments
+    changed is told from their content, which takes one scan without a
+    shuffle.  ``stop_after`` stops the run once the named stage is stored, to
+    rehearse recovery.
     """
-    source = _source_fingerprint(payments)
-    builders = {
-        TRANSACTIONS: lambda: store_transactions(payments, root, params, source),
-        VELOCITY: lambda: velocity_rule_job(spark, root, params),
-        SIGNALS: lambda: build_signals(spark, root, params),
-        CASES: lambda: build_cases(spark, root, params),
-        QUEUE: lambda: daily_queue_job(spark, root, params),
-        ENRICHED: lambda: enrich_queue_job(spark, root, params),
-    }
-    for name in STAGE_ORDER:
-        if not _stage_is_current(spark, root, name, params, source):
-            builders[name]()
+    source = content_fingerprint(payments)
+    if not _stage_is_current(spark, root, TRANSACTIONS, params, source):
+        store_transactions(payments, root, params, source)
+    if stop_after == TRANSACTIONS:
+        raise RunStopped(f"stopped after {TRANSACTIONS}")
+    build_review_tables(spark, root, params, stop_after)
+    return stored_stage_counts(spark, root)
+
+
+def build_review_tables(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS,
+                        stop_after: str | None = None) -> None:
+    """Build the five tables that follow from the stored transactions, skipping those that are up to date."""
+    builders = {VELOCITY: build_velocity, SIGNALS: build_signals, CASES: build_cases, QUEUE: build_queue,
+                ENRICHED: build_enriched}
+    for name, build in builders.items():
+        if not _stage_is_current(spark, root, name, params):
+            build(spark, root, params)
         if stop_after == name:
             raise RunStopped(f"stopped after {name}")
-    return stored_stage_counts(spark, root)
+
+
+def run_report(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
+    """The reports of every stage of a finished run in one listing, each read from the stage's stored table."""
+    tables = {name: _read(spark, root, name) for name in STAGE_ORDER}
+    return reports.run_report(tables, params)
 
 
 def stored_stage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +308,7 @@ def replace_table_roundtrip(signals: DataFrame, root: str) -> DataFrame:
 def day_partitioned_layout(payments: DataFrame, root: str, day_start: int = 24,
                            params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """Store payments laid out by day, then read back one day's rows from that day's folder only."""
-    store_transactions(payments, root, params, _source_fingerprint(payments))
+    store_transactions(payments, root, params)
     return read_transactions_day(payments.sparkSession, root, day_start)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casequeue import schemas
 from casequeue.config import DEFAULT_PARAMS, ReviewParams
+from casequeue.functions import strip_blanks
 from casequeue.operators import analytics, investigate, quality, queueing, reports, rules
 from casequeue.plans import incremental, jobs
 from casequeue.sources import feed
@@ -361,8 +362,7 @@ def _work(spark: SparkSession, purpose: str) -> str:
 
 def _loaded(spark: SparkSession, root: str, purpose: str) -> str:
     work = _work(spark, purpose)
-    payments = read_payments(spark, root)
-    jobs.store_transactions(payments, work, source="|".join(sorted(payments.inputFiles())))
+    jobs.store_transactions(read_payments(spark, root), work)
     return work
 
 
@@ -391,6 +391,13 @@ def review_full_run(spark: SparkSession, root: str) -> DataFrame:
     return jobs.review_full_run(spark, read_payments(spark, root), _work(spark, "review_full_run"))
 
 
+def review_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """The reports of every stage of a full run: row counts, signal breakdown, previews and the duplicate check."""
+    work = _work(spark, "review_run_report")
+    jobs.review_full_run(spark, read_payments(spark, root), work)
+    return jobs.run_report(spark, work)
+
+
 def review_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """A full run stopped after the cases are stored and inside the queue's write, then started again."""
     work = _work(spark, "review_restart_after_stop")
@@ -412,6 +419,23 @@ def investigate_case_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.investigate_case_job(spark, work, keys).table
 
 
+def case_report_job(spark: SparkSession, root: str, subject: str | None = None, day_start: str | None = None) -> DataFrame:
+    """One queued case with its evidence and context payments as one listing.
+
+    ``subject`` and ``day_start`` are the account and the day's first step as
+    typed; without them the case with the highest priority score is shown.
+    """
+    r = _Review(spark, root)
+    if subject is None or day_start is None:
+        named = r.queue.where(F.col("day_start_step").isNotNull() & (F.col("subject_entity_id") == strip_blanks("subject_entity_id")))
+        top = reports.top_queue(named, 1).first()
+        if top is None:
+            return investigate.case_report(r.queue.limit(0), r.signals, r.payments)
+        subject, day_start = top["subject_entity_id"], str(top["day_start_step"])
+    keys = investigate.typed_case_key(spark, subject, day_start)
+    return investigate.case_report(investigate.batch_cases(r.queue, keys), r.signals, r.payments)
+
+
 def investigate_requests_job(spark: SparkSession, root: str) -> DataFrame:
     work = _work(spark, "investigate_requests_job")
     jobs.review_full_run(spark, read_payments(spark, root), work)

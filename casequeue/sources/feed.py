@@ -99,8 +99,12 @@ def _field_sql(name: str) -> str:
     return f"(CASE WHEN {raw} NOT IN ({_MISSING_SQL}) THEN {raw} END)"
 
 
-def _fails(field_sql: str, pattern: str) -> str:
-    return f"coalesce(NOT ({field_sql} RLIKE {_sql_str(pattern)}), false)"
+def _fails(field_sql: str, pattern: str, whole: bool = False) -> str:
+    """SQL for a present value not written as ``pattern`` or, for a ``whole`` number, too large for its column."""
+    bad = f"NOT ({field_sql} RLIKE {_sql_str(pattern)})"
+    if whole:
+        bad += f" OR ({field_sql} IS NOT NULL AND try_cast(try_cast({field_sql} AS DOUBLE) AS BIGINT) IS NULL)"
+    return f"coalesce({bad}, false)"
 
 
 def parse_lines(lines: DataFrame, first_id: int = 1, with_ids: bool = True) -> DataFrame:
@@ -123,10 +127,10 @@ def parse_lines(lines: DataFrame, first_id: int = 1, with_ids: bool = True) -> D
     body = body.withColumn("_fields", _split_fields(F.col("line")))
     parsed = body.join(headers, F.col("file_name") == F.col("_hfile"), "inner")
     raw = {c: _field_sql(c) for c in ("step",) + NUMBER_COLUMNS + FLAG_COLUMNS + TEXT_COLUMNS}
-    bad_number = " OR ".join(_fails(raw[c], NUMBER_PATTERN) for c in NUMBER_COLUMNS + FLAG_COLUMNS)
+    bad_number = " OR ".join(_fails(raw[c], NUMBER_PATTERN, c in FLAG_COLUMNS) for c in NUMBER_COLUMNS + FLAG_COLUMNS)
     reason = (
         f"CASE WHEN size(_fields) <> size(_names) THEN {_sql_str(FIELD_COUNT)} "
-        f"WHEN {_fails(raw['step'], STEP_PATTERN)} THEN {_sql_str(BAD_STEP)} "
+        f"WHEN {_fails(raw['step'], STEP_PATTERN, whole=True)} THEN {_sql_str(BAD_STEP)} "
         f"WHEN {bad_number} THEN {_sql_str(BAD_NUMBER)} END"
     )
     return parsed.selectExpr(
@@ -135,17 +139,17 @@ def parse_lines(lines: DataFrame, first_id: int = 1, with_ids: bool = True) -> D
     )
 
 
-def typed_rows(parsed: DataFrame) -> DataFrame:
-    """Valid parsed lines as typed transaction rows."""
+def typed_rows(parsed: DataFrame, *extra: str) -> DataFrame:
+    """Valid parsed lines as typed transaction rows, followed by the ``extra`` columns of ``parsed``."""
     ok = parsed.where(F.col("reason").isNull())
     cols = {
         "tx_rowid": F.col("tx_rowid"),
-        "step": F.col("_raw_step").cast("long"),
+        "step": F.col("_raw_step").try_cast("long"),
         **{c: F.col(f"_raw_{c}").cast("double") for c in NUMBER_COLUMNS},
         **{c: F.col(f"_raw_{c}").cast("double").cast("long") for c in FLAG_COLUMNS},
         **{c: F.col(f"_raw_{c}") for c in TEXT_COLUMNS},
     }
-    return ok.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in schemas.FEED_TRANSACTIONS.fields])
+    return ok.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in schemas.FEED_TRANSACTIONS.fields], *extra)
 
 
 def feed_quarantine(lines: DataFrame) -> DataFrame:
@@ -161,15 +165,24 @@ def load_lines(lines: DataFrame) -> DataFrame:
 
 
 def landing_text(spark: SparkSession, folder: str, stream: bool = False, files_per_batch: int = 1) -> DataFrame:
-    """The raw lines of the CSV files under ``folder``, with each line's file and split start."""
+    """The raw lines of all files under ``folder``, with each line's file and split start.
+
+    Files are read whatever their suffix, except those that Spark takes for
+    unfinished or hidden: names that start with ``_`` or ``.``.  A file is
+    named by its path below ``folder``.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    base = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    # The scan reports addresses: plus signs stand for themselves, other special characters are encoded.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    whole_path = F.regexp_replace(address, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if stream else spark.read
     return (
         reader.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
         .text(folder)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_name"),
+            F.substr(whole_path, F.lit(len(base.rstrip("/")) + 2)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
         )
     )
@@ -187,5 +200,5 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of the CSV files under ``folder`` as ``(file_name, line_no, line)`` rows; raises if it is missing."""
+    """All lines of the files under ``folder`` as ``(file_name, line_no, line)`` rows; raises if it is missing."""
     return number_lines(landing_text(spark, folder))

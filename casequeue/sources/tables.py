@@ -239,6 +239,11 @@ def _key_text(k) -> str:
     return _NULL_KEY if k is None else str(k)
 
 
+def key_value(text: str) -> int | None:
+    """The whole-number key that a commit's segment key stands for."""
+    return None if text == _NULL_KEY else int(text)
+
+
 def read_segments(spark: SparkSession, root: str, name: str, schema: T.StructType, keys=None) -> DataFrame:
     """Read a table kept by :func:`replace_partitions`, optionally only the segments of ``keys``."""
     commit = latest_commit(spark, root, name)

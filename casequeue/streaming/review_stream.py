@@ -18,7 +18,8 @@ folder and resumes from it after a stop.
 
 Micro-batch handlers work from absolute running values, not increments,
 and skip a batch already committed, so replaying a batch after a failure
-changes nothing.
+changes nothing.  A stream started with a new checkpoint numbers its batches
+anew and reads the landing folder from the start, so keep landed files there.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from casequeue.config import DEFAULT_PARAMS, DRAINS_BALANCE, IMPOSSIBLE_OLD_BALA
 from casequeue.functions import bucket_end, bucket_start, money_sum, primary_reason_text
 from casequeue.operators import queueing, rules
 from casequeue.sources import tables as store
+from casequeue.streaming.progress import applied, stream_id
 
 SIGNALS = "signals_balance_anomaly"
 CASES = "alerts_balance_anomaly"
@@ -132,11 +134,6 @@ def _as_stored_cases(df: DataFrame) -> DataFrame:
     )
 
 
-def _applied(spark: SparkSession, root: str, name: str, batch_id: int, stream: str) -> bool:
-    c = store.latest_commit(spark, root, name)
-    return c is not None and c.inputs.get("stream") == stream and int(c.inputs.get("batch", -1)) >= batch_id
-
-
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     cond = None
     for k in keys:
@@ -173,12 +170,12 @@ def _case_batch_handler(folders: StreamFolders, params: ReviewParams, stop_insid
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        if _applied(spark, root, ENRICHED, batch_id, CASES):
+        meta = {"stream": stream_id(updates), "batch": str(batch_id)}
+        if applied(store.latest_commit(spark, root, ENRICHED), meta):
             return
         changed = _as_stored_cases(updates).where(rules.case_condition(params)).persist()
         try:
             days = [r[0] for r in changed.select("start_step").distinct().collect()]
-            meta = {"stream": CASES, "batch": str(batch_id)}
             if days:
                 old = store.read_segments(spark, root, CASES, STREAM_CASES, days)
                 merged = _null_safe_keys(old, changed, ["subject_entity_id", "start_step"]).unionByName(changed)
@@ -220,9 +217,9 @@ def _velocity_batch_handler(folders: StreamFolders, params: ReviewParams):
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        if _applied(spark, root, VELOCITY, batch_id, VELOCITY):
+        meta = {"stream": stream_id(updates), "batch": str(batch_id)}
+        if applied(store.latest_commit(spark, root, VELOCITY), meta):
             return
-        meta = {"stream": VELOCITY, "batch": str(batch_id)}
         changed = (
             updates.where(F.col("out_tx_count") >= params.min_out_tx)
             .withColumn("_day", bucket_start("start_step", params.day_hours))

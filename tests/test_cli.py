@@ -46,3 +46,22 @@ def test_load_csv_and_answer_requests(spark, capsys):
     out = capsys.readouterr().out.replace(" ", "")
     for status in ("|QUEUED|2|2|2|", "|NOT_QUEUED|", "|NOT_DAY_START|", "|MISSING_KEY|"):
         assert status in out
+
+
+def test_from_csv_to_queue_and_one_case(spark, capsys):
+    import os
+
+    from fixture_rows import EDGE_CSV
+
+    folder = tempfile.mkdtemp(prefix="casequeue-cli-")
+    os.makedirs(f"{folder}/landing")
+    with open(f"{folder}/landing/edge.txt", "w") as fh:
+        fh.write(EDGE_CSV)
+    main(["review-csv", "--landing", f"{folder}/landing", "--out", f"{folder}/out"])
+    assert "queue_balance_anomaly_enriched|NULL|NULL|7.0" in capsys.readouterr().out.replace(" ", "")
+    edge_payments(spark).write.parquet(f"{folder}/payments.parquet")
+    main(["case", "--data", folder, "--account", " C1715283297 ", "--day", "264"])
+    shown = capsys.readouterr().out.splitlines()
+    assert [line.split("\t")[0] for line in shown] == ["CONTEXT", "EVIDENCE"]
+    main(["case", "--data", folder, "--account", "E", "--day", "0"])
+    assert "no queued case" in capsys.readouterr().out

@@ -92,3 +92,11 @@ def test_each_rejection_reason(spark):
     reasons = {r.line_no: r.reason for r in feed.feed_quarantine(edge_lines(spark, text, "y.csv")).collect()}
     assert reasons == {2: "FIELD_COUNT", 3: "BAD_STEP", 4: "BAD_STEP", 5: "BAD_NUMBER", 6: "BAD_NUMBER"}
     assert [(r.tx_rowid, r.amount) for r in feed.load_lines(edge_lines(spark, text, "y.csv")).collect()] == [(6, None)]
+
+
+def test_numbers_too_large_for_their_column_are_rejected(spark):
+    # Made-up lines with a 20-digit hour and an oversized flag.
+    text = "step,amount,isFraud\n12345678901234567890,2,0\n1,2,1e30\n1,2,1\n"
+    lines = edge_lines(spark, text, "z.csv")
+    assert {r.line_no: r.reason for r in feed.feed_quarantine(lines).collect()} == {2: "BAD_STEP", 3: "BAD_NUMBER"}
+    assert [(r.tx_rowid, r.isfraud) for r in feed.load_lines(lines).collect()] == [(3, 1)]

@@ -87,6 +87,46 @@ def test_incremental_rerun_changes_nothing(spark):
     assert len(first) == 8
 
 
+def test_rerun_takes_changed_payments(spark):
+    root = tempfile.mkdtemp(prefix="casequeue-changed-")
+    payments = edge_payments(spark).cache()
+    jobs.review_full_run(spark, payments, root)
+    # Fewer rows from the same source, then the same number of rows with one changed.
+    assert _counts(jobs.review_full_run(spark, payments.where("tx_rowid <= 20"), root))["transactions"] == 20
+    changed = payments.withColumn("type", F.when(F.col("tx_rowid") == 34, "PAYMENT").otherwise(F.col("type")))
+    assert _counts(jobs.review_full_run(spark, changed, root))["signals_balance_anomaly"] == 14
+
+
+@pytest.mark.parametrize("failing", ["alerts_balance_anomaly", "queue_balance_anomaly"])
+def test_incremental_refresh_makes_up_for_a_stop(spark, monkeypatch, failing):
+    root = tempfile.mkdtemp(prefix="casequeue-inc-stop-")
+    payments = edge_payments(spark).withColumn("loaded_at", F.lit("2026-05-02 00:00:00").cast("timestamp"))
+    write = store.replace_partitions
+
+    def stop(df, root, name, *args, **kwargs):
+        if name == failing:
+            raise RuntimeError("stopped")
+        return write(df, root, name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "replace_partitions", stop)
+    with pytest.raises(RuntimeError):
+        incremental.refresh_batch(spark, payments, root)
+    monkeypatch.undo()
+    # Any later batch catches up, even one without a signal.
+    assert incremental.refresh_batch(spark, payments.limit(0), root) > 0
+    assert incremental.read_queue(spark, root).count() == 8
+
+
+def test_run_report_reads_every_stage(spark, edge_run):
+    root, _p, _c = edge_run
+    rows = jobs.run_report(spark, root).collect()
+    by_key = {(r.report, r.position): r for r in rows}
+    assert len(by_key) == len(rows)
+    assert (by_key["stage_counts", 3]["item"], by_key["stage_counts", 3].value) == ("signals_balance_anomaly", 15.0)
+    assert by_key["duplicate_cases", 1].value == 0.0
+    assert by_key["top_cases", 1].subject_entity_id == "C1715283297"
+
+
 def test_stage_counts_over_stored_tables(spark, edge_run):
     root, _p, _c = edge_run
     stored = jobs.stored_stage_counts(spark, root)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casequeue.operators import queueing, rules
+from casequeue.plans import ingest
+from casequeue.sources import tables as store
 from casequeue.streaming import feed_stream
 from casequeue.streaming import review_stream as rs
 from casequeue.sources.payments import read_payments
@@ -98,3 +100,63 @@ def test_feed_stream_loads_each_file_once(spark):
     assert rows_of([r[:12] for r in loaded]) == rows_of(
         [r[:12] for r in edge_payments(spark).collect()])
     assert feed_stream.read_quarantine(spark, root).count() == 0
+
+
+def _write_feed(landing, parts):
+    os.makedirs(landing, exist_ok=True)
+    for i, (name, body) in enumerate(sorted(parts.items())):
+        path = os.path.join(landing, name)
+        with open(path, "w") as fh:
+            fh.write("\n".join(body) + "\n")
+        os.utime(path, (time.time() - 1000 + i, time.time() - 1000 + i))
+
+
+@pytest.mark.parametrize("failing", ["transactions", "quarantine"])
+def test_feed_stream_after_a_stop_and_with_a_new_checkpoint(spark, monkeypatch, failing):
+    base = tempfile.mkdtemp(prefix="casequeue-feedstop-")
+    landing, root = f"{base}/landing", f"{base}/tables"
+    lines = EDGE_CSV.splitlines()
+    # Made-up deliveries: each ends in a line with too few fields; one file has no valid line at all.
+    parts = {"a b+c.CSV": lines[:20] + ["bad"], "b.txt": [lines[0], "worse"], "c": [lines[0]] + lines[20:] + ["bad"]}
+    _write_feed(landing, parts)
+    write = store.write_table
+
+    def stop(df, root, name, *args, **kwargs):
+        if name == failing:
+            raise RuntimeError("stopped")
+        return write(df, root, name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write_table", stop)
+    with pytest.raises(Exception):
+        feed_stream.start_feed_stream(spark, landing, root, f"{base}/first").awaitTermination()
+    monkeypatch.undo()
+    _wait(feed_stream.start_feed_stream(spark, landing, root, f"{base}/first"))
+    batch = ingest.load_payments_csv(spark, landing, f"{base}/batch")
+
+    def same():
+        assert rows_of(feed_stream.read_loaded(spark, root).collect()) == rows_of(batch.table.collect())
+        found = feed_stream.read_quarantine(spark, root).collect()
+        assert rows_of(found) == rows_of(batch.reports[ingest.QUARANTINE].collect())
+        assert sorted(r.file_name for r in found) == sorted(parts)[: len(found)]
+
+    same()
+    # A new checkpoint is handed the old files again, and one more.
+    _write_feed(landing, {"d.csv": [lines[0], lines[1], "bad"]})
+    parts["d.csv"] = []
+    os.utime(f"{landing}/d.csv", None)
+    _wait(feed_stream.start_feed_stream(spark, landing, root, f"{base}/second"))
+    batch = ingest.load_payments_csv(spark, landing, f"{base}/batch")
+    same()
+
+
+def test_new_checkpoint_over_stored_alerts(spark):
+    base = tempfile.mkdtemp(prefix="casequeue-newckpt-")
+    payments = edge_payments(spark)
+    first = rs.StreamFolders(f"{base}/landing", f"{base}/tables", f"{base}/first")
+    _land(payments.where("tx_rowid <= 28"), first.source, "a.parquet", time.time() - 1000)
+    _wait(rs.start_velocity_stream(spark, first))
+    _land(payments.where("tx_rowid > 28"), first.source, "b.parquet", time.time() - 900)
+    second = rs.StreamFolders(first.source, first.tables, f"{base}/second")
+    _wait(rs.start_velocity_stream(spark, second))
+    assert rows_of(rs.read_stream_table(spark, second, rs.VELOCITY).collect()) == rows_of(
+        rules.velocity_alerts(payments).collect())
