@@ -8,6 +8,7 @@ place, so the ids are those of the whole text.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -16,6 +17,9 @@ import pyarrow as pa
 
 from casequeue.llm.arrow_text import BLANK, flat, span_hashes
 
+# Places of the quick index into the remembered stretches, chosen by the last bits of their hash.
+QUICK = 1 << 21
+
 
 def _white_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether the character before each position is white space outside ASCII."""
@@ -53,6 +57,20 @@ class TextEncoder:
         self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.used = np.zeros(0, bool)
         self.ids = np.zeros(0, np.int32)
+        self.quick = np.zeros(QUICK, np.int32)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of every stretch, and which stretches are not remembered."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        row = self.quick[(hashes & np.uint64(QUICK - 1)).astype(np.int64)].astype(np.int64)
+        other = np.flatnonzero(self.hashes[row] != hashes)
+        # Stretches that share a place with another one are searched for.
+        row[other] = np.minimum(np.searchsorted(self.hashes, hashes[other]), len(self.hashes) - 1)
+        return row, other[self.hashes[row[other]] != hashes[other]]
+
+    def _index(self) -> None:
+        self.quick[(self.hashes & np.uint64(QUICK - 1)).astype(np.int64)] = np.arange(len(self.hashes), dtype=np.int32)
 
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         found = []
@@ -65,6 +83,7 @@ class TextEncoder:
         self.hashes = np.insert(self.hashes, to, hashes)
         self.start, self.count = np.insert(self.start, to, start), np.insert(self.count, to, count)
         self.used = np.insert(self.used, to, True)
+        self._index()
 
     def _forget(self) -> None:
         keep = np.flatnonzero(self.used)
@@ -73,6 +92,8 @@ class TextEncoder:
         self.hashes, self.count = self.hashes[keep], count
         self.start = np.cumsum(count, dtype=np.int64) - count
         self.used = np.zeros(len(keep), bool)
+        self.quick[:] = 0
+        self._index()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset at which each text's ids start, with the end last."""
@@ -84,21 +105,14 @@ class TextEncoder:
             while len(lead := np.flatnonzero((starts < ends) & BLANK[data[np.minimum(starts, len(data) - 1)]])):
                 starts[lead] += 1
         hashes = span_hashes(data, starts, ends)
-        distinct, first = np.unique(hashes), None
-        place = np.searchsorted(self.hashes, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = place < len(self.hashes)
-        new[inside] = self.hashes[place[inside]] != distinct[inside]
-        which = np.searchsorted(distinct, hashes)
-        if new.any():
-            first = np.zeros(len(distinct), np.int64)
-            first[which[::-1]] = np.arange(len(hashes) - 1, -1, -1)
-            at = first[new]
+        row, new = self._find(hashes)
+        if len(new):
+            distinct, first = np.unique(hashes[new], return_index=True)
+            at = new[first]
             raw = data.tobytes()
-            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-            place = np.searchsorted(self.hashes, distinct)
-        self.used[place] = True
-        row = place[which]
+            self._learn(distinct, [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            row, _ = self._find(hashes)
+        self.used[row] = True
         count = self.count[row]
         ids = self.ids[ranges(self.start[row], count)]
         total = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
@@ -125,6 +139,8 @@ def encoder(path: str, spaces: bool = True) -> TextEncoder:
 
     ``spaces`` says whether the tokenizer gives white space ids of its own.
     """
+    # Tasks share the machine's cores, so the library needs no threads of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
