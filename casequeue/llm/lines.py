@@ -3,9 +3,14 @@
 A line is the set of its words.  Words are ordered by rarity, and two lines
 that share enough of their words must share one of the rarest few of each:
 the prefix.  Lines meet at each word of their prefixes, where lengths, the
-words' positions and a 64-bit digest of the sets rule out most pairs without
-the sets themselves.  Lines that keep a possible partner are fetched and
-verified with their true similarity; a line goes if an earlier one matches.
+words' positions and a 128-bit digest of the sets rule out most pairs without
+the sets themselves.  What is left forms small groups of possible partners.
+Lines that are alike form the same group at most of their words, so each line's
+set is fetched once per group and not once per word.  There the true similarity
+decides, and a line goes if an earlier one matches.
+
+Equal sets are reduced to their first line before they are sent and again where
+they meet, so a line that all documents share costs a task a few rows.
 
 How often a word occurs comes from a fixed number of counters for all of the
 corpus, so the order of words is the same everywhere and its size is bounded.
@@ -22,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,15 +115,17 @@ class LineSets:
         return line, at - self.first[line], self.words[at]
 
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each set, and 64 bits of which each word flips one."""
+        """A hash of each set, and 128 bits of which each word flips one."""
         if not len(self.words):
-            return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+            return np.zeros(0, np.uint64), np.zeros((0, 2), np.uint64)
         mixed = mix(self.words)
-        return mix(np.add.reduceat(mixed, self.first)), np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), self.first)
+        bit, half = np.uint64(1) << (mixed & np.uint64(63)), mixed >> np.uint64(6) & np.uint64(1)
+        halves = [np.bitwise_xor.reduceat(np.where(half == k, bit, np.uint64(0)), self.first) for k in (0, 1)]
+        return mix(np.add.reduceat(mixed, self.first)), np.column_stack(halves)
 
 
 def _meet(common, tasks: int):
-    """Prefix words of all lines, by word."""
+    """Prefix words of all lines, by word, and lines whose set occurred before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -130,19 +138,37 @@ def _meet(common, tasks: int):
             number = sets.line - np.searchsorted(lines, offsets[text[sets.line]])
             held.append(pa.table({
                 "word": word, "id": batch["id"].to_numpy()[text[sets.line]][line], "line": number[line].astype(np.uint32),
-                "size": sets.size[line].astype(np.uint32), "position": position.astype(np.uint32), "key": key[line], "digest": digest[line]}))
+                "leads": np.append(True, line[1:] != line[:-1])[: len(line)], "size": sets.size[line].astype(np.uint32),
+                "position": position.astype(np.uint32), "key": key[line], "low": digest[line, 0], "high": digest[line, 1]}))
             if sum(t.num_rows for t in held) > HELD:
-                yield _by_word(held, tasks)
+                yield from _by_word(held, tasks)
                 held = []
         if held:
-            yield _by_word(held, tasks)
+            yield from _by_word(held, tasks)
 
     return run
 
 
-def _by_word(held: list[pa.Table], tasks: int) -> pa.RecordBatch:
-    table = pa.concat_tables(held).combine_chunks()
-    return pack(table, (mix(table["word"].to_numpy()) % np.uint64(tasks)).astype(np.int64), SIMILAR)
+def _by_word(held: list[pa.Table], tasks: int) -> Iterator[pa.RecordBatch]:
+    table, again = _first_of_each_set(pa.concat_tables(held).combine_chunks())
+    yield _lines(again, tasks)
+    yield pack(table, (mix(table["word"].to_numpy()) % np.uint64(tasks)).astype(np.int64), SIMILAR)
+
+
+def _first_of_each_set(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Of the rows that share word and set the one of the first line, and the other lines, each at one of its words."""
+    word, key, ids, line = (table[c].to_numpy() for c in ("word", "key", "id", "line"))
+    order = np.lexsort((line, ids, key, word))
+    word, key, ids, line = word[order], key[order], ids[order], line[order]
+    new = np.append(True, (word[1:] != word[:-1]) | (key[1:] != key[:-1]))[: len(word)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    again = ((ids != ids[first]) | (line != line[first])) & table["leads"].to_numpy()[order]
+    return table.take(pa.array(order[new])), table.select(["id", "line"]).take(pa.array(order[again]))
+
+
+def _lines(found: pa.Table, tasks: int) -> pa.RecordBatch:
+    """Lines to remove, by document."""
+    return pack(found, document_tasks(found["id"].to_numpy(), tasks), SAME)
 
 
 def _enough(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -150,53 +176,76 @@ def _enough(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-SHARE * (a + b) // (100 + SHARE))
 
 
-def _possible(size: np.ndarray, position: np.ndarray, digest: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether rows a and b, which meet at their first shared word, can be similar enough."""
+def _possible(size: np.ndarray, digest: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether rows a and b can be similar enough by their sizes and digests."""
     sa, sb = size[a], size[b]
-    need = _enough(sa, sb)
-    reach = np.minimum(sa - position[a], sb - position[b])
-    fits = (100 * np.minimum(sa, sb) >= SHARE * np.maximum(sa, sb)) & (reach >= need)
-    out = np.zeros(len(a), bool)
-    at = np.flatnonzero(fits)
-    out[at] = np.bitwise_count(digest[a[at]] ^ digest[b[at]]) <= (sa + sb - 2 * need)[at]
+    out = 100 * np.minimum(sa, sb) >= SHARE * np.maximum(sa, sb)
+    at = np.flatnonzero(out)
+    differ = np.bitwise_count(digest[a[at]] ^ digest[b[at]]).sum(1, dtype=np.int64)
+    out[at] = differ <= (sa + sb - 2 * _enough(sa, sb))[at]
     return out
 
 
+def _root(root: np.ndarray, at: np.ndarray) -> np.ndarray:
+    while True:
+        up = root[at]
+        if np.array_equal(up, at):
+            return at
+        root[at] = root[up]
+        at = up
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Put the rows a and b, pair by pair, under one root."""
+    while len(a):
+        a, b = _root(root, a), _root(root, b)
+        apart = a != b
+        a, b = np.maximum(a[apart], b[apart]), np.minimum(a[apart], b[apart])
+        root[a] = b
+
+
 def _pair(tasks: int):
-    """Lines whose set occurred before, and lines with a possible partner."""
+    """Lines whose set occurred before, and groups of lines that may be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in runs(batches):
-            table = pa.concat_tables([t for batch in group for _, t in unpack(batch)]).combine_chunks()
-            word, key, ids, line = (table[c].to_numpy() for c in ("word", "key", "id", "line"))
-            order = np.lexsort((line, ids, key, word))
-            word, key, ids, line = word[order], key[order], ids[order], line[order]
-            new = np.append(True, (word[1:] != word[:-1]) | (key[1:] != key[:-1]))
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            again = np.flatnonzero((ids != ids[first]) | (line != line[first]))
-            if len(again):
-                yield _lines(ids[again], line[again], SAME, tasks)
-            word, ids, line, order = word[new], ids[new], line[new], order[new]
-            size, position, digest = table["size"].to_numpy()[order].astype(np.int64), table["position"].to_numpy()[order].astype(np.int64), table["digest"].to_numpy()[order]
-            # Each row against the next one of its word, then the one after, and so on.
-            alive, at, step = np.zeros(len(word), bool), np.arange(len(word)), 1
-            while len(at := at[at + step < len(word)]) and len(at := at[word[at] == word[at + step]]):
-                hit = at[_possible(size, position, digest, at, at + step)]
-                alive[hit] = alive[hit + step] = True
+            held = []
+            for batch in group:
+                same = pc.equal(batch["role"], SAME)
+                yield batch.filter(same)
+                held += [table for _, table in unpack(batch.filter(pc.invert(same)))]
+            if not held:
+                continue
+            table, again = _first_of_each_set(pa.concat_tables(held).combine_chunks())
+            del held
+            yield _lines(again, tasks)
+            # By size, so that a row is done with its word once the others get too long.
+            table = table.take(pa.array(np.lexsort((table["size"].to_numpy(), table["word"].to_numpy()))))
+            word, size, position = table["word"].to_numpy(), table["size"].to_numpy().astype(np.int64), table["position"].to_numpy().astype(np.int64)
+            digest = np.column_stack([table["low"].to_numpy(), table["high"].to_numpy()])
+            root, at, step = np.arange(len(word)), np.arange(len(word)), 1
+            while len(at := at[at + step < len(word)]) and len(at := at[(word[at] == word[at + step]) & (100 * size[at] >= SHARE * size[at + step])]):
+                a = at[root[at] != root[at + step]]
+                b = a + step
+                # The words from here on must suffice if this is the first one that both have.
+                reach = np.minimum(size[a] - position[a], size[b] - position[b]) >= _enough(size[a], size[b])
+                a, b = a[reach], b[reach]
+                hit = _possible(size, digest, a, b)
+                _join(root, a[hit], b[hit])
                 step += 1
-            if alive.any():
-                rows = pa.table({"id": ids[alive], "line": line[alive], "word": word[alive], "position": position[alive].astype(np.uint32)})
-                yield pack(rows, document_tasks(ids[alive], tasks), SIMILAR)
+            root = _root(root, np.arange(len(word)))
+            # The same lines make the same group at every word.
+            members = np.zeros(len(word), np.uint64)
+            np.add.at(members, root, mix(table["key"].to_numpy()))
+            some = np.flatnonzero(np.bincount(root, minlength=len(word))[root] > 1)
+            rows = table.select(["id", "line"]).take(pa.array(some)).append_column("group", pa.array(members[root[some]]))
+            yield pack(rows, document_tasks(rows["id"].to_numpy(), tasks), SIMILAR)
 
     return run
 
 
-def _lines(ids: np.ndarray, line: np.ndarray, role: int, tasks: int) -> pa.RecordBatch:
-    return pack(pa.table({"id": ids, "line": line}), document_tasks(ids, tasks), role)
-
-
 def _fetch(common, tasks: int):
-    """The word sets of lines with a possible partner, by each word at which they have one."""
+    """The word sets of lines with a possible partner, once for each of their groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in runs(batches):
@@ -205,20 +254,24 @@ def _fetch(common, tasks: int):
                     continue
                 data, offsets = flat(docs["text"])
                 lines, _ = split(data, offsets)
-                number = np.searchsorted(lines, offsets[text]) + wanted["line"].to_numpy()
-                distinct = np.unique(number[number < len(lines) - 1])
+                number, partners = np.searchsorted(lines, offsets[text]) + wanted["line"].to_numpy(), wanted["group"].to_numpy()
+                order = np.lexsort((partners, number))
+                number, partners = number[order], partners[order]
+                # Rows that repeat an id with another text may not have the line.
+                new = np.append(True, (number[1:] != number[:-1]) | (partners[1:] != partners[:-1])) & (number < len(lines) - 1)
+                order, number = order[new], number[new]
+                distinct = np.unique(number)
                 start, size = lines[distinct], lines[distinct + 1] - lines[distinct]
                 sets = LineSets(data[ranges(start, size)], np.append(0, np.cumsum(size)), common.value)
-                # The set of each wanted line; rows that repeat an id with another text may have none.
                 place = np.full(len(lines), -1)
                 place[distinct[sets.line]] = np.arange(len(sets.line))
-                row = place[np.minimum(number, len(lines) - 1)]
-                wanted, row = wanted.filter(pa.array(row >= 0)), row[row >= 0]
+                row = place[number]
+                wanted, row = wanted.take(pa.array(order[row >= 0])), row[row >= 0]
                 _, digest = sets.digests()
                 content = pa.LargeListArray.from_arrays(pa.array(np.append(sets.first, len(sets.words))), pa.array(sets.words))
-                word = wanted["word"].to_numpy()
-                table = wanted.append_column("digest", pa.array(digest[row])).append_column("set", content.take(pa.array(row)))
-                yield pack(table, (mix(word) % np.uint64(tasks)).astype(np.int64), SIMILAR)
+                table = pa.table({"group": wanted["group"], "id": wanted["id"], "line": wanted["line"],
+                                  "low": digest[row, 0], "high": digest[row, 1], "set": content.take(pa.array(row))})
+                yield pack(table, (table["group"].to_numpy() % np.uint64(tasks)).astype(np.int64), SIMILAR)
 
     return run
 
@@ -242,24 +295,21 @@ def _verify(tasks: int):
     """Lines that truly match an earlier one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in runs(batches):
-            table = pa.concat_tables([t for batch in group for _, t in unpack(batch)]).combine_chunks()
-            word, ids, line = (table[c].to_numpy() for c in ("word", "id", "line"))
-            order = np.lexsort((line, ids, word))
-            word, ids, line = word[order], ids[order], line[order]
-            sets = table["set"].combine_chunks().take(pa.array(order))
-            size = np.diff(sets.offsets.to_numpy())
-            position, digest = table["position"].to_numpy()[order].astype(np.int64), table["digest"].to_numpy()[order]
-            # Each line against the one before it at its word, then the one before that, until one matches.
-            gone, at, step = np.zeros(len(word), bool), np.arange(len(word)), 1
-            while len(at := at[at >= step]) and len(at := at[word[at] == word[at - step]]):
+        for _, found in runs(batches):
+            table = pa.concat_tables([t for batch in found for _, t in unpack(batch)]).combine_chunks()
+            table = table.take(pa.array(np.lexsort([table[c].to_numpy() for c in ("line", "id", "group")]))).combine_chunks()
+            group, ids, line = (table[c].to_numpy() for c in ("group", "id", "line"))
+            sets = table["set"].combine_chunks()
+            size, digest = np.diff(sets.offsets.to_numpy()), np.column_stack([table["low"].to_numpy(), table["high"].to_numpy()])
+            # Each line against the one before it in its group, then the one before that, until one matches.
+            gone, at, step = np.zeros(len(group), bool), np.arange(len(group)), 1
+            while len(at := at[at >= step]) and len(at := at[group[at] == group[at - step]]):
                 other = (ids[at] != ids[at - step]) | (line[at] != line[at - step])
-                likely = at[other & _possible(size, position, digest, at, at - step)]
+                likely = at[other & _possible(size, digest, at, at - step)]
                 gone[likely[_similar(sets, likely, likely - step)]] = True
                 at = at[~gone[at]]
                 step += 1
-            if gone.any():
-                yield _lines(ids[gone], line[gone], SAME, tasks)
+            yield _lines(table.select(["id", "line"]).filter(pa.array(gone)), tasks)
 
     return run
 
