@@ -15,21 +15,15 @@ def shared_dir(spark: SparkSession) -> str:
     cluster the setting must name a shared file system; only a local-mode
     session without one gets a fresh folder of its own.
     """
+    context = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        conf = sc_dir or None
-    if not conf:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not conf and not (context.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for checkpoints and job outputs"
             )
-        conf = tempfile.mkdtemp(prefix="casequeue-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf.rstrip("/")
+        context.setCheckpointDir(conf or tempfile.mkdtemp(prefix="casequeue-ckpt-"))
+    return (conf or context.getCheckpointDir()).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
