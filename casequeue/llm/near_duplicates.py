@@ -112,6 +112,9 @@ def _compare(size: int, share: int):
                         ids.append(doc)
                         sets.append(found)
                         continue
+                    if not ids:
+                        # Few long documents can leave a block without any.
+                        continue
                     block = block or Block(ids, sets)
                     if len(linked := block.linked(doc, found, share)):
                         out.append((doc, block.merge(linked)))

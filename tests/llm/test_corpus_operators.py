@@ -60,6 +60,16 @@ def test_near_duplicates_equal_all_pairs(documents, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_longer_than_a_block_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 200)
+    rows = []
+    for group in range(12):
+        words = [f"w{group}x{k}" for k in range(300)]
+        rows += [(10 * group + copy, " ".join([*words, f"end{copy}"])) for copy in range(2 + group % 2)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 10 for i, _ in rows}
+
+
 def test_repeats_equal_a_scan_of_every_string(documents, empty):
     found = {r.doc_id: r for r in repeats.remove_repeats(documents).where("doc_id is not null").collect()}
     seen = set()
