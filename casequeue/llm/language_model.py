@@ -1,11 +1,14 @@
 """Score texts with a causal self-attention model, beside an exact word-frequency baseline.
 
-The model is trained in numpy on the subword ids of a bounded sample of the
-training documents.  It predicts the class of the next id from the ids before
-it; ids that start a word and ids that go on with one have separate classes.
+The model learns from the subword ids of all training documents.  It predicts
+the class of the next id from the ids before it; ids that start a word and ids
+that go on with one have separate classes.  Tasks fit the weights side by side,
+each on its own texts, and meet in their mean after every round; the rounds
+share out the windows of each text, so together they take in all of it.
 Given the class of its start, a word comes either from the frequencies of whole
-words, of which a fixed number is kept, or id by id until the next word starts,
-so every text can be written.  Long
+words or id by id until the next word starts, so every text can be written.
+The most frequent words go to every task with the model; the others meet their
+counts in a join after the texts are scored.  Long
 texts are scored in overlapping windows: each id is scored once, with the end
 of the window before it as context, and a batch of windows shares one masked
 attention.
@@ -21,7 +24,8 @@ as held out; rows that repeat an id share the mean of their baselines.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +39,17 @@ from casequeue.llm.groups import gathered, runs
 from casequeue.llm.packed import SCHEMA, document_tasks, pack, text_tasks, unpack
 from casequeue.session import shared_dir
 
-# Training documents and ids the model learns from, at most.
-SAMPLE, IDS = 3_000, 2_000_000
+# Ids that a task learns from, about, and how often the tasks' weights are averaged.
+TASK_IDS, ROUNDS = 8_000_000, 6
 WIDTH, WINDOW, OVERLAP = 32, 64, 16
 CLASSES, FREQUENT = 128, 3_000
+# A corpus too small for so many steps is gone through more than once.
 STEPS, BATCH = 500, 64
-# Frequent words kept whole, and what is taken off each one's count for words yet unseen.
+# Frequent words that the model holds itself, and what is taken off each word's count for words yet unseen.
 WORDS, DISCOUNT = 1 << 18, 0.75
 END_WORD = np.uint64(0x5DEECE66D)
 NO_ID = -(1 << 63)
-SUMS, TOTALS, OFTEN = 0, 1, 2
+SUMS, TOTALS, OFTEN, SELDOM = 0, 1, 2, 3
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -57,58 +62,57 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 class AttentionModel:
     """One layer of masked self-attention over subword ids; ``end_id`` also starts every text."""
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, vocabulary: int, opens: np.ndarray, end_id: int):
-        """``ids`` are training texts in a row, each with its end; ``opens`` tells which ids start a word."""
-        self.end_id, self.opens = end_id, opens | (np.arange(vocabulary) == end_id)
-        opens = self.opens
-        count = np.bincount(ids, minlength=vocabulary)
-        self.classes = self._group(ids, count, opens)
+    def __init__(self, count: np.ndarray, top: np.ndarray, near: np.ndarray, opens: np.ndarray, end_id: int):
+        """``count`` is how often each id occurs, ``near`` what stands beside the ``top`` ids; ``opens`` tells which ids start a word."""
+        self.end_id, self.opens = end_id, opens
+        self.classes = self._group(top, near, opens)
         inside = count + 0.05
         self.within = np.log(inside / np.bincount(self.classes, inside)[self.classes]).astype(np.float32)
-        # Shares of the classes among the starts of words, rounded up so that chances given a class stay below one.
-        starts = np.bincount(self.classes[ids[opens[ids]]], minlength=CLASSES)
-        self.share = np.log((starts + 3 * np.sqrt(starts) + 5) / max(1, starts.sum()))
+        starts = np.bincount(self.classes[opens], count[opens], minlength=CLASSES)
+        self.share = np.log(np.maximum(1, starts) / max(1, starts.sum()))
         self.words, self.frequency, self.unseen = np.zeros(0, np.uint64), np.zeros(0), 0.0
         rng = np.random.default_rng(5)
-        shape = {"embed": (vocabulary, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
+        shape = {"embed": (len(count), WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
                  "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "classes": (WIDTH, CLASSES), "bias": (CLASSES,)}
         self.weights = {k: (rng.normal(size=s) * (0 if k == "bias" else 0.3 if k in ("embed", "place") else WIDTH**-0.5)).astype(np.float32) for k, s in shape.items()}
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-        before = np.append(end_id, ids[:-1])
-        moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
-        for step in range(1, STEPS + 1) if len(ids) > WINDOW else ():
-            at = rng.integers(0, len(ids) - WINDOW, BATCH)[:, None] + np.arange(WINDOW)
-            for k, slope in self._slopes(before[at], self.classes[ids[at]]).items():
-                mean, square = moments[k]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                rate = 0.01 * (1 - step / (STEPS + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-                self.weights[k] -= rate * mean / (np.sqrt(square) + 1e-8)
 
     @staticmethod
-    def _group(ids: np.ndarray, count: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    def _group(top: np.ndarray, near: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """A class for every id, the lower half for starts of words: frequent ids by what follows and precedes them, the rest together."""
         half = CLASSES // 2
         classes = np.where(opens, half - 1, CLASSES - 1)
-        top = np.argsort(-count, kind="stable")[:FREQUENT]
-        top = top[count[top] > 0]
-        place = np.full(len(count), -1)
-        place[top] = np.arange(len(top)) % 256
-        row = np.full(len(count), -1)
-        row[top] = np.arange(len(top))
-        near = np.zeros((len(top), 512))
-        a, b = ids[:-1], ids[1:]
-        both = (row[a] >= 0) & (row[b] >= 0)
-        np.add.at(near, (row[a[both]], place[b[both]]), 1)
-        np.add.at(near, (row[b[both]], 256 + place[a[both]]), 1)
-        if len(top):
-            near = np.sqrt(near / np.maximum(1, near.sum(1, keepdims=True)))
+        near = np.sqrt(near / np.maximum(1, near.sum(1, keepdims=True)))
         for first, some in ((0, opens[top]), (half, ~opens[top])):
             if some.any():
                 centres = codebook(near[some], min(half - 1, int(some.sum())))
                 classes[top[some]] = first + (np.square(centres).sum(1) - 2 * near[some] @ centres.T).argmin(1)
         return classes
 
+    def learn(self, texts: Iterator[np.ndarray], part: int, passes: int) -> int:
+        """Fit the weights to every ROUNDS-th window of the texts, from the window ``part`` on; gives the number of ids learnt from."""
+        rng = np.random.default_rng(part)
+        moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
+        step = learnt = 0
+        for ids in texts:
+            before = np.append(self.end_id, ids[:-1])
+            # The last window reaches back, so that it is as long as the others.
+            starts = np.minimum(np.arange(0, len(ids), WINDOW), max(0, len(ids) - WINDOW))[part::ROUNDS]
+            places = np.arange(min(WINDOW, len(ids)))
+            for _ in range(passes):
+                order = rng.permutation(starts)
+                for k in range(0, len(order), BATCH):
+                    at = order[k : k + BATCH, None] + places
+                    step, learnt = step + 1, learnt + at.size
+                    rate = 0.01 * (1 - part / ROUNDS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+                    for name, (rows, slope) in self._slopes(before[at], self.classes[ids[at]]).items():
+                        mean, square = moments[name]
+                        m = mean[rows] + 0.1 * (slope - mean[rows])
+                        s = square[rows] + 0.01 * (slope * slope - square[rows])
+                        mean[rows], square[rows] = m, s
+                        self.weights[name][rows] -= rate * m / (np.sqrt(s) + 1e-8)
+        return learnt
+
     def _attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
         x = w["embed"][before] + w["place"][: before.shape[1]]
@@ -120,8 +124,8 @@ class AttentionModel:
         mixed = attention @ v
         return x, q, k, v, attention, mixed, x + mixed @ w["out"]
 
-    def _slopes(self, before: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross-entropy of the classes."""
+    def _slopes(self, before: np.ndarray, target: np.ndarray) -> dict[str, tuple[slice | np.ndarray, np.ndarray]]:
+        """Gradients of the mean cross-entropy of the classes, each with the rows of the weights it is for."""
         w = self.weights
         x, q, k, v, attention, mixed, h = self._attend(before)
         error = _softmax(h @ w["classes"] + w["bias"])
@@ -138,20 +142,26 @@ class AttentionModel:
         for name, d in (("query", ds @ k), ("key", ds.transpose(0, 2, 1) @ q), ("value", attention.transpose(0, 2, 1) @ dmixed)):
             out[name] = flat2(x).T @ flat2(d)
             dx += d @ w[name].T
-        out["place"] = dx.sum(0)
-        out["embed"] = np.zeros_like(w["embed"])
-        np.add.at(out["embed"], before.ravel(), flat2(dx))
-        return out
-
-    def keep_words(self, words: np.ndarray, count: np.ndarray, total: float) -> None:
-        """Take in the hashes of frequent words with their counts among ``total`` words; other words share the rest."""
+        found = {name: (slice(None), slope) for name, slope in out.items()}
+        found["place"] = slice(before.shape[1]), dx.sum(0)
+        order = np.argsort(before, axis=None, kind="stable")
+        ids = before.ravel()[order]
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        found["embed"] = ids[first], np.add.reduceat(flat2(dx)[order], first)
+        return found
+
+    def keep_words(self, words: np.ndarray, count: np.ndarray, total: float, distinct: float) -> None:
+        """Take in the hashes of frequent words with their counts among ``total`` words, ``distinct`` of them different."""
         order = np.argsort(words)
-        left = count[order] - DISCOUNT
-        self.words, self.frequency = words[order], np.log(left / total)
-        self.unseen = float(np.log(1 - left.sum() / total))
+        self.words, self.frequency = words[order], np.log((count[order] - DISCOUNT) / total)
+        self.unseen = float(np.log(DISCOUNT * distinct / total))
 
-    def log10_chances(self, ids: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text, given in a row with their ends; ``words`` are the hashes of the words and ends."""
+    def log10_chances(self, ids: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The log10 probability of each text, given in a row with their ends; ``words`` are the hashes of the words and ends.
+
+        Words that the model does not hold count as spelled id by id.  For these follow
+        their places in ``words``, the log chance of that, and what their frequency is to be multiplied by, as a log.
+        """
         new = WINDOW - OVERLAP
         size = np.diff(offsets)
         # The first window of a text scores all of its places, later ones those after the overlap.
@@ -187,12 +197,12 @@ class AttentionModel:
         until = np.where(ids[first] == self.end_id, 0, np.append(opening[first[1:]], 0))
         word = self.unseen + np.add.reduceat(chance + self.within[ids], first) + until
         place = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
-        kept = np.flatnonzero(self.words[place] == words) if len(self.words) else []
-        given = chance[first[kept]] - self.share[self.classes[ids[first[kept]]]]
-        whole = self.frequency[place[kept]] + given
-        word[kept] = np.logaddexp(word[kept], whole)
+        held = self.words[place] == words if len(self.words) else np.zeros(len(words), bool)
+        given = chance[first] - self.share[self.classes[ids[first]]]
+        word[held] = np.logaddexp(word[held], self.frequency[place[held]] + given[held])
         total = np.append(0, np.cumsum(word))
-        return np.diff(total[np.searchsorted(first, offsets)]) / np.log(10)
+        other = np.flatnonzero(~held)
+        return np.diff(total[np.searchsorted(first, offsets)]) / np.log(10), other, word[other], given[other]
 
 
 def _spaced(texts: pa.Array) -> pa.Array:
@@ -207,17 +217,82 @@ def _spaced(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(cut.astype(np.int64).tobytes()), pa.py_buffer(out.tobytes())])
 
 
+def _encoded(tokenizer: str, end_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids, _ = with_end(*encoder(tokenizer).encode(_spaced(batch["text"])), end_id)
+            packed = pa.compress(ids.astype(np.int32).tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([len(ids)]), pa.array([packed], pa.binary())], ["n", "ids"])
+
+    return run
+
+
+def _added(blocks: DataFrame, size: int, found: Callable[[Iterator[np.ndarray]], np.ndarray], kind: type = np.float64) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``found`` makes of each task's ids, added up in a tree of tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (np.frombuffer(pa.decompress(ids.as_buffer(), 4 * n, "zstd"), np.int32)
+                 for batch in batches for n, ids in zip(batch["n"].to_pylist(), batch["ids"]))
+        yield pa.RecordBatch.from_arrays([pa.array([found(texts).astype(kind).tobytes()], pa.binary())], ["numbers"])
+
+    arrays = blocks.mapInArrow(run, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers, kind))
+    return arrays.treeAggregate(np.zeros(1, kind), np.add, np.add, depth=3) + np.zeros(size, kind)
+
+
+def _neighbours(top: np.ndarray, vocabulary: int):
+    """How often each of the ``top`` ids, put into 256 places, follows and precedes each of them."""
+    row = np.full(vocabulary, -1)
+    row[top] = np.arange(len(top))
+
+    def found(texts: Iterator[np.ndarray]) -> np.ndarray:
+        near = np.zeros(len(top) * 512)
+        for ids in texts:
+            a, b = row[ids[:-1]], row[ids[1:]]
+            both = (a >= 0) & (b >= 0)
+            a, b = a[both], b[both]
+            near += np.bincount(a * 512 + b % 256, minlength=len(near))
+            near += np.bincount(b * 512 + 256 + a % 256, minlength=len(near))
+        return near
+
+    return found
+
+
+def _moved(shared, part: int, passes: int, total: int):
+    """How far a task's texts move the weights, times its share of the ids, and that share."""
+
+    def found(texts: Iterator[np.ndarray]) -> np.ndarray:
+        model = copy(shared.value)
+        model.weights = {k: w.copy() for k, w in model.weights.items()}
+        share = model.learn(texts, part, passes) / total
+        return np.concatenate([*((w - shared.value.weights[k]).ravel() * share for k, w in model.weights.items()), [share]])
+
+    return found
+
+
 def train(documents: DataFrame, tokenizer: str, end_id: int = 50256) -> AttentionModel:
-    """Fit the model on at most SAMPLE of the given documents, by a hash of their ids; no text may have ``end_id``."""
-    texts = documents.select("id", F.substring("text", 1, 20_000).alias("text")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("text").toArrow()["text"].combine_chunks()
-    ids, offsets = with_end(*encoder(tokenizer).encode(_spaced(texts)), end_id)
-    offsets = offsets[: max(1, np.searchsorted(offsets, IDS, "right"))]
+    """Fit the model on all of the given documents; no text may have ``end_id``."""
     with open(tokenizer, encoding="utf-8") as file:
         words = json.load(file)["model"]["vocab"]
-    opens = np.zeros(1 + max(end_id, *words.values()), bool)
+    size = 1 + max(end_id, *words.values())
+    opens = np.zeros(size, bool)
     # Byte-level vocabularies write the space as U+0120.
-    opens[[number for token, number in words.items() if token.startswith("Ġ")]] = True
-    return AttentionModel(ids[: offsets[-1]], offsets, len(opens), opens, end_id)
+    opens[[end_id, *(number for token, number in words.items() if token.startswith("Ġ"))]] = True
+    blocks = documents.mapInArrow(_encoded(tokenizer, end_id), "n long, ids binary").checkpoint()
+    total = blocks.agg(F.sum("n")).first()[0] or 0
+    blocks = blocks.coalesce(max(1, total // TASK_IDS))
+    count = _added(blocks, size, lambda texts: sum((np.bincount(ids, minlength=size) for ids in texts), np.zeros(size)))
+    top = np.argsort(-count, kind="stable")[:FREQUENT]
+    top = top[count[top] > 0]
+    model = AttentionModel(count, top, _added(blocks, len(top) * 512, _neighbours(top, size)).reshape(-1, 512), opens, end_id)
+    for part in range(ROUNDS) if total else ():
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+        numbers = 1 + sum(w.size for w in model.weights.values())
+        moved = _added(blocks, numbers, _moved(shared, part, -(-STEPS * BATCH * WINDOW // total), total), np.float32)
+        cuts = np.cumsum([w.size for w in model.weights.values()])
+        model = copy(model)
+        model.weights = {k: w + (m / max(moved[-1], 1e-30)).reshape(w.shape) for (k, w), m in zip(model.weights.items(), np.split(moved, cuts))}
+        shared.unpersist()
+    return model
 
 
 def _score(model, tokenizer: str):
@@ -228,9 +303,11 @@ def _score(model, tokenizer: str):
             starts, ends = word_spans(data, at)
             to = np.searchsorted(starts, at)
             words = np.insert(span_hashes(LOWER[data], starts, ends), to[1:], END_WORD)
-            chances = model.value.log10_chances(ids, offsets, words)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["held_out"], pa.array(np.diff(to) + 1), pa.array(chances)],
-                                             ["id", "held_out", "n_tokens", "score"])
+            chances, other, spelled, given = model.value.log10_chances(ids, offsets, words)
+            cuts = np.searchsorted(other, to + np.arange(len(to))).astype(np.int32)
+            others = pa.StructArray.from_arrays([pa.array(words[other].view(np.int64)), pa.array(spelled), pa.array(given)], ["word", "spelled", "given"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["held_out"], pa.array(np.diff(to) + 1), pa.array(chances), pa.ListArray.from_arrays(pa.array(cuts), others)],
+                                             ["id", "held_out", "n_tokens", "score", "others"])
 
     return run
 
@@ -267,9 +344,9 @@ def _sum(tasks: int):
             words, which = np.unique(np.concatenate([t["word"].to_numpy() for t in tables]), return_inverse=True)
             count = np.bincount(which, np.concatenate([t["n"].to_numpy() for t in tables]))
             yield pack(pa.table({"all": [count.sum()], "distinct": [float((count > 0).sum())]}), np.zeros(1, np.int64), TOTALS)
-            often = np.argsort(-count, kind="stable")[: -(-WORDS // tasks)]
-            often = often[count[often] > 0]
-            yield pack(pa.table({"word": words[often], "n": count[often]}), np.zeros(len(often), np.int64), OFTEN)
+            order = np.argsort(-count, kind="stable")[: np.count_nonzero(count)]
+            for role, some in zip((OFTEN, SELDOM), np.split(order, [-(-WORDS // tasks)])):
+                yield pack(pa.table({"word": words[some].view(np.int64), "n": count[some]}), np.zeros(len(some), np.int64), role)
             at = 0
             for table in tables:
                 own = count[which[at : at + table.num_rows]]
@@ -297,6 +374,12 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(base), pa.array(known.astype(np.int64))], ["id", "base", "known"])
 
 
+def _plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, table in unpack(batch):
+            yield from table.to_batches()
+
+
 def score(documents: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of every text by the model and by word frequencies.
 
@@ -316,11 +399,17 @@ def score(documents: DataFrame, tokenizer: str, id: str = "doc_id", text: str =
     often = [pa.ipc.open_stream(r.payload).read_all() for r in found.where(F.col("role") == OFTEN).collect()]
     if often:
         table = pa.concat_tables(often)
-        fitted.keep_words(table["word"].to_numpy(), table["n"].to_numpy(), everything)
+        fitted.keep_words(table["word"].to_numpy().view(np.uint64), table["n"].to_numpy(), everything, distinct)
     model = spark.sparkContext.broadcast(fitted)
-    scored = rows.mapInArrow(_score(model, tokenizer), "id long, held_out boolean, n_tokens long, score double")
-    scored = scored.withColumn("key", F.coalesce("id", F.lit(NO_ID)))
-    out = scored.join(sums.withColumnRenamed("id", "key"), "key")
+    scored = rows.mapInArrow(_score(model, tokenizer), "id long, held_out boolean, n_tokens long, score double, others array<struct<word: long, spelled: double, given: double>>")
+    scored = scored.select("*", F.coalesce("id", F.lit(NO_ID)).alias("key"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    # What a word's own frequency adds to the chance of spelling it.
+    seldom = found.where(F.col("role") == SELDOM).mapInArrow(_plain, "word long, n double")
+    more = F.log((F.col("n") - DISCOUNT) / max(1.0, everything)) + F.col("given") - F.col("spelled")
+    gains = scored.select("row", F.inline("others")).join(seldom, "word").select("row", more.alias("more")).groupBy("row").agg(
+        F.sum(F.expr("(greatest(more, 0D) + log1p(exp(-abs(more)))) / ln(10D)")).alias("gain"))
+    out = scored.join(sums.withColumnRenamed("id", "key"), "key").join(gains, "row", "left")
     each = float(np.log10(everything + 0.1 * (distinct + 1)))
     return out.select(F.col("id").alias(id), "held_out", "n_tokens", F.col("known").alias("n_known"), F.lit(int(everything)).cast("long").alias("train_tokens"),
-                      (F.col("base") - F.col("n_tokens") * F.lit(each)).alias("base_score"), "score")
+                      (F.col("base") - F.col("n_tokens") * F.lit(each)).alias("base_score"),
+                      (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))

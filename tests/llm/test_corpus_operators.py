@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -207,3 +208,22 @@ def test_scores_have_the_exact_baseline(documents):
         base = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens[row.doc_id])
         assert row.base_score == pytest.approx(base) and row.n_known == sum(counts[w] > 0 for w in tokens[row.doc_id])
         assert row.train_tokens == total and row.score < 0
+
+
+@needs_tokenizers
+def test_scores_know_every_word(spark, documents, monkeypatch):
+    scores = lambda: sorted((r.doc_id or -1, r.score) for r in language_model.score(documents, f"{TOKENIZERS}/byte_bpe_50k.json").collect())
+    monkeypatch.setattr(language_model, "STEPS", 5)
+    want = scores()
+    monkeypatch.setattr(language_model, "WORDS", 8)
+    assert np.allclose(scores(), want)
+
+
+@needs_tokenizers
+def test_language_model_learns_from_ends_of_long_texts(spark):
+    long = spark.createDataFrame([(1, "the cat " * 4000 + "sat on a mat " * 200)], "id long, text string")
+    model = language_model.train(long, f"{TOKENIZERS}/byte_bpe_50k.json")
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as file:
+        mat = json.load(file)["model"]["vocab"]["Ġmat"]
+    # Ids that never occur share the last class of their half.
+    assert model.classes[mat] != language_model.CLASSES // 2 - 1
