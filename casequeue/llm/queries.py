@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casequeue.llm import byte_pairs, embedding_duplicates, language_model, lines, near_duplicates, neighbours, packing, quality, repeats, token_files
+from casequeue.llm import byte_pairs, embedding_duplicates, language_model, lines, mixing, near_duplicates, neighbours, packing, quality, repeats, token_files
 from casequeue.session import new_work_dir
 
 
@@ -83,3 +83,19 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability by the language model and by word frequencies."""
     return language_model.score(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes.
+
+    The sources, by name, weigh 3, 1 and 2 in turn, and no document is taken
+    more than twice.
+    """
+    documents = _table(spark, root, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = documents.select("source").distinct().withColumn("weight", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (place - 1) % 3 + 1))
+    mixed = mixing.mix(documents, weights, share=1.5, repeats=2)
+    taken = mixed.pieces.groupBy("stream", "begins").agg(F.sum("length").alias("taken")).withColumn("some", F.lit(True))
+    # Documents without words share their place with the next one, and are in no piece.
+    rows = mixed.documents.withColumn("some", F.col("size") > 0).join(taken, ["stream", "begins", "some"], "left")
+    return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
