@@ -67,8 +67,8 @@ def _running(rows: DataFrame, order: list[str], value: str, name: str) -> DataFr
     return inside.join(parts, ["stream", "part"]).withColumn(name, F.expr("_before + _inside")).drop("_before", "_inside", "part")
 
 
-def source_targets(sources: DataFrame, share: float, repeats: int) -> DataFrame:
-    """Add each source's ``target`` to rows of ``source``, ``source_size`` and ``weight``, one row a source.
+def source_targets(sources: DataFrame, wanted: float, repeats: int) -> DataFrame:
+    """Share ``wanted`` words: add each source's ``target`` to rows of ``source``, ``source_size`` and ``weight``, one row a source.
 
     Sources are filled like vessels of different sizes: those full first, by
     their size over their weight, stop at their limit, and the common level of
@@ -76,10 +76,9 @@ def source_targets(sources: DataFrame, share: float, repeats: int) -> DataFrame:
     """
     limit, ratio = f"CAST({repeats} * source_size AS DOUBLE)", f"{repeats} * source_size / weight"
     order = Window.orderBy(F.expr(ratio), F.col("source").asc_nulls_last())
-    wanted = F.lit(float(share)) * F.sum("source_size").over(Window.partitionBy())
     used = F.coalesce(F.sum(F.expr(limit)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    level = sources.withColumn("_level", (wanted - used) / open_weight).withColumn("_level", F.max("_level").over(Window.partitionBy()))
+    level = sources.withColumn("_level", (F.lit(float(wanted)) - used) / open_weight).withColumn("_level", F.max("_level").over(Window.partitionBy()))
     return level.withColumn("target", F.expr(f"least({limit}, _level * weight)")).drop("_level")
 
 
@@ -101,7 +100,8 @@ def mix(documents: DataFrame, weights: DataFrame, share: float = 1.0, repeats: i
     weighed = found.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     weighed = weighed.withColumn("weight", F.greatest("weight", F.lit(0.0)))
     none = weighed.where("weight IS NULL OR weight = 0").withColumn("target", F.lit(0.0))
-    shares = source_targets(weighed.where("weight > 0"), share, repeats).unionByName(none)
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    shares = source_targets(weighed.where("weight > 0"), share * total, repeats).unionByName(none)
     before = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     sources = _stored(shares.withColumn("words", F.expr("CAST(floor(target) AS BIGINT)")).select(
         "source", "source_size", "target", "words", "n", F.row_number().over(before.rowsBetween(Window.unboundedPreceding, 0)).alias("stream"),
