@@ -34,7 +34,7 @@ from casequeue.session import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Words of a block, rows numbered by one task, and the rows up to which a table of sources is broadcast.
-BLOCK, SLICE, SMALL = 4096, 100_000, 20_000
+BLOCK, SLICE, SMALL = 4096, 2000, 20_000
 
 GOLDEN = "0.618033988749894848BD"
 
