@@ -3,23 +3,22 @@
 Everything is keyed by a DataFrame of ``(subject_entity_id, day_start_step)``
 keys, so one job answers any number of requests: the queue acts as a gate
 (a left-semi join, so a key outside the queue yields nothing), and the
-evidence and context lists are per-case top-N windows, planned as
-``WindowGroupLimit`` so that a busy account-day never ships more than N rows
-per task through the shuffle.  A single case is just a one-row key table.
+evidence and context lists are the first rows of each case, found by
+:mod:`casequeue.operators.case_rows` so that a busy account-day is spread over
+tasks.  A single case is just a one-row key table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casequeue.config import DEFAULT_PARAMS, IMPOSSIBLE_OLD_BALANCE, ReviewParams
-from casequeue.functions import bucket_start, is_outgoing, nan_to_null, strip_blanks
+from casequeue.functions import is_outgoing, nan_to_null, strip_blanks
 from casequeue.operators import queueing as _queueing
 from casequeue.operators import rules as _rules
-
-KEYS = ["subject_entity_id", "day_start_step"]
+from casequeue.operators.case_rows import KEYS, SLICE, first_rows, matched_rows
 
 EVIDENCE_COLUMNS = [
     "tx_rowid", "step", "type", "amount", "namedest", "oldbalanceorg", "newbalanceorig", "reason_code", "drain_ratio",
@@ -56,15 +55,9 @@ def batch_cases(queue: DataFrame, keys: DataFrame) -> DataFrame:
     return queue.join(keys.select(*KEYS).distinct(), KEYS, "left_semi")
 
 
-def _window_join(cases: DataFrame, rows: DataFrame, account_col: str, params: ReviewParams) -> DataFrame:
-    c = cases.select(*KEYS).alias("c")
-    r = rows.withColumn("_day", bucket_start("step", params.day_hours)).alias("r")
-    cond = (
-        (F.col(f"r.{account_col}") == F.col("c.subject_entity_id"))
-        & (F.col("r._day") == F.col("c.day_start_step"))
-        & F.col("r.step").between(F.col("c.day_start_step"), F.col("c.day_start_step") + (params.day_hours - 1))
-    )
-    return c.join(r, cond, "inner")
+def _listed(cases: DataFrame, rows: DataFrame, account: str, columns: list[str], params: ReviewParams) -> DataFrame:
+    found = matched_rows(cases.select(*KEYS), rows, account, columns, params)
+    return found.selectExpr(*[f"w.{c} AS {c}" for c in KEYS], *[f"r.{c} AS {c}" for c in columns], SLICE)
 
 
 def batch_evidence(
@@ -72,20 +65,13 @@ def batch_evidence(
 ) -> DataFrame:
     """Each case's signals in its day window, impossible ones first, then by amount, first ``limit`` rows."""
     limit = params.evidence_limit if limit is None else limit
-    joined = _window_join(cases, signals, "subject_entity_id", params).selectExpr(
-        "c.subject_entity_id AS subject_entity_id", "c.day_start_step AS day_start_step",
-        *[f"r.{c} AS {c}" for c in EVIDENCE_COLUMNS],
-    )
-    w = Window.partitionBy(*KEYS).orderBy(
+    order = [
         F.when(F.col("reason_code") == IMPOSSIBLE_OLD_BALANCE, 0).otherwise(1),
         F.col("amount").desc_nulls_last(),
         F.col("tx_rowid").asc(),
-    )
-    return (
-        joined.withColumn("position", F.row_number().over(w).cast("long"))
-        .where(F.col("position") <= limit)
-        .select(*KEYS, "position", *EVIDENCE_COLUMNS)
-    )
+    ]
+    found = _listed(cases, signals, "subject_entity_id", EVIDENCE_COLUMNS, params)
+    return first_rows(found, order, limit).select(*KEYS, "position", *EVIDENCE_COLUMNS)
 
 
 def batch_context(
@@ -100,16 +86,9 @@ def batch_context(
         "tx_rowid", "step", "type", nan_to_null("amount").alias("amount"), "nameorig", "namedest",
         "oldbalanceorg", "newbalanceorig",
     )
-    joined = _window_join(cases, out, "nameorig", params).selectExpr(
-        "c.subject_entity_id AS subject_entity_id", "c.day_start_step AS day_start_step",
-        *[f"r.{c} AS {c}" for c in CONTEXT_COLUMNS],
-    )
-    w = Window.partitionBy(*KEYS).orderBy(F.col("amount").desc_nulls_last(), F.col("tx_rowid").asc())
-    return (
-        joined.withColumn("position", F.row_number().over(w).cast("long"))
-        .where(F.col("position") <= limit)
-        .select(*KEYS, "position", *CONTEXT_COLUMNS)
-    )
+    order = [F.col("amount").desc_nulls_last(), F.col("tx_rowid").asc()]
+    found = _listed(cases, out, "nameorig", CONTEXT_COLUMNS, params)
+    return first_rows(found, order, limit).select(*KEYS, "position", *CONTEXT_COLUMNS)
 
 
 def case_lookup(queue: DataFrame, keys: DataFrame) -> DataFrame:
@@ -145,17 +124,9 @@ def case_report(cases: DataFrame, signals: DataFrame, payments: DataFrame,
 def account_window(payments: DataFrame, keys: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """All payments of an account inside a day window, any type, with no queue gate.
 
-    The window need not start on a day boundary, so the join is on the
-    account alone with the step range as a residual filter.
+    The window need not start on a day boundary.
     """
-    k = keys.select(*KEYS).alias("c")
-    r = payments.alias("r")
-    cond = (F.col("r.nameorig") == F.col("c.subject_entity_id")) & F.col("r.step").between(
-        F.col("c.day_start_step"), F.col("c.day_start_step") + (params.day_hours - 1)
-    )
-    joined = k.join(r, cond, "inner")
-    return joined.selectExpr(*[f"r.{c} AS {c}" for c in [
-        "tx_rowid", "step", "type", "amount", "nameorig", "namedest", "oldbalanceorg", "newbalanceorig"]])
+    return matched_rows(keys.select(*KEYS), payments, "nameorig", CONTEXT_COLUMNS, params).select(*[f"r.{c}" for c in CONTEXT_COLUMNS])
 
 
 def review_request_resolution(requests: DataFrame, queue: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:

@@ -3,15 +3,14 @@
 The queue keeps each day's top ``k`` cases in review order.  ``row_number``
 filtered at ``k`` is planned as a ``WindowGroupLimit`` on both sides of the
 shuffle, so each task sends at most ``k`` rows per day however many cases a
-day has.  A queued case is bounded by ``k`` per day, which keeps the
-case-to-signal join cheap: it is an equi-join on account and day, with the
-step window as a residual filter, so a hot account spreads over its days and
-AQE can broadcast the queue once its measured size is small.
+day has.  Queued cases, at most ``k`` per day, then meet their signals in
+:mod:`casequeue.operators.case_rows`, which spreads even a single busy
+account-day over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casequeue import schemas
@@ -23,8 +22,9 @@ from casequeue.config import (
     REASON_TEXT_IMPOSSIBLE,
     ReviewParams,
 )
-from casequeue.functions import bucket_start, day_rank_order, primary_reason_text, priority_score
+from casequeue.functions import day_rank_order, primary_reason_text, priority_score
 from casequeue.operators import rules
+from casequeue.operators.case_rows import KEYS, SLICE, first_rows, matched_rows
 from casequeue.operators.positions import positions
 
 
@@ -90,80 +90,45 @@ def reason_texts(queue: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> Dat
     )
 
 
-def _queue_signal_join(queue: DataFrame, signals: DataFrame, params: ReviewParams) -> DataFrame:
-    """Queued cases paired with their signals: same account, step inside the case's bounds.
-
-    Plain equality, so NULL accounts and NULL days match nothing.
-    """
-    q = queue.alias("q")
-    s = signals.withColumn("_day", bucket_start("step", params.day_hours)).alias("s")
-    cond = (
-        (F.col("s.subject_entity_id") == F.col("q.subject_entity_id"))
-        & (F.col("s._day") == F.col("q.day_start_step"))
-        & F.col("s.step").between(F.col("q.day_start_step"), F.col("q.day_end_step"))
-    )
-    return q.join(s, cond, "inner")
+def _with_slice(queue: DataFrame, signals: DataFrame, params: ReviewParams) -> DataFrame:
+    columns = ["tx_rowid", "step", "amount", "reason_code"]
+    found = matched_rows(queue.select(*KEYS), signals, "subject_entity_id", columns, params)
+    return found.select(*[f"w.{c}" for c in KEYS], *[f"r.{c}" for c in columns], SLICE)
 
 
 def case_signals(queue: DataFrame, signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
-    """One row per (queued case, signal inside its day window)."""
-    return _queue_signal_join(queue, signals, params).selectExpr(
-        "q.subject_entity_id AS subject_entity_id", "q.day_start_step AS day_start_step", "s.tx_rowid AS tx_rowid",
-        "s.step AS step", "s.amount AS amount", "s.reason_code AS reason_code",
-    )
+    """One row per (queued case, signal inside its day window); NULL accounts and NULL days match nothing."""
+    return _with_slice(queue, signals, params).drop(SLICE)
 
 
 def case_max_signals(queue: DataFrame, signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
-    """For each queued case, every signal tied at its largest amount.
-
-    The maximum is a partial aggregate joined back on the case key and
-    amount, so a case with many signals is never buffered in one window.
-    """
-    pairs = case_signals(queue, signals, params)
-    top = pairs.groupBy("subject_entity_id", "day_start_step").agg(F.max("amount").alias("max_amount"))
-    return pairs.join(top, ["subject_entity_id", "day_start_step"]).where(
-        F.col("amount") == F.col("max_amount")
-    ).select("subject_entity_id", "day_start_step", "max_amount", "tx_rowid")
+    """For each queued case, every signal tied at its largest amount."""
+    found = _with_slice(queue, signals, params).where("amount IS NOT NULL")
+    return first_rows(found, [F.col("amount").desc()], 1, ties=True).select(*KEYS, F.col("amount").alias("max_amount"), "tx_rowid")
 
 
-def _evidence_rank() -> Window:
-    return Window.partitionBy("subject_entity_id", "day_start_step").orderBy(
-        F.col("_ev_amount").desc(), F.col("_ev_tx_rowid").asc()
-    )
+def _evidence_order() -> list[Column]:
+    return [F.col("amount").desc(), F.col("tx_rowid").asc()]
 
 
 def case_evidence_choice(queue: DataFrame, signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """One evidence signal per queued case: the largest amount, then the lowest row id."""
-    pairs = case_signals(queue, signals, params).select(
-        "subject_entity_id", "day_start_step",
-        F.col("amount").alias("_ev_amount"), F.col("tx_rowid").alias("_ev_tx_rowid"),
-    )
-    return (
-        pairs.withColumn("_rn", F.row_number().over(_evidence_rank()))
-        .where(F.col("_rn") == 1)
-        .select("subject_entity_id", "day_start_step", F.col("_ev_tx_rowid").alias("chosen_tx_rowid"))
-    )
+    chosen = first_rows(_with_slice(queue, signals, params), _evidence_order(), 1)
+    return chosen.select(*KEYS, F.col("tx_rowid").alias("chosen_tx_rowid"))
 
 
 def enriched_queue(queue: DataFrame, signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """Each queued case with one evidence payment and its reason sentence.
 
-    One join and one top-1 window replace the max, join-back and min steps:
-    the chosen signal is the case's first row by amount descending, then row
-    id ascending.  Cases without a signal (NULL account or day) drop out.
+    The evidence is the case's first signal by amount descending, then row id
+    ascending.  Cases without a signal (NULL account or day) drop out.
     """
-    joined = _queue_signal_join(queue, signals, params).selectExpr(
-        *[f"q.{c} AS {c}" for c in schemas.QUEUE.fieldNames()],
-        "s.amount AS _ev_amount", "s.tx_rowid AS _ev_tx_rowid", "s.step AS evidence_step",
-        "s.type AS evidence_type", "s.namedest AS evidence_namedest", "s.reason_code AS evidence_reason_code",
-        "s.drain_ratio AS evidence_drain_ratio",
-    )
-    chosen = joined.withColumn("_rn", F.row_number().over(_evidence_rank())).where(F.col("_rn") == 1)
-    return chosen.select(
-        "subject_entity_id", "day_start_step", "day_end_step", "day_rank", "priority_score",
-        "signal_count", "total_amount", "impossible_count", "drain_count",
-        "evidence_step", "evidence_type", F.col("_ev_amount").alias("evidence_amount"),
-        "evidence_namedest", "evidence_reason_code", "evidence_drain_ratio",
+    evidence = ["step", "type", "amount", "namedest", "reason_code", "drain_ratio"]
+    found = matched_rows(queue, signals, "subject_entity_id", ["tx_rowid", *evidence], params).select(
+        "w", "r", *[f"w.{c}" for c in KEYS], "r.amount", "r.tx_rowid", SLICE)
+    return first_rows(found, _evidence_order(), 1).select("w.*", "r").select(
+        *KEYS, "day_end_step", "day_rank", "priority_score", "signal_count", "total_amount", "impossible_count", "drain_count",
+        *[F.col(f"r.{c}").alias(f"evidence_{c}") for c in evidence],
         primary_reason_text("impossible_count", "drain_count", params.min_drains).alias("primary_reason_text"),
     )
 
@@ -173,10 +138,8 @@ def queued_cases_without_signals(
 ) -> DataFrame:
     """Queued cases that no signal can be traced to; with consistent input only NULL-key cases.
 
-    The cases that do have signals come from the same queue-to-signal join
-    as the evidence, where the bounded queue is the side AQE can broadcast;
-    the anti-join then runs between two queue-sized tables instead of
-    shuffling every signal.
+    The cases that do have signals come from the same match as the evidence,
+    so the anti-join runs between two queue-sized tables.
     """
     traced = case_signals(queue, signals, params).select("subject_entity_id", "day_start_step").distinct()
     return queue.join(traced, ["subject_entity_id", "day_start_step"], "left_anti").select(

@@ -83,3 +83,36 @@ def test_hot_case_drill_down_is_cut_per_case(spark, hot):
     hot_signals = con.sql(
         f"SELECT count(*) FROM ({rules.BALANCE_SIGNALS_SQL}) s WHERE subject_entity_id = '{HOT}'").fetchall()[0][0]
     assert hot_signals > 1000
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name, statement", [
+    ("enriched_queue", queueing.ENRICHED_QUEUE_SQL), ("case_evidence_choice", queueing.CASE_EVIDENCE_CHOICE_SQL),
+    ("case_max_signals", queueing.CASE_MAX_SIGNALS_SQL),
+])
+def test_evidence_is_the_same_without_broadcasts(hot, without_broadcasts, name, statement):
+    payments, con = hot
+    signals = rules.balance_signals(payments)
+    found = getattr(queueing, name)(queueing.daily_queue(rules.balance_cases(signals)), signals)
+    assert rows_of(found.collect()) == rows_of(con.sql(statement).fetchall())
+
+
+def test_a_hot_account_day_is_the_work_of_many_tasks(spark, hot, without_broadcasts):
+    payments, _ = hot
+    signals = rules.balance_signals(payments)
+    queue = queueing.daily_queue(rules.balance_cases(signals))
+    for found in (queueing.case_signals(queue, signals),
+                  investigate.account_window(payments, investigate.case_keys(spark, HOT, 20))):
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) > 3000 and max(tasks) < 0.3 * sum(tasks)
