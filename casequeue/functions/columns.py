@@ -2,10 +2,9 @@
 
 Every function returns a built-in Spark ``Column``, so the expressions stay
 inside whole-stage code generation; no row ever visits a Python worker.
-Given column names, a helper writes its expression as one SQL expression,
-which Spark parses in a single call; building the same tree from ``Column``
-objects costs one round trip to the JVM per node.  ``Column`` arguments are
-accepted too and build the tree the long way.
+Helpers take column names and write their expression as SQL text, which Spark
+parses in a single call; building the same tree from ``Column`` objects costs
+one round trip to the JVM per node.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from casequeue.config import (
     DRAINS_BALANCE,
@@ -26,15 +24,8 @@ from casequeue.config import (
     REASON_TEXT_IMPOSSIBLE,
 )
 
-ColumnOrName = Column | str
-
-
-def _col(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _names(*cs) -> bool:
-    return all(isinstance(c, str) for c in cs)
+# Digits of a payment amount before and after the point; sums have ten more, up to Spark's 38.
+MONEY_DIGITS = 28
 
 
 def _lit(text: str) -> str:
@@ -52,21 +43,17 @@ def _clean(name: str) -> str:
     return f"(CASE WHEN isnan({r}) THEN NULL ELSE {r} END)"
 
 
-def nan_to_null(c: ColumnOrName) -> Column:
+def nan_to_null(c: str) -> Column:
     """NaN becomes NULL; Spark would otherwise treat ``NaN > 0`` as true."""
-    if _names(c):
-        return F.expr(_clean(c))
-    return F.when(~F.isnan(c), c)
+    return F.expr(_clean(c))
 
 
-def is_outgoing(type_col: ColumnOrName = "type", types: Sequence[str] = OUTGOING_TYPES) -> Column:
+def is_outgoing(type_col: str = "type", types: Sequence[str] = OUTGOING_TYPES) -> Column:
     """Exact, case-sensitive match of the stored type against the outgoing codes."""
-    if _names(type_col):
-        return F.expr(f"{_ref(type_col)} IN ({', '.join(_lit(t) for t in types)})")
-    return _col(type_col).isin(*types)
+    return F.expr(f"{_ref(type_col)} IN ({', '.join(_lit(t) for t in types)})")
 
 
-def bucket_start(step: ColumnOrName, hours: int) -> Column:
+def bucket_start(step: str, hours: int) -> Column:
     """First step of the fixed bucket holding ``step``: ``(step div hours) * hours``.
 
     Integer division truncates toward zero, so buckets are aligned to step 0
@@ -75,76 +62,60 @@ def bucket_start(step: ColumnOrName, hours: int) -> Column:
     sign of the dividend.
     """
     h = int(hours)
-    if _names(step):
-        r = _ref(step)
-        return F.expr(f"(CAST({r} AS BIGINT) - CAST({r} AS BIGINT) % {h})")
-    s = _col(step).cast("long")
-    return s - s % F.lit(h)
+    r = _ref(step)
+    return F.expr(f"(CAST({r} AS BIGINT) - CAST({r} AS BIGINT) % {h})")
 
 
-def bucket_end(step: ColumnOrName, hours: int) -> Column:
+def bucket_end(step: str, hours: int) -> Column:
     """Last step, inclusive, of the fixed bucket holding ``step``."""
     h = int(hours)
-    if _names(step):
-        r = _ref(step)
-        return F.expr(f"(CAST({r} AS BIGINT) - CAST({r} AS BIGINT) % {h} + {h - 1})")
-    return bucket_start(step, hours) + F.lit(h - 1)
+    r = _ref(step)
+    return F.expr(f"(CAST({r} AS BIGINT) - CAST({r} AS BIGINT) % {h} + {h - 1})")
 
 
-def drain_ratio(amount: ColumnOrName = "amount", balance: ColumnOrName = "oldbalanceorg") -> Column:
+def drain_ratio(amount: str = "amount", balance: str = "oldbalanceorg") -> Column:
     """Share of the prior balance that the payment moves; NULL unless the balance is positive.
 
     A double division, guarded so that a zero balance never divides.  NaN
     inputs count as NULL.
     """
-    if _names(amount, balance):
-        a, b = _clean(amount), _clean(balance)
-        return F.expr(f"CASE WHEN {b} > 0 AND {a} IS NOT NULL THEN {a} / {b} END")
-    a, b = nan_to_null(amount), nan_to_null(balance)
-    return F.when((b > 0) & a.isNotNull(), a / b)
+    a, b = _clean(amount), _clean(balance)
+    return F.expr(f"CASE WHEN {b} > 0 AND {a} IS NOT NULL THEN {a} / {b} END")
 
 
 def reason_code(
-    amount: ColumnOrName = "amount",
-    balance: ColumnOrName = "oldbalanceorg",
+    amount: str = "amount",
+    balance: str = "oldbalanceorg",
     min_drain_ratio: float = 0.9,
 ) -> Column:
     """Balance-anomaly reason of one payment, first match wins."""
     ratio = float(min_drain_ratio)
-    if _names(amount, balance):
-        a, b = _clean(amount), _clean(balance)
-        return F.expr(
-            f"CASE WHEN {b} = 0 AND {a} > 0 THEN {_lit(IMPOSSIBLE_OLD_BALANCE)} "
-            f"WHEN {b} > 0 AND (CASE WHEN {b} > 0 THEN {a} / {b} END) >= CAST({ratio!r} AS DOUBLE) "
-            f"THEN {_lit(DRAINS_BALANCE)} "
-            f"ELSE {_lit(OTHER)} END"
-        )
-    a, b = nan_to_null(amount), nan_to_null(balance)
-    return (
-        F.when((b == 0) & (a > 0), F.lit(IMPOSSIBLE_OLD_BALANCE))
-        .when((b > 0) & (drain_ratio(amount, balance) >= F.lit(ratio)), F.lit(DRAINS_BALANCE))
-        .otherwise(F.lit(OTHER))
+    a, b = _clean(amount), _clean(balance)
+    return F.expr(
+        f"CASE WHEN {b} = 0 AND {a} > 0 THEN {_lit(IMPOSSIBLE_OLD_BALANCE)} "
+        f"WHEN {b} > 0 AND (CASE WHEN {b} > 0 THEN {a} / {b} END) >= CAST({ratio!r} AS DOUBLE) "
+        f"THEN {_lit(DRAINS_BALANCE)} "
+        f"ELSE {_lit(OTHER)} END"
     )
 
 
-def exact_money(amount: ColumnOrName, scale: int = 2) -> Column:
-    """An amount as a decimal of ``scale`` fraction digits, so sums do not depend on row order."""
-    if _names(amount):
-        return F.expr(f"CAST({_clean(amount)} AS DECIMAL(18, {int(scale)}))")
-    return nan_to_null(amount).cast(DecimalType(18, int(scale)))
+def exact_money(amount: str, scale: int = 2) -> Column:
+    """An amount as a decimal of ``scale`` fraction digits, so sums do not depend on row order.
+
+    An amount of 10^26 or more stops the query rather than being left out.
+    """
+    return F.expr(f"CAST({_clean(amount)} AS DECIMAL({MONEY_DIGITS}, {int(scale)}))")
 
 
-def money_sum(amount: ColumnOrName, scale: int = 2) -> Column:
+def money_sum(amount: str, scale: int = 2) -> Column:
     """Exact decimal sum of amounts (NaN and NULL skipped); convert to double when reported."""
-    if _names(amount):
-        return F.expr(f"sum(CAST({_clean(amount)} AS DECIMAL(18, {int(scale)})))")
-    return F.sum(exact_money(amount, scale))
+    return F.expr(f"sum(CAST({_clean(amount)} AS DECIMAL({MONEY_DIGITS}, {int(scale)})))")
 
 
 def priority_score(
-    impossible_count: ColumnOrName = "impossible_count",
-    total_amount: ColumnOrName = "total_amount",
-    signal_count: ColumnOrName = "signal_count",
+    impossible_count: str = "impossible_count",
+    total_amount: str = "total_amount",
+    signal_count: str = "signal_count",
     impossible_bonus: float = 1000000000.0,
     signal_weight: float = 1000.0,
 ) -> Column:
@@ -154,38 +125,29 @@ def priority_score(
     rank follows a different order.
     """
     bonus_v, weight_v = float(impossible_bonus), float(signal_weight)
-    if _names(impossible_count, total_amount, signal_count):
-        i, t, n = _ref(impossible_count), _ref(total_amount), _ref(signal_count)
-        return F.expr(
-            f"((CASE WHEN {i} >= 1 THEN CAST({bonus_v!r} AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) "
-            f"+ CAST({t} AS DOUBLE)) + CAST({weight_v!r} AS DOUBLE) * CAST({n} AS DOUBLE)"
-        )
-    bonus = F.when(_col(impossible_count) >= 1, F.lit(bonus_v)).otherwise(F.lit(0.0))
-    return (bonus + _col(total_amount).cast("double")) + F.lit(weight_v) * _col(signal_count).cast("double")
+    i, t, n = _ref(impossible_count), _ref(total_amount), _ref(signal_count)
+    return F.expr(
+        f"((CASE WHEN {i} >= 1 THEN CAST({bonus_v!r} AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) "
+        f"+ CAST({t} AS DOUBLE)) + CAST({weight_v!r} AS DOUBLE) * CAST({n} AS DOUBLE)"
+    )
 
 
 def primary_reason_text(
-    impossible_count: ColumnOrName = "impossible_count",
-    drain_count: ColumnOrName = "drain_count",
+    impossible_count: str = "impossible_count",
+    drain_count: str = "drain_count",
     min_drains: int = 2,
 ) -> Column:
     """Plain-language reason of a case, chosen from its counts."""
-    if _names(impossible_count, drain_count):
-        return F.expr(
-            f"CASE WHEN {_ref(impossible_count)} >= 1 THEN {_lit(REASON_TEXT_IMPOSSIBLE)} "
-            f"WHEN {_ref(drain_count)} >= {int(min_drains)} THEN {_lit(REASON_TEXT_DRAINS)} "
-            f"ELSE {_lit(REASON_TEXT_FALLBACK)} END"
-        )
-    return (
-        F.when(_col(impossible_count) >= 1, F.lit(REASON_TEXT_IMPOSSIBLE))
-        .when(_col(drain_count) >= int(min_drains), F.lit(REASON_TEXT_DRAINS))
-        .otherwise(F.lit(REASON_TEXT_FALLBACK))
+    return F.expr(
+        f"CASE WHEN {_ref(impossible_count)} >= 1 THEN {_lit(REASON_TEXT_IMPOSSIBLE)} "
+        f"WHEN {_ref(drain_count)} >= {int(min_drains)} THEN {_lit(REASON_TEXT_DRAINS)} "
+        f"ELSE {_lit(REASON_TEXT_FALLBACK)} END"
     )
 
 
-def strip_blanks(c: ColumnOrName) -> Column:
+def strip_blanks(c: str) -> Column:
     """Remove surrounding white space, as a typed form value is cleaned."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
 def day_rank_order(prefix_impossible: str = "impossible_count") -> list[Column]:

@@ -106,16 +106,16 @@ _RUN_REPORTS = {
 }
 
 
-def run_report(tables: Mapping[str, DataFrame], params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
+def run_report(tables: Mapping[str, DataFrame], counts: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """All reports of a review run as rows of one listing: report, position, item, account, first step and value.
 
     ``tables`` holds the six review tables by name, in build order; that order
-    is the position of their row counts.
+    is the position of their row counts, which ``counts`` has as :func:`stage_counts` returns them.
     """
     payments, alerts, signals, cases, queue, enriched = tables.values()
     order = F.array_position(F.lit(list(tables)), F.col("table_name")).cast("long")
     found = {
-        "stage_counts": stage_counts(tables).withColumn("position", order),
+        "stage_counts": counts.withColumn("position", order),
         "peak_velocity": rules.peak_velocity(payments, params),
         "top_velocity": top_velocity(alerts, params.preview_n),
         "signal_breakdown": signal_breakdown(signals),
@@ -144,7 +144,7 @@ def queue_day_profile(cases: DataFrame, queue: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("queued_count"),
         F.count_if(F.col("impossible_count") >= 1).alias("impossible_queued"),
         F.count_if(F.col("impossible_count") == 0).alias("drain_only_queued"),
-        F.sum(F.col("total_amount").cast("decimal(18,2)")).cast("double").alias("queued_total_amount"),
+        F.sum(F.col("total_amount").cast("decimal(38,2)")).cast("double").alias("queued_total_amount"),
     )
     d, q = per_day.alias("d"), queued.alias("q")
     joined = d.join(q, F.col("d.day_start_step").eqNullSafe(F.col("q.day_start_step")), "left")

@@ -124,7 +124,7 @@ def signal_day_rollup(signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS)
 def case_condition(params: ReviewParams = DEFAULT_PARAMS, min_large_amount: float | None = None):
     """The case threshold over a rollup row, comparing the exact decimal total."""
     large = F.col("total_exact") >= F.lit(params.min_large_amount if min_large_amount is None else min_large_amount).cast(
-        "decimal(38,2)"
+        f"decimal(38,{params.amount_scale})"
     )
     return (
         (F.col("impossible_count") >= params.min_impossible)

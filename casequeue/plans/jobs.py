@@ -140,11 +140,10 @@ def balance_anomaly_job(spark: SparkSession, root: str, params: ReviewParams = D
     case_commit = build_cases(spark, root, params)
     stored_signals = _read(spark, root, SIGNALS)
     stored_cases = _read(spark, root, CASES)
-    counts = reports.stage_counts({SIGNALS: stored_signals, CASES: stored_cases})
     return JobResult(
         stored_cases,
         {
-            "counts": counts,
+            "counts": stored_stage_counts(spark, root, (SIGNALS, CASES)),
             "signal_breakdown": reports.signal_breakdown(stored_signals),
             "top_cases": reports.top_cases(stored_cases, params.preview_n),
         },
@@ -249,8 +248,12 @@ def _stage_is_current(spark: SparkSession, root: str, name: str, params: ReviewP
 
 
 def content_fingerprint(payments: DataFrame) -> str:
-    """A short text that changes when any row is added, removed or changed, however the rows are read or ordered."""
-    rows, total = payments.select(F.xxhash64(*payments.columns).cast("decimal(20,0)").alias("_hash")).agg(
+    """A short text that changes when any row is added, removed or changed, however the rows are read or ordered.
+
+    The hash skips NULLs, so it also takes which columns are NULL.
+    """
+    missing = [F.isnull(c) for c in payments.columns]
+    rows, total = payments.select(F.xxhash64(*payments.columns, *missing).cast("decimal(20,0)").alias("_hash")).agg(
         F.count(F.lit(1)), F.sum("_hash")).first()
     return f"{','.join(payments.columns)}:{rows}:{total}"
 
@@ -290,12 +293,13 @@ def build_review_tables(spark: SparkSession, root: str, params: ReviewParams = D
 def run_report(spark: SparkSession, root: str, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """The reports of every stage of a finished run in one listing, each read from the stage's stored table."""
     tables = {name: _read(spark, root, name) for name in STAGE_ORDER}
-    return reports.run_report(tables, params)
+    return reports.run_report(tables, stored_stage_counts(spark, root), params)
 
 
-def stored_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the six stored review tables."""
-    return reports.stage_counts({name: _read(spark, root, name) for name in STAGE_ORDER})
+def stored_stage_counts(spark: SparkSession, root: str, names: tuple[str, ...] = STAGE_ORDER) -> DataFrame:
+    """Row counts of stored review tables, as counted while they were written; no table is read."""
+    counts = [(name, store.latest_commit(spark, root, name).rows) for name in names]
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def replace_table_roundtrip(signals: DataFrame, root: str) -> DataFrame:

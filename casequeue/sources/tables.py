@@ -1,11 +1,13 @@
 """Stored review tables with all-or-nothing replace and append.
 
 A table lives under ``<root>/<name>``.  Every write puts its Parquet files in
-a new folder ``data/<version>`` and only then adds a commit marker
+a new folder ``data/segment=<version>`` and only then adds a commit marker
 ``_commits/<version>.json``, a small JSON file that lists the data folders
-making up the table and the versions of the tables it was built from.  The
-marker is written under a hidden name and moved into place, so it appears
-whole or not at all.  Readers take
+making up the table, its number of rows, counted while they were written, and
+the versions of the tables it was built from.  Versions count up from the last
+one, whatever a writer's clock says.  The marker is written under a hidden name and moved into place, so it appears
+whole or not at all; it goes through Spark's own file systems, so a table can
+be wherever Spark can write.  Readers take
 the newest commit, so they see either the old table or the new one, never a
 half-written one, and a job can read a table while it writes its
 replacement.  Nothing is ever deleted: a rerun replaces a table by committing
@@ -18,14 +20,13 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyarrow import fs as pafs
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -35,26 +36,53 @@ class Commit:
     inputs: dict
     params: str
     segment_keys: tuple[str, ...] = ()
+    # None where it is not known, as for tables kept by key.
+    rows: int | None = None
+
 
+SEGMENT = "segment"
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+def _new_version(last: Commit | None) -> str:
+    """The version after ``last``; the random part keeps two writers' folders apart."""
+    number = int(last.version.split("-")[0]) + 1 if last else 1
+    return f"{number:020d}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system holding ``path`` and the path within it; local, HDFS and object stores alike."""
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
+class _Files:
+    """The file system that Spark uses for a folder, and the few things commits need of it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.jvm, self.folder = spark._jvm, folder
+        self.fs = self.path("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}" if name else self.folder)
+
+    def names(self, folders: bool = False) -> list[str]:
+        if not self.fs.exists(self.path("")):
+            return []
+        return sorted(f.getPath().getName() for f in self.fs.listStatus(self.path("")) if f.isDirectory() == folders)
+
+    def read(self, name: str) -> str:
+        stream = self.fs.open(self.path(name))
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Write a file under a hidden name, then move it into place in one step."""
+        hidden = self.path(f".{name}.tmp")
+        stream = self.fs.create(hidden, True)
+        stream.write(bytearray(text.encode("utf-8")))
+        stream.close()
+        if not self.fs.rename(hidden, self.path(name)):
+            raise OSError(f"{self.folder}/{name} could not be put in place")
 
 
 def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
@@ -64,32 +92,23 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
     the largest name in the folder; reading it is a listing and one small
     read, no Spark job.
     """
-    fs, folder = _filesystem(f"{table_path(root, name)}/_commits")
-    infos = fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
-    names = sorted(i.base_name for i in infos
-                   if i.type == pafs.FileType.File and i.base_name.endswith(".json")
-                   and not i.base_name.startswith((".", "_")))
+    files = _Files(spark, f"{table_path(root, name)}/_commits")
+    names = [n for n in files.names() if n.endswith(".json") and not n.startswith((".", "_"))]
     if not names:
         return None
-    with fs.open_input_stream(f"{folder}/{names[-1]}") as fh:
-        r = json.loads(fh.read().decode("utf-8"))
+    r = json.loads(files.read(names[-1]))
     return Commit(r["version"], tuple(r["segments"]), tuple(r["partition_by"]), dict(r["inputs"]), r["params"],
-                  tuple(r.get("segment_keys", ())))
+                  tuple(r.get("segment_keys", ())), r.get("rows"))
 
 
 def _write_commit(spark: SparkSession, root: str, name: str, commit: Commit) -> None:
-    """Publish a commit marker: written under a hidden name, then moved into place in one step."""
-    fs, folder = _filesystem(f"{table_path(root, name)}/_commits")
-    fs.create_dir(folder, recursive=True)
-    body = json.dumps({
-        "version": commit.version, "segments": list(commit.segments), "partition_by": list(commit.partition_by),
-        "inputs": dict(commit.inputs), "params": commit.params, "segment_keys": list(commit.segment_keys),
-        "committed_at": time.time(),
-    }).encode("utf-8")
-    hidden = f"{folder}/.{commit.version}.json.tmp"
-    with fs.open_output_stream(hidden) as fh:
-        fh.write(body)
-    fs.move(hidden, f"{folder}/{commit.version}.json")
+    """Publish a commit marker."""
+    body = {**asdict(commit), "committed_at": time.time()}
+    _Files(spark, f"{table_path(root, name)}/_commits").publish(f"{commit.version}.json", json.dumps(body))
+
+
+def _data_path(root: str, name: str, version: str) -> str:
+    return f"{table_path(root, name)}/data/{SEGMENT}={version}"
 
 
 def write_table(
@@ -114,25 +133,24 @@ def write_table(
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
-    version = _new_version()
-    data_path = f"{table_path(root, name)}/data/{version}"
+    previous = latest_commit(spark, root, name)
+    version = _new_version(previous)
+    data_path = _data_path(root, name, version)
     partition_by, sort_by = tuple(partition_by), tuple(sort_by)
-    out = df
+    if mode == "append" and previous is not None and previous.partition_by != partition_by:
+        raise ValueError(f"table {name} is laid out by {previous.partition_by}, not {partition_by}")
+    out, written = df, Observation()
     if partition_by:
-        out = out.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
-        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(data_path)
-    else:
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        out.write.mode("errorifexists").parquet(data_path)
-    segments: tuple[str, ...] = (data_path,)
-    if mode == "append":
-        previous = latest_commit(spark, root, name)
-        if previous is not None:
-            if previous.partition_by != partition_by:
-                raise ValueError(f"table {name} is laid out by {previous.partition_by}, not {partition_by}")
-            segments = previous.segments + segments
-    commit = Commit(version, segments, partition_by, dict(inputs or {}), params)
+        out = out.repartitionByRange(*partition_by, *sort_by)
+    if partition_by or sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    out = out.observe(written, F.count(F.lit(1)).alias("rows"))
+    out.write.mode("errorifexists").partitionBy(*partition_by).parquet(data_path)
+    segments, rows = (data_path,), written.get["rows"]
+    if mode == "append" and previous is not None:
+        segments = previous.segments + segments
+        rows = None if previous.rows is None else previous.rows + rows
+    commit = Commit(version, segments, partition_by, dict(inputs or {}), params, rows=rows)
     _write_commit(spark, root, name, commit)
     return commit
 
@@ -142,7 +160,7 @@ def write_uncommitted(df: DataFrame, root: str, name: str) -> str:
 
     Used to rehearse recovery: readers and reruns must ignore the folder.
     """
-    data_path = f"{table_path(root, name)}/data/{_new_version()}"
+    data_path = _data_path(root, name, _new_version(latest_commit(df.sparkSession, root, name)))
     df.write.mode("errorifexists").parquet(data_path)
     return data_path
 
@@ -168,12 +186,8 @@ def read_table(
         list(schema.fields) + [T.StructField(p, T.LongType(), True) for p in commit.partition_by
                                if p not in schema.fieldNames()]
     )
-    if commit.partition_by and len(commit.segments) > 1:
-        # Each appended segment is its own partitioned folder tree; read them apart and union.
-        parts = [spark.read.schema(read_schema).parquet(seg) for seg in commit.segments]
-        df = reduce(DataFrame.unionByName, parts)
-    else:
-        df = spark.read.schema(read_schema).parquet(*commit.segments)
+    # Segments are folders of one layout below ``data``, so however many there are, they make one scan.
+    df = spark.read.schema(read_schema).option("basePath", f"{table_path(root, name)}/data").parquet(*commit.segments)
     extra = [p for p in commit.partition_by if p not in schema.fieldNames()] if keep_partition_columns else []
     return df.select(*schema.fieldNames(), *extra)
 
@@ -214,18 +228,17 @@ def replace_partitions(
     ``df`` leaves the table.
     """
     spark = df.sparkSession
-    version = _new_version()
+    previous = latest_commit(spark, root, name)
+    version = _new_version(previous)
     data_path = f"{table_path(root, name)}/data/{version}"
     df.withColumn(_PART, F.col(key)).write.mode("errorifexists").partitionBy(_PART).parquet(data_path)
-    previous = latest_commit(spark, root, name)
     kept = dict(zip(previous.segment_keys, previous.segments)) if previous is not None else {}
     for k in keys:
         kept.pop(_key_text(k), None)
-    fs, local = _filesystem(data_path)
-    for info in fs.get_file_info(pafs.FileSelector(local, allow_not_found=True)):
-        if info.type == pafs.FileType.Directory and info.base_name.startswith(f"{_PART}="):
-            value = info.base_name[len(_PART) + 1:]
-            kept[_NULL_KEY if value == _NULL_PART else unquote(value)] = f"{data_path}/{info.base_name}"
+    for folder in _Files(spark, data_path).names(folders=True):
+        if folder.startswith(f"{_PART}="):
+            value = folder[len(_PART) + 1:]
+            kept[_NULL_KEY if value == _NULL_PART else unquote(value)] = f"{data_path}/{folder}"
     seg_keys = tuple(sorted(kept))
     commit = Commit(version, tuple(kept[k] for k in seg_keys), (), dict(inputs or {}), params, seg_keys)
     _write_commit(spark, root, name, commit)

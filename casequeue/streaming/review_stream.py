@@ -50,7 +50,7 @@ EVIDENCE_FIELDS = ["step", "type", "namedest", "reason_code", "drain_ratio"]
 # enriched queue is rebuilt from the cases alone.
 STREAM_CASES = schemas.struct(
     *[(f.name, f.dataType) for f in schemas.CASES.fields],
-    ("total_exact", DecimalType(28, 2)),
+    ("total_exact", DecimalType(38, 2)),
     ("evidence_amount", schemas.D), ("evidence_tx_rowid", schemas.L), ("evidence_step", schemas.L),
     ("evidence_type", schemas.S), ("evidence_namedest", schemas.S), ("evidence_reason_code", schemas.S),
     ("evidence_drain_ratio", schemas.D),
@@ -128,7 +128,7 @@ def _as_stored_cases(df: DataFrame) -> DataFrame:
     return df.select(
         "subject_entity_id", "start_step", "end_step", "signal_count",
         F.col("total_exact").cast("double").alias("total_amount"), "max_drain_ratio", "impossible_count",
-        "drain_count", F.col("total_exact").cast("decimal(28,2)").alias("total_exact"),
+        "drain_count", F.col("total_exact").cast("decimal(38,2)").alias("total_exact"),
         F.col("_best.amount").alias("evidence_amount"), F.col("_best.tx_rowid").alias("evidence_tx_rowid"),
         *[F.col(f"_best.{c}").alias(f"evidence_{c}") for c in EVIDENCE_FIELDS],
     )

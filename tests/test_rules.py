@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from casequeue import schemas
 from casequeue.operators import queueing, rules
+from casequeue.plans import jobs
 from casequeue.sources.payments import read_payments
 
 from row_checks import assert_same_rows
@@ -29,3 +31,17 @@ CASES = [
 def test_rule_matches_sql(spark, request, which, name, build, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(build(read_payments(spark, root)), sql, root)
+
+
+def test_very_large_amounts_are_summed(spark):
+    row = (1, 30, "TRANSFER", 1e17, "C1", 0.0, 0.0, "C2", 0.0, 0.0, 0, 0, None)
+    payments = spark.createDataFrame([row, (2, *row[1:])], schemas.TRANSACTIONS)
+    case = queueing.daily_queue(rules.balance_cases(rules.balance_signals(payments))).first()
+    assert (case.signal_count, case.total_amount) == (2, 2e17)
+
+
+def test_a_value_moving_to_the_next_column_changes_the_fingerprint(spark):
+    rows = [(1, 30, "TRANSFER", 5.0, "C1", None, 7.0, "C2", None, None, 0, 0, None)]
+    moved = [(*rows[0][:5], 7.0, None, *rows[0][7:])]
+    a, b = (jobs.content_fingerprint(spark.createDataFrame(r, schemas.TRANSACTIONS)) for r in (rows, moved))
+    assert a != b

@@ -86,3 +86,21 @@ def test_compact_keeps_rows_and_layout(spark, root):
     after = store.latest_commit(spark, root, "t")
     assert len(after.segments) == 1 and after.partition_by == ("k",)
     assert _rows(store.read_table(spark, root, "t", SCHEMA)) == [(0, "0"), (1, "1"), (2, "2"), (3, "3")]
+
+
+def test_versions_count_up_whatever_the_clock_says(spark, root, monkeypatch):
+    first = store.write_table(spark.createDataFrame([(1, "a")], SCHEMA), root, "t")
+    monkeypatch.setattr(store.time, "time", lambda: 0.0)
+    second = store.write_table(spark.createDataFrame([(2, "b")], SCHEMA), f"file:{root}", "t")
+    assert second.version > first.version
+    assert _rows(store.read_table(spark, root, "t", SCHEMA)) == [(2, "b")]
+
+
+def test_rows_are_counted_while_they_are_written(spark, root):
+    df = spark.createDataFrame([(k % 3, "v") for k in range(10)], SCHEMA)
+    assert store.write_table(df, root, "t", partition_by=("k",)).rows == 10
+    assert store.write_table(df, root, "t", mode="append", partition_by=("k",)).rows == 20
+    assert store.write_table(df.where("k > 5"), root, "empty", sort_by=("k",)).rows == 0
+    assert store.write_table(df.join(df.where("k > 5"), "k", "left_semi"), root, "empty").rows == 0
+    both = store.read_table(spark, root, "t", SCHEMA)
+    assert both.count() == 20 and both._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
