@@ -16,6 +16,8 @@ over the ``payments`` table; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +70,12 @@ def reason_codes(payments: DataFrame, params: ReviewParams = DEFAULT_PARAMS) ->
     )
 
 
-def balance_signals(payments: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
+def balance_signals(payments: DataFrame, params: ReviewParams = DEFAULT_PARAMS, keep: Sequence[str] = ()) -> DataFrame:
     """Rule 2 signals: outgoing payments from a zero balance, or draining at least the ratio of a positive one.
 
     A narrow filter and projection with no shuffle; the type filter reaches
-    the Parquet scan.  The fraud label is not read.
+    the Parquet scan.  The fraud label is not read.  ``keep`` names further
+    columns of the payments to carry along.
     """
     code = reason_code("amount", "oldbalanceorg", params.min_drain_ratio)
     return (
@@ -88,13 +91,14 @@ def balance_signals(payments: DataFrame, params: ReviewParams = DEFAULT_PARAMS)
             "newbalanceorig",
             code.alias("reason_code"),
             drain_ratio("amount", "oldbalanceorg").alias("drain_ratio"),
+            *keep,
         )
         .where(F.col("reason_code") != OTHER)
     )
 
 
-def signal_rollup_exact(signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
-    """Per account and day: counts, exact decimal total ``total_exact``, largest ratio.
+def signal_rollup_exact(signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS, by: Sequence[str] = ()) -> DataFrame:
+    """Per account and day, and the columns of ``by``: counts, exact decimal total ``total_exact``, largest ratio.
 
     The decimal total is kept for threshold tests; ``total_amount`` is its
     double value.  NULL accounts and NULL days form their own groups.
@@ -104,6 +108,7 @@ def signal_rollup_exact(signals: DataFrame, params: ReviewParams = DEFAULT_PARAM
             "subject_entity_id",
             bucket_start("step", params.day_hours).alias("start_step"),
             bucket_end("step", params.day_hours).alias("end_step"),
+            *by,
         )
         .agg(
             F.count(F.lit(1)).alias("signal_count"),

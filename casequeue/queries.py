@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from casequeue import schemas
 from casequeue.config import DEFAULT_PARAMS, ReviewParams
 from casequeue.functions import strip_blanks
-from casequeue.operators import analytics, investigate, quality, queueing, reports, rules
+from casequeue.operators import analytics, baseline, investigate, quality, queueing, reports, rings, rules, stability
 from casequeue.plans import incremental, jobs
 from casequeue.sources import feed
 from casequeue.sources import tables as store
@@ -337,6 +337,20 @@ def master_queue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.master_queue(r.cases, r.alerts)
 
 
+def queued_case_baseline(spark: SparkSession, root: str) -> DataFrame:
+    r = _Review(spark, root)
+    return baseline.queued_case_baseline(r.queue, r.cases, r.payments)
+
+
+def linked_account_rings(spark: SparkSession, root: str) -> DataFrame:
+    r = _Review(spark, root)
+    return rings.linked_account_rings(r.queue, r.signals)
+
+
+def queue_stability(spark: SparkSession, root: str) -> DataFrame:
+    return stability.queue_stability(read_payments(spark, root))
+
+
 # Landing feed
 
 
