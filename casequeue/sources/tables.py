@@ -53,7 +53,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-class _Files:
+class Files:
     """The file system that Spark uses for a folder, and the few things commits need of it."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -92,7 +92,7 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
     the largest name in the folder; reading it is a listing and one small
     read, no Spark job.
     """
-    files = _Files(spark, f"{table_path(root, name)}/_commits")
+    files = Files(spark, f"{table_path(root, name)}/_commits")
     names = [n for n in files.names() if n.endswith(".json") and not n.startswith((".", "_"))]
     if not names:
         return None
@@ -104,7 +104,7 @@ def latest_commit(spark: SparkSession, root: str, name: str) -> Commit | None:
 def _write_commit(spark: SparkSession, root: str, name: str, commit: Commit) -> None:
     """Publish a commit marker."""
     body = {**asdict(commit), "committed_at": time.time()}
-    _Files(spark, f"{table_path(root, name)}/_commits").publish(f"{commit.version}.json", json.dumps(body))
+    Files(spark, f"{table_path(root, name)}/_commits").publish(f"{commit.version}.json", json.dumps(body))
 
 
 def _data_path(root: str, name: str, version: str) -> str:
@@ -235,7 +235,7 @@ def replace_partitions(
     kept = dict(zip(previous.segment_keys, previous.segments)) if previous is not None else {}
     for k in keys:
         kept.pop(_key_text(k), None)
-    for folder in _Files(spark, data_path).names(folders=True):
+    for folder in Files(spark, data_path).names(folders=True):
         if folder.startswith(f"{_PART}="):
             value = folder[len(_PART) + 1:]
             kept[_NULL_KEY if value == _NULL_PART else unquote(value)] = f"{data_path}/{folder}"

@@ -75,7 +75,7 @@ def payment_stream(spark: SparkSession, source: str, files_per_batch: int = 10)
     )
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -90,7 +90,7 @@ def start_signal_stream(spark: SparkSession, folders: StreamFolders, params: Rev
         .option("checkpointLocation", f"{folders.checkpoints}/{SIGNALS}")
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_stream_signals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -209,7 +209,7 @@ def start_case_stream(spark: SparkSession, folders: StreamFolders, params: Revie
         .option("checkpointLocation", f"{folders.checkpoints}/{CASES}")
         .foreachBatch(_case_batch_handler(folders, params, stop_inside_batch))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def _velocity_batch_handler(folders: StreamFolders, params: ReviewParams):
@@ -247,7 +247,7 @@ def start_velocity_stream(spark: SparkSession, folders: StreamFolders, params: R
         .option("checkpointLocation", f"{folders.checkpoints}/{VELOCITY}")
         .foreachBatch(_velocity_batch_handler(folders, params))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_stream_table(spark: SparkSession, folders: StreamFolders, name: str) -> DataFrame:
