@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from casequeue import schemas
 from casequeue.config import DEFAULT_PARAMS, ReviewParams
 from casequeue.functions import strip_blanks
-from casequeue.operators import analytics, baseline, bursts, investigate, quality, queueing, reports, rings, rules, stability
+from casequeue.operators import analytics, baseline, bursts, chains, investigate, quality, queueing, reports, rings, rules, stability
 from casequeue.plans import incremental, jobs
 from casequeue.sources import feed
 from casequeue.sources import tables as store
@@ -359,6 +359,10 @@ def bursts_missed_by_buckets(spark: SparkSession, root: str) -> DataFrame:
     return bursts.bursts_missed_by_buckets(read_payments(spark, root))
 
 
+def pass_through_chains(spark: SparkSession, root: str) -> DataFrame:
+    return chains.pass_through_chains(read_payments(spark, root))
+
+
 # Landing feed
 
 
