@@ -18,7 +18,7 @@ from casequeue.config import DEFAULT_PARAMS, IMPOSSIBLE_OLD_BALANCE, ReviewParam
 from casequeue.functions import is_outgoing, nan_to_null, strip_blanks
 from casequeue.operators import queueing as _queueing
 from casequeue.operators import rules as _rules
-from casequeue.operators.case_rows import KEYS, SLICE, first_rows, matched_rows
+from casequeue.operators.case_rows import KEYS, first_rows, matched_rows, slice_of
 
 EVIDENCE_COLUMNS = [
     "tx_rowid", "step", "type", "amount", "namedest", "oldbalanceorg", "newbalanceorig", "reason_code", "drain_ratio",
@@ -57,7 +57,7 @@ def batch_cases(queue: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _listed(cases: DataFrame, rows: DataFrame, account: str, columns: list[str], params: ReviewParams) -> DataFrame:
     found = matched_rows(cases.select(*KEYS), rows, account, columns, params)
-    return found.selectExpr(*[f"w.{c} AS {c}" for c in KEYS], *[f"r.{c} AS {c}" for c in columns], SLICE)
+    return found.selectExpr(*[f"w.{c} AS {c}" for c in KEYS], *[f"r.{c} AS {c}" for c in columns], *slice_of(found))
 
 
 def batch_evidence(

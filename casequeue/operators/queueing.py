@@ -24,7 +24,7 @@ from casequeue.config import (
 )
 from casequeue.functions import day_rank_order, primary_reason_text, priority_score
 from casequeue.operators import rules
-from casequeue.operators.case_rows import KEYS, SLICE, first_rows, matched_rows
+from casequeue.operators.case_rows import KEYS, SLICE, first_rows, matched_rows, slice_of
 from casequeue.operators.positions import positions
 
 
@@ -93,7 +93,7 @@ def reason_texts(queue: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> Dat
 def _with_slice(queue: DataFrame, signals: DataFrame, params: ReviewParams) -> DataFrame:
     columns = ["tx_rowid", "step", "amount", "reason_code"]
     found = matched_rows(queue.select(*KEYS), signals, "subject_entity_id", columns, params)
-    return found.select(*[f"w.{c}" for c in KEYS], *[f"r.{c}" for c in columns], SLICE)
+    return found.select(*[f"w.{c}" for c in KEYS], *[f"r.{c}" for c in columns], *slice_of(found))
 
 
 def case_signals(queue: DataFrame, signals: DataFrame, params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
@@ -124,9 +124,9 @@ def enriched_queue(queue: DataFrame, signals: DataFrame, params: ReviewParams =
     ascending.  Cases without a signal (NULL account or day) drop out.
     """
     evidence = ["step", "type", "amount", "namedest", "reason_code", "drain_ratio"]
-    found = matched_rows(queue, signals, "subject_entity_id", ["tx_rowid", *evidence], params).select(
-        "w", "r", *[f"w.{c}" for c in KEYS], "r.amount", "r.tx_rowid", SLICE)
-    return first_rows(found, _evidence_order(), 1).select("w.*", "r").select(
+    found = matched_rows(queue, signals, "subject_entity_id", ["tx_rowid", *evidence], params)
+    rows = found.select("w", "r", *[f"w.{c}" for c in KEYS], "r.amount", "r.tx_rowid", *slice_of(found))
+    return first_rows(rows, _evidence_order(), 1).select("w.*", "r").select(
         *KEYS, "day_end_step", "day_rank", "priority_score", "signal_count", "total_amount", "impossible_count", "drain_count",
         *[F.col(f"r.{c}").alias(f"evidence_{c}") for c in evidence],
         primary_reason_text("impossible_count", "drain_count", params.min_drains).alias("primary_reason_text"),
