@@ -17,36 +17,63 @@ from casequeue.llm import lines, near_duplicates, packing, quality, repeats
 from casequeue.session import new_work_dir
 
 
-def _with_length(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents' columns, with the length in characters brought up to date."""
-    if "n_chars" in columns:
-        documents = documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return documents.select(*columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in ``kept``, out of the way of those that operators add."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("kept"))
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Packed documents, each row under an id of its own.
+
+    Operators take rows that share an id for one document.  So where ids
+    repeat, ``doc_id`` is a number given to the row; the numbers are stored,
+    since they depend on how rows are read.
+    """
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _packed(docs)
+    folder = new_work_dir(spark, "numbered_documents")
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    _packed(docs).withColumn("doc_id", number).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _unpacked(bare: DataFrame, columns: list[str], changed: bool = True) -> DataFrame:
+    """The documents' columns again; the length in characters follows a changed text."""
+    found = {c: F.col("text") if c == "text" else F.col("kept")[c] for c in columns}
+    if changed and "n_chars" in columns:
+        found["n_chars"] = F.length("text").cast(bare.schema["kept"].dataType["n_chars"].dataType)
+    return bare.select(*[column.alias(name) for name, column in found.items()])
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier good than poor or toxic."""
-    graded = quality.grade(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return graded.where("good_probability >= 0.5").select(*docs.columns)
+    graded = quality.grade(_packed(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _unpacked(graded.where("good_probability >= 0.5"), docs.columns, changed=False)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that nearly repeat an earlier one."""
-    return _with_length(lines.remove_lines(docs), docs.columns)
+    return _unpacked(lines.remove_lines(_numbered(spark, docs)), docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    found = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("gone"), "left_anti")
+    bare = _numbered(spark, docs)
+    found = near_duplicates.near_duplicates(bare.select("doc_id", "text")).where("not kept").select("doc_id").distinct()
+    return _unpacked(bare.join(found, "doc_id", "left_anti"), docs.columns, changed=False)
+
+
+# A code point that no text may hold stands in for genuine replacement characters.
+REPLACED, STAND_IN = "\ufffd", "\ufdd0"
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long passages that occur earlier; characters cut by a passage's end go as well."""
-    left = repeats.remove_repeats(docs)
+    left = repeats.remove_repeats(_numbered(spark, docs))
     text = F.col("content").cast("string")
-    whole = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
-    return _with_length(left.withColumn("text", F.when(F.is_valid_utf8(text), text).otherwise(whole)), docs.columns)
+    marked = F.make_valid_utf8(F.replace(text, F.lit(REPLACED), F.lit(STAND_IN)))
+    whole = F.replace(F.replace(marked, F.lit(REPLACED), F.lit("")), F.lit(STAND_IN), F.lit(REPLACED))
+    return _unpacked(left.withColumn("text", F.when(F.is_valid_utf8(text), text).otherwise(whole)), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
