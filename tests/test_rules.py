@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from casequeue import schemas
-from casequeue.operators import queueing, rules
+from casequeue.operators import queueing, reports, rules
 from casequeue.plans import jobs
 from casequeue.sources.payments import read_payments
 
@@ -45,3 +45,11 @@ def test_a_value_moving_to_the_next_column_changes_the_fingerprint(spark):
     moved = [(*rows[0][:5], 7.0, None, *rows[0][7:])]
     a, b = (jobs.content_fingerprint(spark.createDataFrame(r, schemas.TRANSACTIONS)) for r in (rows, moved))
     assert a != b
+
+
+def test_reason_falls_back_and_duplicate_cases_are_counted(spark):
+    rows = spark.createDataFrame([("A", 0, 0, 1), ("A", 0, 0, 1), ("B", 0, 1, 0), ("B", 24, 0, 2), (None, 0, 0, 0), (None, 0, 0, 0)],
+                                 "subject_entity_id string, day_start_step long, impossible_count long, drain_count long")
+    texts = [r.primary_reason_text for r in queueing.reason_texts(rows).where("subject_entity_id = 'A'").collect()]
+    assert texts == ["Balance anomaly"] * 2
+    assert reports.duplicate_cases(rows).first().duplicate_count == 2
