@@ -67,10 +67,10 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.parquet(folder).withColumn("file", F.input_file_name())
     rows = files.select("doc_id", "input_ids", "file").mapInArrow(
         _checksums, "doc_id long, n_tokens long, ids_crc32 long, file string")
-    # File names rise with the document ids, so earlier files hold earlier documents.
-    lengths = spark.read.parquet(folder).select(F.input_file_name().alias("file"), "n_tokens")
-    totals = lengths.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Every file holds a range of document ids; file names stop rising with them above 100,000 files.
+    lengths = spark.read.parquet(folder).select(F.input_file_name().alias("file"), "doc_id", "n_tokens")
+    totals = lengths.groupBy("file").agg(F.sum("n_tokens").alias("in_file"), F.min("doc_id").alias("first"))
+    earlier = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", F.coalesce(F.sum("in_file").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))

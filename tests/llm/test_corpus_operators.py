@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from casequeue.llm import byte_pairs, embedding_duplicates, language_model, lines, near_duplicates, neighbours, packing, quality, repeats, suffixes, token_files
@@ -227,3 +228,11 @@ def test_language_model_learns_from_ends_of_long_texts(spark):
         mat = json.load(file)["model"]["vocab"]["Ġmat"]
     # Ids that never occur share the last class of their half.
     assert model.classes[mat] != language_model.CLASSES // 2 - 1
+
+
+def test_token_files_are_ordered_by_their_documents(spark, tmp_path):
+    # Made-up files as Spark names them once there are more than 100,000.
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int32()), ("input_ids", pa.list_(pa.int32()))])
+    for name, doc in (("part-10001", 1), ("part-100000", 2)):
+        pq.write_table(pa.Table.from_pylist([{"doc_id": doc, "n_tokens": doc, "input_ids": [7] * doc}], schema), f"{tmp_path}/{name}.parquet")
+    assert [(r.doc_id, r.start) for r in token_files.token_index(spark, str(tmp_path)).orderBy("doc_id").collect()] == [(1, 0), (2, 1)]
