@@ -1,8 +1,8 @@
 """Score texts with a causal self-attention model, beside an exact word-frequency baseline.
 
-The model learns from the subword ids of all training documents.  It predicts
-the class of the next id from the ids before it; ids that start a word and ids
-that go on with one have separate classes.  Tasks fit the weights side by side,
+The model learns from the subword ids of all training documents.  From
+the ids before it, it predicts whether the next id starts a word, and then its
+class among the ids that do or do not.  Tasks fit the weights side by side,
 each on its own texts, and meet in their mean after every round; the rounds
 share out the windows of each text, so together they take in all of it.
 Given the class of its start, a word comes either from the frequencies of whole
@@ -41,21 +41,27 @@ from casequeue.session import shared_dir
 
 # Ids that a task learns from, about, and how often the tasks' weights are averaged.
 TASK_IDS, ROUNDS = 8_000_000, 6
-WIDTH, WINDOW, OVERLAP = 32, 64, 16
+WIDTH, WINDOW, OVERLAP = 16, 32, 8
 CLASSES, FREQUENT = 128, 3_000
 # A corpus too small for so many steps is gone through more than once.
-STEPS, BATCH = 500, 64
+STEPS, BATCH = 500, 128
 # Frequent words that the model holds itself, and what is taken off each word's count for words yet unseen.
 WORDS, DISCOUNT = 1 << 18, 0.75
 END_WORD = np.uint64(0x5DEECE66D)
 NO_ID = -(1 << 63)
+# The end of a text in the public byte-level vocabulary of 50,257 ids.
+END_ID = 50256
 SUMS, TOTALS, OFTEN, SELDOM = 0, 1, 2, 3
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
+def _powers(x: np.ndarray) -> np.ndarray:
+    """e to the power of x, in place; the bounds keep sums of it in 32 bits, at less cost than taking off each row's maximum."""
+    return np.exp(np.clip(x, -60, 60, out=x), out=x)
+
+
+def _shares(x: np.ndarray) -> np.ndarray:
+    """Divide the last axis by its sum, in place; a product with ones adds short rows up faster than ``sum``."""
+    x /= (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), x.dtype)).reshape(*x.shape[:-1], 1)
     return x
 
 
@@ -72,10 +78,11 @@ class AttentionModel:
         self.share = np.log(np.maximum(1, starts) / max(1, starts.sum()))
         self.words, self.frequency, self.unseen = np.zeros(0, np.uint64), np.zeros(0), 0.0
         rng = np.random.default_rng(5)
-        shape = {"embed": (len(count), WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-                 "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "classes": (WIDTH, CLASSES), "bias": (CLASSES,)}
-        self.weights = {k: (rng.normal(size=s) * (0 if k == "bias" else 0.3 if k in ("embed", "place") else WIDTH**-0.5)).astype(np.float32) for k, s in shape.items()}
-        self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+        # Queries, keys and values come from one product with "attend".
+        shape = {"embed": (len(count), WIDTH), "place": (WINDOW, WIDTH), "attend": (WIDTH, 3 * WIDTH),
+                 "out": (WIDTH, WIDTH), "opening": (WIDTH,), "classes": (2, WIDTH, CLASSES // 2), "bias": (2, CLASSES // 2)}
+        self.weights = {k: (rng.normal(size=s) * (0 if k in ("bias", "opening") else 0.3 if k in ("embed", "place") else WIDTH**-0.5)).astype(np.float32) for k, s in shape.items()}
+        self.past = np.tri(WINDOW, dtype=np.float32)
 
     @staticmethod
     def _group(top: np.ndarray, near: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -114,40 +121,54 @@ class AttentionModel:
         return learnt
 
     def _attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        w = self.weights
-        x = w["embed"][before] + w["place"][: before.shape[1]]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        scores = q @ k.transpose(0, 2, 1)
-        scores *= WIDTH**-0.5
-        scores += self.mask[: before.shape[1], : before.shape[1]]
-        attention = _softmax(scores)
-        mixed = attention @ v
-        return x, q, k, v, attention, mixed, x + mixed @ w["out"]
+        w, (rows, places) = self.weights, before.shape
+        x = w["embed"].take(before, 0)
+        x += w["place"][:places]
+        q, k, v = np.split((x.reshape(-1, WIDTH) @ w["attend"]).reshape(rows, places, 3 * WIDTH), 3, 2)
+        q *= WIDTH**-0.5
+        attention = _powers(q @ k.transpose(0, 2, 1))
+        attention *= self.past[:places, :places]
+        mixed = (_shares(attention) @ v).reshape(-1, WIDTH)
+        return x.reshape(-1, WIDTH), q, k, v, attention, mixed, x.reshape(-1, WIDTH) + mixed @ w["out"]
+
+    def _classes(self, h: np.ndarray, part: int) -> np.ndarray:
+        """How likely each class of one half is, up to a factor for each row."""
+        found = h @ self.weights["classes"][part]
+        found += self.weights["bias"][part]
+        return _powers(found)
 
     def _slopes(self, before: np.ndarray, target: np.ndarray) -> dict[str, tuple[slice | np.ndarray, np.ndarray]]:
-        """Gradients of the mean cross-entropy of the classes, each with the rows of the weights it is for."""
-        w = self.weights
+        """Gradients of the summed cross-entropy of the classes, each with the rows of the weights it is for."""
+        w, shape = self.weights, (*before.shape, WIDTH)
         x, q, k, v, attention, mixed, h = self._attend(before)
-        error = _softmax(h @ w["classes"] + w["bias"])
-        np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], 2) - 1, 2)
-        error /= target.size
-        flat2 = lambda t: t.reshape(-1, t.shape[-1])
-        out = {"classes": flat2(h).T @ flat2(error), "bias": flat2(error).sum(0)}
-        dh = error @ w["classes"].T
-        out["out"] = flat2(mixed).T @ flat2(dh)
+        half, column = np.divmod(target.ravel(), CLASSES // 2)
+        turn = (half == 0).astype(np.float32) - 1 / (1 + 1 / _powers(h @ w["opening"]))
+        dh = -turn[:, None] * w["opening"]
+        out = {"opening": -turn @ h, "classes": np.empty_like(w["classes"]), "bias": np.empty_like(w["bias"])}
+        for part in (0, 1):
+            own = np.flatnonzero(half == part)
+            some = h[own]
+            error = _shares(self._classes(some, part))
+            error[np.arange(len(own)), column[own]] -= 1
+            out["classes"][part], out["bias"][part] = some.T @ error, np.ones(len(own), np.float32) @ error
+            dh[own] += error @ w["classes"][part].T
+        out["out"] = mixed.T @ dh
         dmixed = dh @ w["out"].T
-        da = dmixed @ v.transpose(0, 2, 1)
-        ds = attention * (da - (da * attention).sum(-1, keepdims=True)) * WIDTH**-0.5
-        dx = dh.copy()
-        for name, d in (("query", ds @ k), ("key", ds.transpose(0, 2, 1) @ q), ("value", attention.transpose(0, 2, 1) @ dmixed)):
-            out[name] = flat2(x).T @ flat2(d)
-            dx += d @ w[name].T
+        # How each score moves the loss: what it mixes in, less what its place mixes in already.
+        ds = dmixed.reshape(shape) @ v.transpose(0, 2, 1)
+        ds -= np.einsum("ij,ij->i", dmixed, mixed).reshape(*before.shape, 1)
+        ds *= attention
+        dattend = np.concatenate([ds @ k * WIDTH**-0.5, ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dmixed.reshape(shape)], 2).reshape(-1, 3 * WIDTH)
+        out["attend"] = x.T @ dattend
+        dx = dh + dattend @ w["attend"].T
         found = {name: (slice(None), slope) for name, slope in out.items()}
-        found["place"] = slice(before.shape[1]), dx.sum(0)
-        order = np.argsort(before, axis=None, kind="stable")
-        ids = before.ravel()[order]
+        found["place"] = slice(before.shape[1]), dx.reshape(shape).sum(0)
+        # Short numbers are sorted by their digits.
+        ids = before.ravel().astype(np.min_scalar_type(len(w["embed"])))
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
         first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-        found["embed"] = ids[first], np.add.reduceat(flat2(dx)[order], first)
+        found["embed"] = ids[first], np.add.reduceat(dx[order], first)
         return found
 
     def keep_words(self, words: np.ndarray, count: np.ndarray, total: float, distinct: float) -> None:
@@ -171,31 +192,30 @@ class AttentionModel:
         start = offsets[text] + number * new
         before = np.append(self.end_id, ids[:-1])
         before[offsets[:-1]] = self.end_id
-        chance, opening = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
+        chance, turn = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
         order = np.argsort(np.minimum(WINDOW, offsets[text + 1] - start), kind="stable")
-        for k in range(0, len(order), 256):
-            some = order[k : k + 256]
+        for k in range(0, len(order), BATCH):
+            some = order[k : k + BATCH]
             length = np.minimum(WINDOW, offsets[text[some] + 1] - start[some])
             places = np.arange(length.max())
             at = start[some][:, None] + places
             scored = (places < length[:, None]) & ((places >= OVERLAP) | (number[some] == 0)[:, None])
-            at = np.minimum(at, len(ids) - 1)
-            h = self._attend(before[at])[-1][scored]
-            logits = h @ self.weights["classes"] + self.weights["bias"]
-            own = ids[at[scored]]
-            top = logits.max(1)
-            picked = logits[np.arange(len(own)), self.classes[own]]
-            mass = np.exp(logits - top[:, None])
-            total = np.log(mass.sum(1))
-            chance[at[scored]] = picked - top - total
-            opening[at[scored]] = np.log(mass[:, : CLASSES // 2].sum(1)) - total
+            h = self._attend(before.take(at, mode="clip"))[-1][scored.ravel()]
+            at = at[scored]
+            half, column = np.divmod(self.classes[ids[at]], CLASSES // 2)
+            # One over the chance that the text goes on as it does: with a new word, or within one.
+            turn[at] = 1 + _powers((2 * half - 1) * (h @ self.weights["opening"]))
+            for part in (0, 1):
+                own = np.flatnonzero(half == part)
+                mass = self._classes(h[own], part)
+                chance[at[own]] = mass[np.arange(len(own)), column[own]] / (mass @ np.ones(CLASSES // 2, np.float32))
         # Given its class, a word comes whole or id by id.
         first = np.flatnonzero(self.opens[ids])
-        chance = chance.astype(np.float64)
+        chance, turn = np.log(chance).astype(np.float64), -np.log(turn)
         # A start is certain where one is due; a word written id by id lasts until the next start.
-        chance[first] -= opening[first]
-        until = np.where(ids[first] == self.end_id, 0, np.append(opening[first[1:]], 0))
-        word = self.unseen + np.add.reduceat(chance + self.within[ids], first) + until
+        until = np.where(ids[first] == self.end_id, 0, np.append(turn[first[1:]], 0))
+        turn[first] = 0
+        word = self.unseen + np.add.reduceat(chance + turn + self.within[ids], first) + until
         place = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
         held = self.words[place] == words if len(self.words) else np.zeros(len(words), bool)
         given = chance[first] - self.share[self.classes[ids[first]]]
@@ -219,23 +239,43 @@ def _spaced(texts: pa.Array) -> pa.Array:
 
 def _encoded(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids, _ = with_end(*encoder(tokenizer).encode(_spaced(batch["text"])), end_id)
+        for batch in slices(batches, size=2 << 20):
+            held = batch["held_out"].to_numpy(zero_copy_only=False)
+            batch = batch.take(pa.array(np.argsort(held, kind="stable")))
+            ids, offsets = with_end(*encoder(tokenizer).encode(_spaced(batch["text"])), end_id)
+            sink = pa.BufferOutputStream()
+            texts = pa.table({**{c: batch[c] for c in ("id", "held_out", "text")}, "size": np.diff(offsets)})
+            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write(texts)
             packed = pa.compress(ids.astype(np.int32).tobytes(), "zstd", asbytes=True)
-            yield pa.RecordBatch.from_arrays([pa.array([len(ids)]), pa.array([packed], pa.binary())], ["n", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([int(offsets[np.count_nonzero(~held)])]), pa.array([len(ids)]), pa.array([packed], pa.binary()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                             ["n", "size", "ids", "texts"])
 
     return run
 
 
+def encoded(documents: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+    """Blocks of texts with their ids, encoded once for fitting and scoring; ``id``, ``text``, ``held_out`` are the columns read.
+
+    Held-out texts stand last in their block, behind the ``n`` ids to learn from.
+    """
+    return documents.select("id", "text", "held_out").mapInArrow(_encoded(tokenizer, end_id), "n long, size long, ids binary, texts binary").checkpoint()
+
+
+def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The ids of every block."""
+    for size, ids in zip(batch["size"].to_pylist(), batch["ids"]):
+        yield np.frombuffer(pa.decompress(ids.as_buffer(), 4 * size, "zstd"), np.int32)
+
+
 def _added(blocks: DataFrame, size: int, found: Callable[[Iterator[np.ndarray]], np.ndarray], kind: type = np.float64) -> np.ndarray:
     """The sum of the arrays of ``size`` numbers that ``found`` makes of each task's ids, added up in a tree of tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (np.frombuffer(pa.decompress(ids.as_buffer(), 4 * n, "zstd"), np.int32)
-                 for batch in batches for n, ids in zip(batch["n"].to_pylist(), batch["ids"]))
+        texts = (ids[:n] for batch in batches for n, ids in zip(batch["n"].to_pylist(), _ids(batch)))
         yield pa.RecordBatch.from_arrays([pa.array([found(texts).astype(kind).tobytes()], pa.binary())], ["numbers"])
 
-    arrays = blocks.mapInArrow(run, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers, kind))
+    arrays = blocks.select("n", "size", "ids").mapInArrow(run, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers, kind))
     return arrays.treeAggregate(np.zeros(1, kind), np.add, np.add, depth=3) + np.zeros(size, kind)
 
 
@@ -269,15 +309,14 @@ def _moved(shared, part: int, passes: int, total: int):
     return found
 
 
-def train(documents: DataFrame, tokenizer: str, end_id: int = 50256) -> AttentionModel:
-    """Fit the model on all of the given documents; no text may have ``end_id``."""
+def train(blocks: DataFrame, tokenizer: str, end_id: int = END_ID) -> AttentionModel:
+    """Fit the model on all texts of the :func:`encoded` blocks that are not held out; no text may have ``end_id``."""
     with open(tokenizer, encoding="utf-8") as file:
         words = json.load(file)["model"]["vocab"]
     size = 1 + max(end_id, *words.values())
     opens = np.zeros(size, bool)
     # Byte-level vocabularies write the space as U+0120.
     opens[[end_id, *(number for token, number in words.items() if token.startswith("Ġ"))]] = True
-    blocks = documents.mapInArrow(_encoded(tokenizer, end_id), "n long, ids binary").checkpoint()
     total = blocks.agg(F.sum("n")).first()[0] or 0
     blocks = blocks.coalesce(max(1, total // TASK_IDS))
     count = _added(blocks, size, lambda texts: sum((np.bincount(ids, minlength=size) for ids in texts), np.zeros(size)))
@@ -285,7 +324,7 @@ def train(documents: DataFrame, tokenizer: str, end_id: int = 50256) -> Attentio
     top = top[count[top] > 0]
     model = AttentionModel(count, top, _added(blocks, len(top) * 512, _neighbours(top, size)).reshape(-1, 512), opens, end_id)
     for part in range(ROUNDS) if total else ():
-        shared = documents.sparkSession.sparkContext.broadcast(model)
+        shared = blocks.sparkSession.sparkContext.broadcast(model)
         numbers = 1 + sum(w.size for w in model.weights.values())
         moved = _added(blocks, numbers, _moved(shared, part, -(-STEPS * BATCH * WINDOW // total), total), np.float32)
         cuts = np.cumsum([w.size for w in model.weights.values()])
@@ -295,10 +334,11 @@ def train(documents: DataFrame, tokenizer: str, end_id: int = 50256) -> Attentio
     return model
 
 
-def _score(model, tokenizer: str):
+def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=2 << 20):
-            ids, offsets = with_end(*encoder(tokenizer).encode(_spaced(batch["text"])), model.value.end_id)
+        for ids, texts in ((ids, texts) for batch in batches for ids, texts in zip(_ids(batch), batch["texts"])):
+            batch = pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
+            offsets = np.append(0, np.cumsum(batch["size"].to_numpy()))
             data, at = flat(batch["text"])
             starts, ends = word_spans(data, at)
             to = np.searchsorted(starts, at)
@@ -395,13 +435,14 @@ def score(documents: DataFrame, tokenizer: str, id: str = "doc_id", text: str =
     totals = [next(iter(pa.ipc.open_stream(r.payload).read_all().to_pylist())) for r in found.where(F.col("role") == TOTALS).collect()]
     everything, distinct = (sum(t[k] for t in totals) for k in ("all", "distinct"))
     sums = gathered(found.where(F.col("role") == SUMS)).mapInArrow(_gather, "id long, base double, known long")
-    fitted = train(rows.where("not held_out"), tokenizer)
+    blocks = encoded(rows, tokenizer)
+    fitted = train(blocks, tokenizer)
     often = [pa.ipc.open_stream(r.payload).read_all() for r in found.where(F.col("role") == OFTEN).collect()]
     if often:
         table = pa.concat_tables(often)
         fitted.keep_words(table["word"].to_numpy().view(np.uint64), table["n"].to_numpy(), everything, distinct)
     model = spark.sparkContext.broadcast(fitted)
-    scored = rows.mapInArrow(_score(model, tokenizer), "id long, held_out boolean, n_tokens long, score double, others array<struct<word: long, spelled: double, given: double>>")
+    scored = blocks.select("size", "ids", "texts").mapInArrow(_score(model), "id long, held_out boolean, n_tokens long, score double, others array<struct<word: long, spelled: double, given: double>>")
     scored = scored.select("*", F.coalesce("id", F.lit(NO_ID)).alias("key"), F.monotonically_increasing_id().alias("row")).checkpoint()
     # What a word's own frequency adds to the chance of spelling it.
     seldom = found.where(F.col("role") == SELDOM).mapInArrow(_plain, "word long, n double")

@@ -222,14 +222,51 @@ def test_scores_know_every_word(spark, documents, monkeypatch):
 
 @needs_tokenizers
 def test_language_model_learns_from_ends_of_long_texts(spark):
-    long = spark.createDataFrame([(1, "the cat " * 4000 + "sat on a mat " * 200)], "id long, text string")
-    model = language_model.train(long, f"{TOKENIZERS}/byte_bpe_50k.json")
+    long = spark.createDataFrame([(1, "the cat " * 4000 + "sat on a mat " * 200, False)], "id long, text string, held_out boolean")
+    tokenizer = f"{TOKENIZERS}/byte_bpe_50k.json"
+    model = language_model.train(language_model.encoded(long, tokenizer), tokenizer)
     with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as file:
         mat = json.load(file)["model"]["vocab"]["Ġmat"]
     # Ids that never occur share the last class of their half.
     assert model.classes[mat] != language_model.CLASSES // 2 - 1
 
 
+def test_scores_equal_a_token_by_token_version():
+    """Windows, masks and batches against one place at a time, for made-up ids of words of one to three ids."""
+    rng = np.random.default_rng(3)
+    size, end, width = 60, 59, language_model.WIDTH
+    opens = np.arange(size) % 2 == 1
+    top = np.arange(size - 1)
+    count = rng.integers(1, 50, size).astype(float)
+    model = language_model.AttentionModel(count, top, rng.random((len(top), 512)), opens, end)
+    model.weights = {k: rng.normal(size=w.shape).astype(np.float32) * np.float32(0.4) for k, w in model.weights.items()}
+    model.unseen = -1.5
+    texts = [[i for _ in range(n) for i in (int(rng.choice(top[opens[top]])), *rng.choice(top[~opens[top]], rng.integers(0, 3)).tolist())] + [end] for n in (0, 1, 9, 70)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    ids = np.concatenate([np.array(t, np.int32) for t in texts])
+    words = np.arange(int(opens[ids].sum()), dtype=np.uint64)
+    found, other, _, _ = model.log10_chances(ids, offsets, words)
+    assert len(other) == len(words)
+    w = {k: x.astype(float) for k, x in model.weights.items()}
+    half, new = language_model.CLASSES // 2, language_model.WINDOW - language_model.OVERLAP
+    for text, score in zip(texts, found):
+        before, total = [end, *text[:-1]], 0.0
+        for i, own in enumerate(text):
+            first = 0 if i < language_model.WINDOW else new * (1 + (i - language_model.WINDOW) // new)
+            x = np.array([w["embed"][b] + w["place"][k] for k, b in enumerate(before[first : i + 1])])
+            q, k, v = np.split(x @ w["attend"], 3, 1)
+            a = np.exp(k @ q[-1] / width**0.5)
+            h = x[-1] + (a / a.sum()) @ v @ w["out"]
+            part, column = divmod(int(model.classes[own]), half)
+            logits = h @ w["classes"][part] + w["bias"][part]
+            starts = 1 / (1 + np.exp(-h @ w["opening"]))
+            total += logits[column] - np.log(np.exp(logits).sum()) + model.within[own]
+            # A word is due at the start of a text; elsewhere it must be told from going on.
+            total += model.unseen if opens[own] else 0
+            total += (np.log(starts if opens[own] else 1 - starts)) if i else 0
+        assert score == pytest.approx(total / np.log(10), rel=1e-4)
+
+
 def test_token_files_are_ordered_by_their_documents(spark, tmp_path):
     # Made-up files as Spark names them once there are more than 100,000.
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int32()), ("input_ids", pa.list_(pa.int32()))])
