@@ -52,14 +52,14 @@ class Graph:
             self.link_back(batch)
             done += len(batch)
 
-    def search(self, queries: np.ndarray, expand: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, expand: int = 4, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
         """The beam of the nearest nodes found for each query, nearest first, padded with -1, and their inner products."""
         n, rows = len(queries), np.arange(len(queries))[:, None]
         seen = np.zeros((n, len(self.points) + 1), bool)
         seen[:, [self.start, -1]] = True
-        beam = np.full((n, BEAM), -1, np.int64)
+        beam = np.full((n, width), -1, np.int64)
         beam[:, 0] = self.start
-        score = np.full((n, BEAM), -np.inf, np.float32)
+        score = np.full((n, width), -np.inf, np.float32)
         score[:, 0] = queries @ self.points[self.start]
         fresh = beam >= 0
         while fresh.any():
@@ -75,7 +75,7 @@ class Graph:
             seen[rows, near] = True
             value = np.where(near >= 0, np.einsum("qkd,qd->qk", self.points[near], queries), -np.inf)
             beam, score, fresh = (np.concatenate(x, axis=1) for x in ((beam, near), (score, value), (fresh, near >= 0)))
-            best = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
+            best = np.argsort(-score, axis=1, kind="stable")[:, :width]
             beam, score, fresh = beam[rows, best], score[rows, best], fresh[rows, best]
         return beam, score
 
@@ -136,7 +136,8 @@ class Shard:
 
     def nearest(self, asked: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
         flat = np.column_stack([queries / np.sqrt(np.square(queries).sum(1, keepdims=True)), np.zeros(len(queries))])
-        beams, _ = self.graph.search(flat.astype(np.float32))
+        # One vector more than asked for, since a query may find itself.
+        beams, _ = self.graph.search(flat.astype(np.float32), width=max(BEAM, k + 1))
         for query, vector, beam in zip(asked.tolist(), queries, beams):
             beam = beam[beam >= 0]
             score = (self.vectors[beam] * vector).sum(1)

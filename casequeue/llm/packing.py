@@ -68,35 +68,42 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def _filled(counts: np.ndarray, first: int, gap: int) -> tuple[int, ...]:
+    """Fill a gap from the piece ``first`` on: the largest piece that fits, time and again, until two pieces fill the rest exactly."""
+    fill, rest = [first], gap - first
+    counts[first] -= 1
+    while len(small := np.flatnonzero(counts[: rest + 1])):
+        pairs = small[counts[rest - small] > (2 * small == rest)]
+        fill += [int(pairs[-1]), rest - int(pairs[-1])] if len(pairs) and small[-1] < rest else [int(small[-1])]
+        counts[fill[-1]] -= 1
+        if len(pairs) and small[-1] < rest:
+            counts[fill[-2]] -= 1
+            break
+        rest -= fill[-1]
+    np.add.at(counts, fill, 1)
+    return tuple(sorted(fill, reverse=True))
+
+
 def fillings(counts: np.ndarray, gap: int, limit: int = 8) -> list[tuple[int, ...]]:
-    """Undominated ways to fill a gap, least waste first: an exact single piece beats all; else up to three pieces."""
+    """Undominated ways to fill a gap with as many pieces as fit, least waste first; one without waste beats all others."""
     if gap <= 0 or not counts[: gap + 1].any():
         return [()]
     if counts[gap]:
         return [(gap,)]
-    sizes = np.flatnonzero(counts[: gap + 1])[::-1]
     found: dict[tuple[int, ...], int] = {}
-    for a in sizes[:64]:
-        counts[a] -= 1
-        rest = gap - int(a)
-        small = np.flatnonzero(counts[: rest + 1])
-        # A pair that fills the rest exactly, else the largest piece that fits.
-        pairs = small[counts[rest - small] > (2 * small == rest)] if len(small) else small
-        if len(pairs):
-            fill = (int(a), int(pairs[-1]), rest - int(pairs[-1]))
-        else:
-            fill = (int(a), int(small[-1])) if len(small) else (int(a),)
-        counts[a] += 1
-        fill = tuple(sorted((x for x in fill if x), reverse=True))
+    for first in np.flatnonzero(counts[: gap + 1])[::-1][:64].tolist():
+        fill = _filled(counts, first, gap)
         found[fill] = gap - sum(fill)
-        if len(found) >= limit or not found[fill]:
+        if not found[fill]:
+            return [fill]
+        if len(found) >= limit:
             break
     return sorted(found, key=lambda f: (found[f], [-x for x in f]))
 
 
-def complete_bins(lengths: list[int], capacity: int, nodes: int = 200_000) -> list[list[int]]:
-    """Pack lengths into the fewest bins found within ``nodes`` steps; optimal when the total waste bound is met."""
-    best = best_fit(lengths, capacity)
+def complete_bins(lengths: list[int], capacity: int, nodes: int = 20_000) -> list[list[int]]:
+    """Pack lengths into the fewest bins found within ``nodes`` steps beyond one for each length; optimal when the total waste bound is met."""
+    best, nodes = best_fit(lengths, capacity), nodes + len(lengths)
     total = sum(lengths)
     least = -(-total // capacity)
     counts = np.bincount(np.array(lengths, np.int64), minlength=capacity + 1) if lengths else np.zeros(capacity + 1, np.int64)

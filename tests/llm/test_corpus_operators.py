@@ -144,6 +144,37 @@ def test_bins_are_complete():
     assert packing.complete_bins([], 10) == []
 
 
+def test_packing_combines_many_short_pieces():
+    lengths = np.random.default_rng(0).integers(600, 901, 5000).tolist()
+    bins = packing.complete_bins(lengths, 4096)
+    assert sorted(n for b in bins for n in b) == sorted(lengths) and max(map(sum, bins)) <= 4096
+    assert len(bins) <= 955 < len(packing.best_fit(lengths, 4096))
+
+
+def test_packing_small_cases_are_optimal():
+    rng = random.Random(2)
+    for _ in range(60):
+        lengths = [rng.randint(1, 20) for _ in range(rng.randint(1, 9))]
+        # Fewest bins, and the least in the last of them, for every set of pieces.
+        best = {0: (1, 0)}
+        for some in range(1, 1 << len(lengths)):
+            options = []
+            for i, n in enumerate(lengths):
+                if some >> i & 1:
+                    bins, full = best[some & ~(1 << i)]
+                    options.append((bins, full + n) if full + n <= 20 else (bins + 1, n))
+            best[some] = min(options)
+        assert len(packing.complete_bins(lengths, 20)) == best[(1 << len(lengths)) - 1][0]
+
+
+def test_search_finds_more_neighbours_than_its_usual_beam():
+    vectors = np.random.default_rng(1).normal(size=(400, 8))
+    shard = neighbours.Shard(np.arange(400), vectors)
+    found = {i for _, i, _ in shard.nearest(np.array([3]), vectors[3:4], 150)}
+    want = set(np.argsort(-(vectors @ vectors[3]), kind="stable")[:151].tolist()) - {3}
+    assert len(found) == 150 and len(found & want) >= 135
+
+
 @needs_tokenizers
 def test_ids_equal_those_of_whole_texts(spark, documents, empty, tmp_path):
     from tokenizers import Tokenizer
