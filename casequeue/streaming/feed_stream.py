@@ -7,7 +7,8 @@ the batch load does, and appends the valid rows to the transactions table
 and the rejected lines to the quarantine table.  Row ids continue from the
 previous batch: every commit of the transactions table records how many
 data lines the deliveries so far held.  Files arrive in name order, so the
-ids equal those of one batch load over all files.
+ids equal those of one batch load over all files.  A micro-batch takes all files
+that wait, up to ``FILES``: its fixed cost is paid once for many small files.
 
 Each table remembers the last batch it took, so a batch that was stopped
 between its two writes is finished, not repeated.  A stream started with a new
@@ -28,6 +29,9 @@ from casequeue.sources import tables as store
 from casequeue import schemas
 from casequeue.streaming.progress import applied, stream_id
 
+# Waiting files that one micro-batch takes at most.
+FILES = 2_000
+
 
 def _not_stored(lines: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """The lines of files that ``stored`` does not name in ``column``."""
@@ -73,7 +77,7 @@ def _batch_handler(root: str, params: ReviewParams):
 
 def start_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       params: ReviewParams = DEFAULT_PARAMS, available_now: bool = True,
-                      files_per_batch: int = 1) -> StreamingQuery:
+                      files_per_batch: int = FILES) -> StreamingQuery:
     """Watch ``landing`` and load each new CSV file once into the tables under ``root``."""
     writer = (
         feed.landing_text(spark, landing, stream=True, files_per_batch=files_per_batch)

@@ -149,6 +149,20 @@ def test_feed_stream_after_a_stop_and_with_a_new_checkpoint(spark, monkeypatch,
     same()
 
 
+@pytest.mark.parametrize("setting, batches", [({}, 1), ({"files_per_batch": 1}, 3)])
+def test_feed_stream_takes_waiting_files_together(spark, setting, batches):
+    base = tempfile.mkdtemp(prefix="casequeue-feedwaiting-")
+    landing, root = f"{base}/landing", f"{base}/tables"
+    lines = EDGE_CSV.splitlines()
+    # Made-up deliveries, one with a line that has too few fields.
+    _write_feed(landing, {"a.csv": lines[:9], "b.csv": [lines[0], "bad", *lines[9:20]], "c.csv": [lines[0], *lines[20:]]})
+    _wait(feed_stream.start_feed_stream(spark, landing, root, f"{base}/checkpoint", **setting))
+    batch = ingest.load_payments_csv(spark, landing, f"{base}/batch")
+    assert rows_of(feed_stream.read_loaded(spark, root).collect()) == rows_of(batch.table.collect())
+    assert rows_of(feed_stream.read_quarantine(spark, root).collect()) == rows_of(batch.reports[ingest.QUARANTINE].collect())
+    assert len(store.latest_commit(spark, root, "transactions").segments) == batches
+
+
 def test_new_checkpoint_over_stored_alerts(spark):
     base = tempfile.mkdtemp(prefix="casequeue-newckpt-")
     payments = edge_payments(spark)
