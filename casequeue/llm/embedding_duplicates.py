@@ -7,8 +7,11 @@ half distances).  A cell's distance is a lower bound for everything in it, so
 the traversal stops where no linked vector can be left: the target recall is
 one.  Every visit is verified with exact cosines.
 
-Equal vectors are compared once, for all their copies.  Cells are cut into
-blocks of bounded size, so a crowded cell is spread over tasks.
+Two cells need to meet once, so vectors visit only cells that come after their
+own.  In many dimensions the bound leaves out few cells and every visit sends a
+vector, so the cells are as large as a task can hold.  Equal vectors are
+compared once, for all their copies.  Cells are cut into blocks of bounded
+size, so a crowded cell is spread over tasks.
 
 Defined cases: vectors that are null, zero, of another length than most, or
 that hold null or non-finite components link with nothing, nor do vectors
@@ -25,14 +28,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from casequeue.llm.groups import components, gathered, runs
 from casequeue.llm.vectors import dimension, lists, usable
 from casequeue.session import shared_dir
 
-# Vectors that train the codebooks, rows aimed at per cell, and candidates in a block.
-SAMPLE, CELL, BLOCK = 20_000, 2_000, 4_096
-QUERIES = 512
+# Vectors that train the codebooks, vectors of one label aimed at per cell, and vectors in a block.
+SAMPLE, CELL, BLOCK = 20_000, 50_000, 65_536
+QUERIES = 256
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 8) -> np.ndarray:
@@ -72,7 +76,7 @@ def traverse(first: np.ndarray, second: np.ndarray, most: float) -> list[int]:
     return found
 
 
-def _prepare(size: int):
+def _prepare(size: int, kind: type):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, values = usable(batch["vector"], size)
@@ -82,74 +86,96 @@ def _prepare(size: int):
             keys[rows] = [hashlib.blake2b(v.tobytes(), digest_size=16).digest() for v in values]
             at = np.full(batch.num_rows, -1)
             at[rows] = np.arange(len(rows))
-            vectors = lists(values).take(pa.array(at, mask=at < 0)) if len(rows) else pa.nulls(batch.num_rows, pa.list_(pa.float64()))
+            vectors = lists(values.astype(kind)).take(pa.array(at, mask=at < 0)) if len(rows) else pa.nulls(batch.num_rows, pa.list_(pa.from_numpy_dtype(kind)))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(keys, pa.binary()), vectors], ["id", "label", "key", "vector"])
 
     return run
 
 
+def _unit(vectors: pa.Array, size: int) -> np.ndarray:
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+    return values / np.sqrt(np.square(values).sum(1, keepdims=True))
+
+
 def _index(books: tuple[np.ndarray, np.ndarray], most: float):
     half = books[0].shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = half + books[1].shape[1]
-            _, values = usable(batch["vector"], size)
-            unit = values / np.sqrt(np.square(values).sum(1, keepdims=True))
+            unit = _unit(batch["vector"], half + books[1].shape[1])
             (a, first), (b, second) = half_distances(unit[:, :half], books[0]), half_distances(unit[:, half:], books[1])
-            visits = pa.array([traverse(x, y, most) for x, y in zip(first, second)], pa.list_(pa.int32()))
-            home = pa.array(a * len(books[1]) + b, pa.int32())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["label"], lists(unit), home, visits],
+            home = a * len(books[1]) + b
+            # The own cell and later ones; vectors of earlier cells come here.
+            visits = [[own, *(cell for cell in traverse(x, y, most) if cell > own)] for own, x, y in zip(home.tolist(), first, second)]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["label"], batch["vector"], pa.array(home, pa.int32()), pa.array(visits, pa.list_(pa.int32()))],
                                              ["id", "copies", "label", "vector", "home", "visits"])
 
     return run
 
 
-def _merge(linked: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the candidates' sets that a query links; gives the new roots and each query's root."""
-    none = np.iinfo(np.int64).max
-    while True:
-        query = np.where(linked, root, none).min(1)
-        low = np.where(linked, query[:, None], none).min(0)
-        target = np.arange(len(root))
-        np.minimum.at(target, root, np.minimum(low, root))
-        new = target[root]
-        new = target[new]
-        if (new == root).all():
-            return root, query
-        root = new
-
-
-def _verify(threshold: float):
+class _Block:
+    """Vectors held by a task, with the links found to each and the sets that links merge them into."""
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, threshold: float):
+        self.ids, self.copies, self.vectors, self.threshold = ids, copies, vectors, threshold
+        self.short = vectors.astype(np.float32)
+        self.root, self.count = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+
+    def meet(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, visitors: bool) -> Iterator[pa.RecordBatch]:
+        """Links of the given vectors to those held; held ones count them only for ``visitors`` from elsewhere."""
+        for at in range(0, len(ids), QUERIES):
+            some = slice(at, at + QUERIES)
+            # Short numbers leave out what is surely no link; the rest is computed in full.
+            near = vectors[some].astype(np.float32) @ self.short.T >= self.threshold - 1e-4
+            asked, held = at + np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+            linked = (vectors[asked] @ self.vectors[held].T >= self.threshold) & (ids[asked, None] != self.ids[held])
+            hit = linked.any(1)
+            if hit.any():
+                asked, linked = asked[hit], linked[hit]
+                if visitors:
+                    self.count[held] += copies[asked] @ linked
+                yield _links(ids[asked], linked @ self.copies[held], self.ids[self._merge(linked, held)])
+
+    def _merge(self, linked: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """Merge the held vectors' sets that a visitor links; gives each visitor's root."""
+        none = np.iinfo(np.int64).max
+        while True:
+            root = self.root[held]
+            query = np.where(linked, root, none).min(1)
+            low = np.where(linked, query[:, None], none).min(0)
+            target = np.arange(len(self.root))
+            np.minimum.at(target, root, np.minimum(low, root))
+            new = target[self.root]
+            new = target[new]
+            if (new == self.root).all():
+                return query
+            self.root = new
+
+    def links(self) -> pa.RecordBatch:
+        """What is known of the held vectors after all visits."""
+        some = np.flatnonzero((self.count > 0) | (self.root != np.arange(len(self.root))))
+        return _links(self.ids[some], self.count[some], self.ids[self.root[some]])
+
+
+def _verify(threshold: float, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in runs(batches):
-            ids, copies, vectors, root = [], [], [], None
+            own, block = [], None
             for batch in group:
                 asks = batch["asks"].to_numpy(zero_copy_only=False)
-                own = batch.filter(pa.array(~asks))
-                if own.num_rows:
-                    ids.append(own["id"].to_numpy())
-                    copies.append(own["copies"].to_numpy())
-                    vectors.append(own["vector"].flatten().to_numpy().reshape(own.num_rows, -1))
-                queries = batch.filter(pa.array(asks))
-                if not queries.num_rows:
-                    continue
-                if root is None:
-                    ids, copies, vectors = np.concatenate(ids), np.concatenate(copies), np.concatenate(vectors)
-                    root = np.arange(len(ids))
-                for at in range(0, queries.num_rows, QUERIES):
-                    some = queries.slice(at, QUERIES)
-                    asked = some["id"].to_numpy()
-                    linked = some["vector"].flatten().to_numpy().reshape(len(asked), -1) @ vectors.T >= threshold
-                    linked &= asked[:, None] != ids
-                    count = linked @ copies
-                    hit = np.flatnonzero(count)
-                    if len(hit):
-                        root, query = _merge(linked[hit], root)
-                        yield _links(asked[hit], count[hit], ids[query])
-            moved = np.flatnonzero(root != np.arange(len(root))) if root is not None else []
-            if len(moved):
-                yield _links(ids[moved], np.zeros(len(moved), np.int64), ids[root[moved]])
+                for rows, visitors in ((batch.filter(pa.array(~asks)), False), (batch.filter(pa.array(asks)), True)):
+                    if not rows.num_rows:
+                        continue
+                    found = rows["id"].to_numpy(), rows["copies"].to_numpy(), _unit(rows["vector"], size)
+                    if not visitors:
+                        own.append(found)
+                        continue
+                    if block is None:
+                        block = _Block(*(np.concatenate(x) for x in zip(*own)), threshold)
+                    yield from block.meet(*found, True)
+            block = block or _Block(*(np.concatenate(x) for x in zip(*own)), threshold)
+            yield from block.meet(block.ids, block.copies, block.vectors, False)
+            yield block.links()
 
     return run
 
@@ -163,8 +189,11 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.98, id: str = "vec_id"
     spark = rows.sparkSession
     shared_dir(spark)
     size = dimension(rows, vector)
+    # Single-precision vectors stay as short as they are between tasks.
+    short = rows.schema[vector].dataType == ArrayType(FloatType(), rows.schema[vector].dataType.containsNull)
+    kind = "array<float>" if short else "array<double>"
     rows = rows.select(F.col(id).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("vector"))
-    keyed = rows.mapInArrow(_prepare(size), "id long, label string, key binary, vector array<double>")
+    keyed = rows.mapInArrow(_prepare(size, np.float32 if short else np.float64), f"id long, label string, key binary, vector {kind}")
     distinct = keyed.where("key is not null and id is not null").groupBy("label", "key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")).checkpoint()
     sample = distinct.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["vector"].combine_chunks()
@@ -172,17 +201,17 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.98, id: str = "vec_id"
         return rows.select(F.col("id").alias(id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     _, points = usable(sample, size)
     points /= np.sqrt(np.square(points).sum(1, keepdims=True))
-    side = int(min(256, len(points), max(1, (distinct.count() / CELL) ** 0.5)))
+    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+    side = int(min(256, len(points), max(2, np.ceil((most / CELL) ** 0.5))))
     books = codebook(points[:, : size // 2], side), codebook(points[:, size // 2 :], side)
     # Unit vectors with this cosine lie this far apart, squared; the rest covers rounding.
-    placed = distinct.mapInArrow(_index(books, 2 - 2 * threshold + 1e-9),
-                                 "id long, copies long, label string, vector array<double>, home int, visits array<int>").checkpoint()
+    placed = distinct.mapInArrow(_index(books, 2 - 2 * threshold + 1e-9), f"id long, copies long, label string, vector {kind}, home int, visits array<int>")
     blocks = placed.groupBy("label", F.col("home").alias("cell")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = placed.withColumn("cell", F.col("home")).join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    asks = placed.withColumn("cell", F.explode("visits")).join(blocks, ["label", "cell"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = [F.xxhash64("label", "cell", F.col("block").cast("long")).alias("task"), "id", "copies", "vector"]
-    work = own.select(*columns, F.lit(False).alias("asks")).union(asks.select(*columns, F.lit(True).alias("asks")))
-    links = gathered(work, "asks").mapInArrow(_verify(threshold), "a long, n long, b long").checkpoint()
+    work = placed.withColumn("cell", F.explode("visits")).join(F.broadcast(blocks), ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    work = work.withColumn("block", F.explode(F.expr("sequence(if(cell = home, own, 0L), blocks - 1)")))
+    work = work.select(F.xxhash64("label", "cell", F.col("block").cast("long")).alias("task"), "id", "copies", "vector",
+                       ((F.col("cell") != F.col("home")) | (F.col("block") != F.col("own"))).alias("asks"))
+    links = gathered(work, "asks").mapInArrow(_verify(threshold, size), "a long, n long, b long").checkpoint()
     found = distinct.select("label", "key", "id", "copies").join(links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "id", "left")
     found = found.join(components(links), "id", "left").select(
         "label", "key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))

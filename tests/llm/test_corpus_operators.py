@@ -133,6 +133,26 @@ def test_vectors_against_brute_force(spark):
     assert embedding_duplicates.near_duplicates(table.where("false")).count() == neighbours.nearest(table.where("false"), table).count() == 0
 
 
+def test_cells_of_vectors_meet_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    points = np.repeat(rng.normal(size=(150, 8)), 4, axis=0) + rng.normal(size=(600, 8)) * 0.06
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    books = unit[:3, :4], unit[3:6, 4:]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array([1] * 600), pa.array(["a"] * 600), pa.array(points.tolist())], ["id", "copies", "label", "vector"])
+    indexed = next(embedding_duplicates._index(books, 0.04)(iter([batch])))
+    assert all(visits[0] == home == min(visits) for home, visits in zip(indexed["home"].to_pylist(), indexed["visits"].to_pylist()))
+    # Many small cells and blocks find the links that all pairs give.
+    monkeypatch.setattr(embedding_duplicates, "CELL", 40)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK", 20)
+    linked = unit @ unit.T >= 0.98
+    reached = np.arange(600)
+    for _ in range(600):
+        reached = np.where(linked, reached, 600).min(1)
+    found = embedding_duplicates.near_duplicates(spark.createDataFrame([(i, v, 1) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<double>, label int"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [(i, int(linked[i].sum()) - 1, int(reached[i])) for i in range(600)]
+    assert linked.sum() > 1000
+
+
 def test_bins_are_complete():
     rng = random.Random(3)
     lengths = [rng.randint(1, 60) for _ in range(500)]
