@@ -15,8 +15,9 @@ from.  A refresh rebuilds all days that are behind, not only those its batch
 touched, so a refresh that was stopped between two writes is made up for by
 the next one.
 
-All three tables are kept as one segment per day, so a batch reads and
-rewrites only its days.  Late payments simply touch older days.
+All three tables are kept in segments by day, so a batch reads only its days.
+Late payments simply touch older days: their signals are added beside those
+stored, which are not written again, while a day's cases and queue are replaced.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from casequeue import schemas
 from casequeue.config import DEFAULT_PARAMS, ReviewParams
 from casequeue.functions import bucket_start
 from casequeue.operators import queueing, rules
+from casequeue.session import new_work_dir
 from casequeue.sources import tables as store
 
 SIGNALS = "signals_balance_anomaly"
 CASES = "alerts_balance_anomaly"
 QUEUE = "queue_balance_anomaly"
 DAY = "day"
+LANDED = "_landed"
 
 
 def _stored_signals(spark: SparkSession, root: str, days) -> DataFrame:
@@ -58,12 +61,10 @@ def merge_signals(spark: SparkSession, batch: DataFrame, root: str, params: Revi
     signals = rules.balance_signals(batch, params).withColumn(DAY, bucket_start("step", params.day_hours)).persist()
     try:
         days = [r[0] for r in signals.select(DAY).distinct().collect()]
-        existing = _stored_signals(spark, root, days).withColumn(DAY, bucket_start("step", params.day_hours))
-        fresh = signals.join(existing.select("tx_rowid"), "tx_rowid", "left_anti").persist()
+        fresh = signals.join(_stored_signals(spark, root, days).select("tx_rowid"), "tx_rowid", "left_anti").persist()
         touched = [r[0] for r in fresh.select(DAY).distinct().collect()]
         if touched:
-            merged = existing.where(store.key_filter(DAY, touched)).unionByName(fresh)
-            store.replace_partitions(merged, root, SIGNALS, DAY, touched, inputs={"batch": label})
+            store.replace_partitions(fresh, root, SIGNALS, DAY, touched, inputs={"batch": label}, append=True)
         fresh.unpersist()
     finally:
         signals.unpersist()
@@ -101,10 +102,11 @@ def landing_dates(payments: DataFrame) -> list:
 def refresh_by_landing_date(spark: SparkSession, payments: DataFrame, root: str,
                             params: ReviewParams = DEFAULT_PARAMS) -> DataFrame:
     """Replay ``payments`` as daily batches by landing date, oldest first, and return the stored queue."""
+    # Laid out by date once, so that a batch does not read the payments of all others.
+    landed = new_work_dir(spark, "landed_payments")
+    payments.withColumn(LANDED, F.to_date("loaded_at")).write.partitionBy(LANDED).parquet(landed)
     for d in landing_dates(payments):
-        # A range of load times, unlike a date computed from them, is checked against the files' statistics.
-        batch = payments.where(f"loaded_at >= TIMESTAMP '{d} 00:00:00' AND loaded_at < TIMESTAMP '{d} 00:00:00' + INTERVAL 1 DAY")
-        refresh_batch(spark, batch, root, params, label=str(d))
+        refresh_batch(spark, spark.read.schema(payments.schema).parquet(f"{landed}/{LANDED}={d}"), root, params, label=str(d))
     return read_queue(spark, root)
 
 

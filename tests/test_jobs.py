@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casequeue import schemas
-from casequeue.operators import investigate, reports
+from casequeue.operators import investigate, reports, rules
 from casequeue.plans import incremental, jobs
 from casequeue.sources import tables as store
 from casequeue.sources.payments import read_payments
@@ -87,6 +87,21 @@ def test_incremental_rerun_changes_nothing(spark):
     assert len(first) == 8
 
 
+def test_incremental_refresh_adds_signals_beside_stored_ones(spark):
+    root = tempfile.mkdtemp(prefix="casequeue-inc-add-")
+    payments = edge_payments(spark).withColumn("loaded_at", F.lit("2026-05-02 00:00:00").cast("timestamp"))
+    incremental.refresh_batch(spark, payments.where("tx_rowid % 2 = 0"), root)
+    first = store.latest_commit(spark, root, incremental.SIGNALS)
+    # The second batch brings the first one's payments again.
+    incremental.refresh_batch(spark, payments, root)
+    second = store.latest_commit(spark, root, incremental.SIGNALS)
+    assert set(first.segments) < set(second.segments)
+    assert len(set(second.segment_keys)) < len(second.segment_keys)
+    stored = store.read_segments(spark, root, incremental.SIGNALS, schemas.SIGNALS)
+    assert sorted(r.tx_rowid for r in stored.collect()) == sorted(r.tx_rowid for r in rules.balance_signals(payments).collect())
+    assert incremental.read_queue(spark, root).count() == 8
+
+
 def test_rerun_takes_changed_payments(spark):
     root = tempfile.mkdtemp(prefix="casequeue-changed-")
     payments = edge_payments(spark).cache()
