@@ -8,6 +8,7 @@ place, so the ids are those of the whole text.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
@@ -19,6 +20,8 @@ from casequeue.llm.arrow_text import BLANK, flat, span_hashes
 
 # Places of the quick index into the remembered stretches, chosen by the last bits of their hash.
 QUICK = 1 << 21
+# New stretches encoded as one text where the tokenizer allows it, since every text has a cost of its own.
+TOGETHER = 100
 
 
 def _white_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -47,12 +50,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes texts by ``encode_new``, which gives the ids of a list of distinct stretches.
 
+    ``sizes`` tells how many bytes of text each id stands for, where a
+    tokenizer keeps them all; new stretches are then encoded many at a time.
     ``limit`` bounds how many stretches are remembered; the least recently
     needed are forgotten first.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], spaces: bool = True, limit: int = 700_000):
-        self.encode_new, self.spaces, self.limit = encode_new, spaces, limit
+    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], spaces: bool = True, limit: int = 700_000, sizes: np.ndarray | None = None):
+        self.encode_new, self.spaces, self.limit, self.sizes = encode_new, spaces, limit, sizes
         self.hashes = np.zeros(0, np.uint64)
         self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.used = np.zeros(0, bool)
@@ -72,13 +77,36 @@ class TextEncoder:
     def _index(self) -> None:
         self.quick[(self.hashes & np.uint64(QUICK - 1)).astype(np.int64)] = np.arange(len(self.hashes), dtype=np.int32)
 
-    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+    def _encode_new(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given stretches in a row, and how many each has."""
+        size = ends - starts
+        at = np.append(0, np.cumsum(size))
+        raw = data[ranges(starts, size)].tobytes()
+        alone = np.ones(len(size), bool)
+        if self.sizes is not None:
+            # A cut falls between two stretches where the first ends in a letter or sign and the second starts with white space.
+            last = data[ends - 1]
+            open_end = BLANK[last]
+            high = np.flatnonzero(last >= 0x80)
+            open_end[high] = _white_before(data, ends[high])
+            alone = ~BLANK[data[starts]] | np.append(True, open_end[:-1])
+            alone[::TOGETHER] = True
+        cuts = np.append(at[:-1][alone], len(raw)).tolist()
+        parts = [raw[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]
         found = []
-        for at in range(0, len(parts), 10_000):
-            found += self.encode_new(parts[at : at + 10_000])
-        count = np.array([len(x) for x in found], np.int32)
+        for k in range(0, len(parts), 1_000):
+            some = self.encode_new(parts[k : k + 1_000])
+            found += [np.array(sum(some[i : i + 50], []), np.int32) for i in range(0, len(some), 50)]
+            if self.sizes is None:
+                size[k : k + 1_000] = [len(x) for x in some]
+        ids = np.concatenate(found)
+        if self.sizes is None:
+            return ids, size.astype(np.int32)
+        return ids, np.diff(np.searchsorted(np.cumsum(self.sizes[ids]), at, "right")).astype(np.int32)
+
+    def _learn(self, hashes: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
         start = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in (sum(found[i : i + 50], []) for i in range(0, len(found), 50)))])
+        self.ids = np.concatenate([self.ids, ids])
         to = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, to, hashes)
         self.start, self.count = np.insert(self.start, to, start), np.insert(self.count, to, count)
@@ -109,8 +137,7 @@ class TextEncoder:
         if len(new):
             distinct, first = np.unique(hashes[new], return_index=True)
             at = new[first]
-            raw = data.tobytes()
-            self._learn(distinct, [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            self._learn(distinct, *self._encode_new(data, starts[at], ends[at]))
             row, _ = self._find(hashes)
         self.used[row] = True
         count = self.count[row]
@@ -145,4 +172,17 @@ def encoder(path: str, spaces: bool = True) -> TextEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda parts: [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], spaces)
+    return TextEncoder(lambda parts: [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], spaces, sizes=_sizes(path) if spaces else None)
+
+
+def _sizes(path: str) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer writes every byte of a text as one character of a token."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, split = content["model"], content["pre_tokenizer"] or {}
+    kept = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space") and not content["normalizer"]
+    if not kept or model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")):
+        return None
+    sizes = np.zeros(1 + max(model["vocab"].values()), np.int64)
+    sizes[list(model["vocab"].values())] = [len(token) for token in model["vocab"]]
+    return sizes

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from casequeue.llm import byte_pairs, embedding_duplicates, language_model, lines, near_duplicates, neighbours, packing, quality, repeats, suffixes, token_files
+from casequeue.llm import byte_pairs, embedding_duplicates, encoding, language_model, lines, near_duplicates, neighbours, packing, quality, repeats, suffixes, token_files
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
@@ -214,6 +214,27 @@ def test_ids_equal_those_of_whole_texts(spark, documents, empty, tmp_path):
     assert packing.place(packing.pieces(empty, word)).count() == 0
 
 
+@needs_tokenizers
+def test_new_words_are_encoded_together(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    # Made-up texts of words and of white space that a tokenizer treats in different ways.
+    rng = random.Random(8)
+    signs = ["a", "b ", "'ll", " ", " ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "é", "中", "1", "!", "<|endoftext|>"]
+    odd = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(2000)]
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    text_encoder = encoding.encoder.__wrapped__(path)
+    ids, offsets = text_encoder.encode(pa.array(odd))
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [x.ids for x in whole.encode_batch(odd, add_special_tokens=False)]
+    asked, encode_new = [], text_encoder.encode_new
+    monkeypatch.setattr(text_encoder, "encode_new", lambda parts: asked.extend(parts) or encode_new(parts))
+    words = " ".join(f"word{i}" for i in range(5000))
+    assert text_encoder.encode(pa.array([words]))[0].tolist() == whole.encode(words, add_special_tokens=False).ids
+    assert len(asked) <= 5000 // encoding.TOGETHER + 2
+
+
 @needs_tokenizers
 def test_byte_pairs_round_trip(documents, empty):
     ranks = f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken"
