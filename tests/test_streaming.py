@@ -174,3 +174,24 @@ def test_new_checkpoint_over_stored_alerts(spark):
     _wait(rs.start_velocity_stream(spark, second))
     assert rows_of(rs.read_stream_table(spark, second, rs.VELOCITY).collect()) == rows_of(
         rules.velocity_alerts(payments).collect())
+
+
+def test_state_is_kept_on_disk_and_session_options_stay(spark):
+    base = tempfile.mkdtemp(prefix="casequeue-state-")
+    folders = rs.StreamFolders(f"{base}/landing", f"{base}/tables", f"{base}/ckpt")
+    _land(edge_payments(spark), folders.source, "p.parquet", time.time() - 100)
+    before = {name: spark.conf.get(name, None) for name in rs.STATE_OPTIONS}
+    _wait(rs.start_velocity_stream(spark, folders))
+    assert {name: spark.conf.get(name, None) for name in rs.STATE_OPTIONS} == before
+    with open(f"{folders.checkpoints}/{rs.VELOCITY}/offsets/0", encoding="utf-8") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
+
+
+def test_keys_are_written_in_few_files(spark):
+    days = list(range(20))
+    rows = spark.range(4000).selectExpr("id % 20 day", "cast(id as string) account").repartition(8)
+    folder = f"{tempfile.mkdtemp(prefix='casequeue-spread-')}/days"
+    store.spread(rows, "day", days, "account").write.partitionBy("day").parquet(folder)
+    files = [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+    assert len(files) == len(days)
+    assert sorted(map(tuple, spark.read.parquet(folder).select("day", "account").collect())) == sorted(map(tuple, rows.collect()))
