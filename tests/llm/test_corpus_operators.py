@@ -339,6 +339,48 @@ def test_scores_equal_a_token_by_token_version():
         assert score == pytest.approx(total / np.log(10), rel=1e-4)
 
 
+def test_language_model_gradients_match_small_moves():
+    """Each weight's gradient against the change of the loss when the weight moves, for made-up ids."""
+    rng = np.random.default_rng(4)
+    size = 40
+    opens = np.arange(size) % 2 == 1
+    model = language_model.AttentionModel(rng.integers(1, 50, size).astype(float), np.arange(size - 1), rng.random((size - 1, 512)), opens, size - 1)
+    model.weights = {k: rng.normal(size=w.shape) * 0.4 for k, w in model.weights.items()}
+    before, target = rng.integers(0, size, (9, language_model.WINDOW)), model.classes[rng.integers(0, size, (9, language_model.WINDOW))]
+    half = language_model.CLASSES // 2
+
+    def loss():
+        w = model.weights
+        h = model._attend(before)[-1]
+        starts, inside = -np.log1p(np.exp(-h @ w["opening"])), -np.log1p(np.exp(h @ w["opening"]))
+        part, column = np.divmod(target.ravel(), half)
+        logits = np.einsum("ij,ijk->ik", h, w["classes"][part]) + w["bias"][part]
+        return -(np.where(part == 0, starts, inside) + logits[np.arange(len(h)), column] - np.log(np.exp(logits).sum(1))).sum()
+
+    for name, (rows, slope) in model._slopes(before, target).items():
+        way = rng.normal(size=slope.shape)
+        losses = []
+        for step in (1e-5, -1e-5):
+            kept = model.weights[name].copy()
+            model.weights[name][rows] += step * way
+            losses.append(loss())
+            model.weights[name] = kept
+        assert (losses[0] - losses[1]) / 2e-5 == pytest.approx((slope * way).sum(), rel=1e-3, abs=1e-3)
+
+
+def test_places_that_only_serve_as_context_are_left_out():
+    rng = np.random.default_rng(5)
+    model = language_model.AttentionModel(np.ones(20), np.arange(20), rng.random((20, 512)), np.arange(20) % 2 == 1, 19)
+    before, skip = rng.integers(0, 20, (3, language_model.WINDOW)), language_model.OVERLAP
+    every = model._attend(before)[-1].reshape(3, language_model.WINDOW, -1)
+    assert np.allclose(model._attend(before, skip)[-1].reshape(3, language_model.WINDOW - skip, -1), every[:, skip:], atol=1e-5)
+
+
+def test_words_are_set_apart_by_one_space():
+    found = language_model._spaced(pa.array(["A\t\tb ", None, " ", "c", "", "\n d\u00e9 "]))
+    assert found.to_pylist() == [" a b", "", "", " c", "", " d\u00e9"]
+
+
 def test_token_files_are_ordered_by_their_documents(spark, tmp_path):
     # Made-up files as Spark names them once there are more than 100,000.
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int32()), ("input_ids", pa.list_(pa.int32()))])
