@@ -376,6 +376,33 @@ def test_places_that_only_serve_as_context_are_left_out():
     assert np.allclose(model._attend(before, skip)[-1].reshape(3, language_model.WINDOW - skip, -1), every[:, skip:], atol=1e-5)
 
 
+def test_exponents_beyond_the_range_of_numbers_are_bounded():
+    a, b = np.diag(np.array([1, 300, -300], np.float32)), np.ones((3, 2), np.float32)
+    found, sums = language_model._summed_powers(a, b, np.ones(2, np.float32))
+    assert np.allclose(found, np.exp2([[1, 1], [86, 86], [-86, -86]])) and np.allclose(sums, found.sum(1))
+
+
+def test_ids_beside_each_other_are_counted():
+    """Against a count pair by pair, for made-up ids of which 300 are frequent."""
+    rng = np.random.default_rng(6)
+    top, texts = rng.permutation(400)[:300], [rng.integers(0, 400, n).astype(np.uint16) for n in (1, 50, 5000)]
+    place, want = {int(t): k for k, t in enumerate(top)}, np.zeros((300, 512))
+    for ids in texts:
+        for a, b in zip(ids[:-1].tolist(), ids[1:].tolist()):
+            if a in place and b in place:
+                want[place[a], place[b] % 256] += 1
+                want[place[b], 256 + place[a] % 256] += 1
+    assert np.array_equal(language_model._neighbours(top, 400)(iter(texts)), want.ravel())
+
+
+@needs_tokenizers
+def test_ids_are_kept_in_two_bytes_where_they_fit(spark):
+    text = spark.createDataFrame([(1, "The cat  sat", False), (2, None, True)], "id long, text string, held_out boolean").coalesce(1)
+    block = language_model.encoded(text, f"{TOKENIZERS}/byte_bpe_50k.json").toArrow().to_batches()[0]
+    ids = next(language_model._ids(block))
+    assert ids.dtype == np.uint16 and ids[-2:].tolist() == [language_model.END_ID] * 2 and len(ids) == block["size"][0].as_py()
+
+
 def test_words_are_set_apart_by_one_space():
     found = language_model._spaced(pa.array(["A\t\tb ", None, " ", "c", "", "\n d\u00e9 "]))
     assert found.to_pylist() == [" a b", "", "", " c", "", " d\u00e9"]
